@@ -180,8 +180,8 @@ def experiment_users(exposures: DataFrame) -> DataFrame:
     e = exposure_arms(exposures.where(F.col("user_id").isNotNull()))
     users = e.groupBy("experiment", "user_id").agg(
         F.min("arm").alias("arm"),
-        F.countDistinct("arm").alias("arms"),
+        F.max("arm").alias("_other_arm"),
         F.coalesce(F.max(F.col("converted").cast("int")), F.lit(0)).alias("converted"),
         F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
     )
-    return users.where(F.col("arms") == 1).drop("arms")
+    return users.where(F.col("arm") == F.col("_other_arm")).drop("_other_arm")
