@@ -6,6 +6,10 @@ Here rows are first reduced to one count per distinct value. The distinct values
 each group are cut into buckets on approximate quantile edges, a cumulative count
 runs inside each bucket, and a small table of bucket offsets makes it global. The
 result is exact whatever the edges are; the edges only balance the work.
+
+The per-value counts are checkpointed: every later step reads them several times,
+and recomputing the scan and aggregation behind them for each read would multiply
+both the work and the size of the query plan.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.joins import join_on
+from shoplens.session import materialize
 
 _BUCKETS = 64
 _G = "_grp"
@@ -59,8 +64,8 @@ def cumulative_by_value(
     """
     df, keys = _group_cols(df, by)
     names = list(sums)
-    agg = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
-        *[c.alias(n) for n, c in sums.items()]
+    agg = materialize(
+        df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(*[c.alias(n) for n, c in sums.items()])
     )
     fracs = [i / buckets for i in range(1, buckets)]
     edges = agg.groupBy(*keys).agg(
@@ -118,7 +123,9 @@ def exact_quantiles(
     `n` and one double column per entry of `probs`; groups without values are absent.
     """
     df, keys = _group_cols(df, by)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = materialize(
+        df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    )
     b, offsets = _bucketed_counts(counts, value, keys, buckets)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     pos = join_on(b, offsets.select(*keys, "_bucket", "_boff"), keys + ["_bucket"]).select(

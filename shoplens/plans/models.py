@@ -149,6 +149,7 @@ def churn_cross_validation(
         estimatorParamMaps=grid,
         evaluator=BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"),
         foldCol="fold",
+        numFolds=5,
         parallelism=2,
     )
     model = cv.fit(rows)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,3 +28,13 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "shoplens", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used where a plan reuses one intermediate result many times: the result is
+    computed once, survives the loss of executors, and keeps the plan small.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
