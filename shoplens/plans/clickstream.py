@@ -137,9 +137,16 @@ def traffic_by_day(events: DataFrame) -> DataFrame:
     Users are first reduced to one row per day and user (partially aggregated on
     the map side), so distinct counts need no second distinct aggregation.
     """
-    per_user = events.groupBy("event_date", "user_id").agg(
-        *[F.count_if(F.col("behavior") == b).alias(b) for b in BEHAVIORS]
-    )
+    return traffic_from_user_days(user_day_counts(events))
+
+
+def user_day_counts(events: DataFrame) -> DataFrame:
+    """Events per behavior for each day and user."""
+    return events.groupBy("event_date", "user_id").agg(*[F.count_if(F.col("behavior") == b).alias(b) for b in BEHAVIORS])
+
+
+def traffic_from_user_days(per_user: DataFrame) -> DataFrame:
+    """The daily report from one row per day and user with per-behavior counts."""
     return per_user.groupBy("event_date").agg(
         F.sum("pv").alias("pv"),
         F.sum("fav").alias("favs"),
