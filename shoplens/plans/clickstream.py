@@ -20,6 +20,7 @@ from shoplens.operators.ranks import exact_quantiles
 from shoplens.operators.stat_tests import div, jarque_bera, ttest_independent
 from shoplens.plans.common import (
     BEHAVIORS,
+    CLEAN_EVENTS_CTE,
     category_tree,
     clean_events,
     event_validity,
@@ -157,10 +158,35 @@ def traffic_from_user_days(per_user: DataFrame) -> DataFrame:
     ).withColumn("conversion", F.col("buyers") / F.col("visitors"))
 
 
+
+# The daily traffic report in DuckDB SQL, for checking the Spark job.
+DAILY_TRAFFIC_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT CAST(event_time AS DATE) AS event_date,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv,
+       count(*) FILTER (WHERE behavior = 'fav') AS favs,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       count(DISTINCT user_id) AS visitors,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') / count(DISTINCT user_id) AS conversion
+FROM clean GROUP BY 1
+"""
+
+
 def daily_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic_by_day(_events(spark, tables_dir))
 
 
+
+# Activity by hour of day and behavior in DuckDB SQL, for checking the Spark job.
+HOURLY_ACTIVITY_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT CAST(hour(event_time) AS INTEGER) AS hour, behavior, count(*) AS events,
+       count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY behavior) AS share
+FROM clean GROUP BY 1, 2
+"""
+
+
 def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and distinct users per hour of day and behavior, with each hour's share."""
     e = _events(spark, tables_dir).withColumn("hour", F.hour("event_time"))
@@ -175,6 +201,17 @@ def behavior_pivot_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.select("device", *BEHAVIORS, sum((F.col(b) for b in BEHAVIORS), F.lit(0)).cast("long").alias("total"))
 
 
+
+# Late arrivals per event day in DuckDB SQL, for checking the Spark job.
+LATE_ARRIVAL_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT CAST(event_time AS DATE) AS event_date, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(event_time) > 3600000000) AS late,
+       count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(event_time) > 3600000000) / count(*) AS late_share,
+       max(epoch_us(ingest_time) - epoch_us(event_time)) / 1e6 AS max_delay_seconds
+FROM clean GROUP BY 1
+"""
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per event date: events, those ingested over an hour late, and the largest delay."""
     delay = seconds_between("event_time", "ingest_time")

@@ -22,6 +22,22 @@ PAID_STATUSES = ("paid", "shipped", "completed")
 MEMBER_LEVELS = ("bronze", "silver", "gold", "platinum")
 
 
+
+# DuckDB SQL that states the clean-event rule on the raw table, as a CTE named
+# clean; the SQL checks of the click-stream reports start from it.
+CLEAN_EVENTS_CTE = """
+clean AS (
+    SELECT DISTINCT ON (log_id) log_id, user_id, product_id,
+           lower(regexp_replace(behavior, '^\\s+|\\s+$', '', 'g')) AS behavior,
+           event_time, ingest_time
+    FROM behavior_log
+    WHERE lower(regexp_replace(behavior, '^\\s+|\\s+$', '', 'g')) IN ('pv', 'fav', 'cart', 'buy')
+      AND user_id IS NOT NULL AND product_id IS NOT NULL
+      AND event_time >= TIMESTAMP '2026-01-01' AND event_time < TIMESTAMP '2026-07-01'
+)
+"""
+
+
 def ts(text: str) -> Column:
     """A TIMESTAMP_NTZ literal."""
     return F.expr(f"TIMESTAMP_NTZ '{text}'")

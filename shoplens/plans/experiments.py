@@ -77,6 +77,26 @@ def ab_sample_ratio_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.withColumn("mismatch", F.col("p_value") < 0.001)
 
 
+
+# Users exposed to both arms per experiment in DuckDB SQL, for checking the Spark job.
+AB_CONTAMINATION_SQL = """
+WITH e AS (
+    SELECT DISTINCT ON (exposure_id) exposure_id, user_id, experiment,
+           lower(regexp_replace(variant, '^\\s+|\\s+$', '', 'g')) AS v
+    FROM ab_exposures
+), arms AS (
+    SELECT experiment, user_id,
+           CASE WHEN v IN ('control', 'a') THEN 'control' WHEN v IN ('treatment', 'b') THEN 'treatment' END AS arm
+    FROM e WHERE user_id IS NOT NULL
+), per_user AS (
+    SELECT experiment, user_id, count(DISTINCT arm) AS arms FROM arms WHERE arm IS NOT NULL GROUP BY 1, 2
+)
+SELECT experiment, count(*) AS users, count(*) FILTER (WHERE arms = 2) AS both_arms,
+       count(*) FILTER (WHERE arms = 2) / count(*) AS share
+FROM per_user GROUP BY 1
+"""
+
+
 def ab_contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per experiment, users exposed to both arms, who must be left out of the analysis."""
     e = exposure_arms(_exposures(spark, tables_dir).where(F.col("user_id").isNotNull()))

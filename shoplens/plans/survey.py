@@ -94,6 +94,23 @@ def _channel_scores(spark: SparkSession, tables_dir: str, score: str, lo: int, h
     )
 
 
+
+# Net promoter score per channel in DuckDB SQL, for checking the Spark job.
+NPS_BY_CHANNEL_SQL = """
+WITH kept AS (
+    SELECT lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')) AS channel, nps
+    FROM survey_answers
+    WHERE nps BETWEEN 0 AND 10
+)
+SELECT channel, count(*) AS respondents,
+       count(*) FILTER (WHERE nps >= 9) AS promoters,
+       count(*) FILTER (WHERE nps IN (7, 8)) AS passives,
+       count(*) FILTER (WHERE nps <= 6) AS detractors,
+       100.0 * (count(*) FILTER (WHERE nps >= 9) - count(*) FILTER (WHERE nps <= 6)) / count(*) AS nps_score
+FROM kept WHERE channel IS NOT NULL AND channel <> '' GROUP BY 1
+"""
+
+
 def nps_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net promoter score per survey channel."""
     s = _channel_scores(spark, tables_dir, "nps", 0, 10)
