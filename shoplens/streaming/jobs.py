@@ -27,9 +27,6 @@ from shoplens.session import job_dir
 from shoplens.sources.state_table import read_current, upsert
 from shoplens.sources.tables import SCHEMAS, table_path
 
-# Copies of a click-stream row are exact, so they share ingest_time; the stream
-# arrives in ingest_time order, so de-duplication state older than this is dropped.
-INGEST_DELAY = "1 hour"
 # Events whose ingest_time is more than this after event_time are late.
 LATENESS = 2 * 3600
 
@@ -68,14 +65,21 @@ def read_batches(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).drop("batch_id")
 
 
-def unique_log_rows(log: DataFrame) -> DataFrame:
+def unique_log_rows(log: DataFrame, horizon: str | None = None) -> DataFrame:
     """Each raw click-stream row once, across batches and restarts.
 
+    Without a `horizon` every log_id seen is kept in the de-duplication state, so
+    copies are dropped however far apart they arrive; use a disk-backed state
+    store at scale. Copies are exact and share ingest_time, so when the feed is
+    known to arrive in ingest_time order, a horizon (such as "1 hour") bounds the
+    state: keys older than the newest ingest_time minus the horizon are evicted.
     Watermarks need a session-zone timestamp, so a converted copy of ingest_time
-    carries it; the conversion keeps the order of the local times.
+    carries it.
     """
+    if horizon is None:
+        return log.dropDuplicates(["log_id"])
     marked = log.withColumn("_arrived", F.col("ingest_time").cast("timestamp"))
-    return marked.withWatermark("_arrived", INGEST_DELAY).dropDuplicates(["log_id", "_arrived"]).drop("_arrived")
+    return marked.withWatermark("_arrived", horizon).dropDuplicates(["log_id", "_arrived"]).drop("_arrived")
 
 
 def clean_event_stream(log: DataFrame) -> DataFrame:
