@@ -195,6 +195,20 @@ def hourly_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.withColumn("share", F.col("events") / F.sum("events").over(per_behavior))
 
 
+
+# Devices by behaviors in DuckDB SQL, for checking the Spark job.
+BEHAVIOR_PIVOT_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+SELECT lower(regexp_replace(b.device, '^\\s+|\\s+$', '', 'g')) AS device,
+       count(*) FILTER (WHERE c.behavior = 'pv') AS pv,
+       count(*) FILTER (WHERE c.behavior = 'fav') AS fav,
+       count(*) FILTER (WHERE c.behavior = 'cart') AS cart,
+       count(*) FILTER (WHERE c.behavior = 'buy') AS buy,
+       count(*) AS total
+FROM clean c JOIN (SELECT DISTINCT log_id, device FROM behavior_log) b USING (log_id)
+GROUP BY 1
+"""
+
+
 def behavior_pivot_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean event counts, devices as rows and behaviors as columns."""
     p = _events(spark, tables_dir).groupBy("device").pivot("behavior", list(BEHAVIORS)).count().fillna(0, list(BEHAVIORS))
@@ -293,6 +307,22 @@ def conversion_funnel_by_category(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+
+# Top ten products by distinct buyers per logged category in DuckDB SQL.
+TOP_PRODUCTS_PER_CATEGORY_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, per AS (
+    SELECT b.category_id, c.product_id, count(DISTINCT c.user_id) AS buyers, count(*) AS buys
+    FROM clean c JOIN (SELECT DISTINCT log_id, category_id FROM behavior_log) b USING (log_id)
+    WHERE c.behavior = 'buy' AND b.category_id IS NOT NULL
+    GROUP BY 1, 2
+), ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY category_id ORDER BY buyers DESC, product_id) AS INTEGER) AS rank
+    FROM per
+)
+SELECT category_id, rank, product_id, buyers, buys FROM ranked WHERE rank <= 10
+"""
+
+
 def top_products_per_category(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
     """The products with the most distinct buyers in each leaf category (ties: smaller id)."""
     e = _events(spark, tables_dir).where((F.col("behavior") == "buy") & F.col("category_id").isNotNull())

@@ -38,6 +38,37 @@ clean AS (
 """
 
 
+
+# DuckDB SQL CTEs for the SQL checks of the receipt jobs: cur holds the current
+# version of every receipt, top maps products to their level-1 category.
+CURRENT_RECEIPTS_CTE = """
+cur AS (
+    SELECT DISTINCT ON (receipt_id) receipt_id, user_id, status, created_time, updated_time,
+           lower(regexp_replace(pay_channel, '^\\s+|\\s+$', '', 'g')) AS pay_channel,
+           paid_amount, shipping_fee, coupon_code
+    FROM (SELECT * REPLACE (lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status) FROM receipts)
+    ORDER BY receipt_id, updated_time DESC,
+             CASE status WHEN 'created' THEN 1 WHEN 'paid' THEN 2 WHEN 'shipped' THEN 3
+                         WHEN 'completed' THEN 4 WHEN 'refunded' THEN 5 WHEN 'cancelled' THEN 6 ELSE 0 END DESC
+)
+"""
+PRODUCT_TOP_CTE = """
+tree AS (
+    SELECT c.category_id,
+           CASE WHEN c.parent_id IS NULL THEN c.category_id
+                WHEN p.parent_id IS NULL THEN p.category_id
+                WHEN g.parent_id IS NULL THEN g.category_id END AS top_category_id
+    FROM categories c
+    LEFT JOIN categories p ON c.parent_id = p.category_id
+    LEFT JOIN categories g ON p.parent_id = g.category_id
+), top AS (
+    SELECT pr.product_id, t.top_category_id
+    FROM products pr JOIN tree t ON pr.category_id = t.category_id
+    WHERE t.top_category_id IS NOT NULL
+)
+"""
+
+
 def ts(text: str) -> Column:
     """A TIMESTAMP_NTZ literal."""
     return F.expr(f"TIMESTAMP_NTZ '{text}'")
