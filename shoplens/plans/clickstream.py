@@ -21,6 +21,7 @@ from shoplens.operators.stat_tests import div, jarque_bera, ttest_independent
 from shoplens.plans.common import (
     BEHAVIORS,
     CLEAN_EVENTS_CTE,
+    PRODUCT_TOP_CTE,
     category_tree,
     clean_events,
     event_validity,
@@ -261,6 +262,28 @@ def daily_buy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+# Monthly retention of first-activity cohorts in DuckDB SQL, for checking the Spark job.
+COHORT_RETENTION_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', event_time) AS DATE) AS m FROM clean),
+cohort AS (SELECT user_id, min(m) AS cohort_month FROM active GROUP BY 1),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY 1),
+grid AS (
+    SELECT s.cohort_month, CAST(o AS INTEGER) AS month_offset, s.cohort_size
+    FROM sizes s, range(0, 6) r(o)
+    WHERE s.cohort_month + to_months(CAST(o AS INTEGER)) <= DATE '2026-06-01'
+),
+hits AS (
+    SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, a.m) AS INTEGER) AS month_offset,
+           count(*) AS active
+    FROM active a JOIN cohort c USING (user_id) GROUP BY 1, 2
+)
+SELECT g.cohort_month, g.month_offset, g.cohort_size, coalesce(h.active, 0) AS active,
+       coalesce(h.active, 0) / g.cohort_size AS retention
+FROM grid g LEFT JOIN hits h USING (cohort_month, month_offset)
+"""
+
+
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each first-activity month's users active in each later month."""
     e = _events(spark, tables_dir).select("user_id", F.trunc("event_date", "month").alias("month"))
@@ -284,6 +307,28 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+# View-to-cart and view-to-buy funnels per top category in DuckDB SQL.
+CONVERSION_FUNNEL_SQL = "WITH " + CLEAN_EVENTS_CTE + "," + PRODUCT_TOP_CTE + """
+, ev AS (
+    SELECT c.user_id, c.behavior, t.top_category_id
+    FROM clean c JOIN (SELECT DISTINCT log_id, category_id FROM behavior_log) b USING (log_id)
+    JOIN tree t ON b.category_id = t.category_id
+    WHERE t.top_category_id IS NOT NULL
+), f AS (
+    SELECT top_category_id,
+           count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS viewers,
+           count(DISTINCT user_id) FILTER (WHERE behavior = 'cart') AS carters,
+           count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers
+    FROM ev GROUP BY 1
+)
+SELECT f.top_category_id, k.name AS top_name, viewers, carters, buyers,
+       CASE WHEN viewers > 0 THEN carters / viewers END AS view_to_cart,
+       CASE WHEN viewers > 0 THEN buyers / viewers END AS view_to_buy
+FROM f JOIN categories k ON k.category_id = f.top_category_id
+"""
+
+
 def conversion_funnel_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct viewers, carters and buyers per top-level category, and funnel rates."""
     cats = load(spark, tables_dir, "categories")

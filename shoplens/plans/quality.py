@@ -93,6 +93,28 @@ def orphan_counts(child: DataFrame, key: str, parent: DataFrame, parent_key: str
     )
 
 
+
+# Orphaned references per relation in DuckDB SQL, for checking the Spark job.
+REFERENTIAL_ORPHANS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS relation, count(c.{key}) AS refs,
+           count(c.{key}) FILTER (WHERE p.{pkey} IS NULL) AS orphan_rows,
+           count(DISTINCT c.{key}) FILTER (WHERE p.{pkey} IS NULL) AS orphan_keys
+    FROM {child} c LEFT JOIN (SELECT DISTINCT {pkey} FROM {parent}) p ON c.{key} = p.{pkey}
+    """
+    for name, child, key, parent, pkey in [
+        ("behavior_user", "behavior_log", "user_id", "shoppers", "user_id"),
+        ("behavior_product", "behavior_log", "product_id", "products", "product_id"),
+        ("product_category", "products", "category_id", "categories", "category_id"),
+        ("receipt_user", "receipts", "user_id", "shoppers", "user_id"),
+        ("line_receipt", "receipt_lines", "receipt_id", "receipts", "receipt_id"),
+        ("line_product", "receipt_lines", "product_id", "products", "product_id"),
+        ("exposure_user", "ab_exposures", "user_id", "shoppers", "user_id"),
+        ("survey_user", "survey_answers", "user_id", "shoppers", "user_id"),
+    ]
+)
+
+
 def referential_orphans_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [
         orphan_counts(load(spark, tables_dir, c), ck, load(spark, tables_dir, p), pk, name)

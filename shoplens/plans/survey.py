@@ -167,6 +167,16 @@ def satisfaction_level_chi2(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chi2_independence(rows, "satisfaction", "level").select("n", "statistic", "dof", "p_value", "cramers_v")
 
 
+
+# Each shopper's latest survey response in DuckDB SQL, for checking the Spark job.
+LATEST_SURVEY_SQL = """
+SELECT DISTINCT ON (user_id) user_id, response_id, submitted_time, channel, satisfaction, rating_service,
+       rating_product, nps, age_text, income_band, comment
+FROM survey_answers WHERE user_id IS NOT NULL
+ORDER BY user_id, submitted_time DESC, response_id DESC
+"""
+
+
 def latest_survey_per_shopper(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each shopper's most recent response (ties to the larger response_id), as stored."""
     a = _answers(spark, tables_dir).where(F.col("user_id").isNotNull())
