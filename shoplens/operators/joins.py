@@ -31,3 +31,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
         for k in keys:
             out = out.withColumn(k, F.coalesce(F.col(k), F.col(renamed[k])))
     return out.drop(*renamed.values())
+
+
+def attach_scalars(df: DataFrame, scalars: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of a one-row table (a global aggregate) to every row of `df`.
+
+    The one-row side is broadcast, so `df` is neither shuffled nor sent to a
+    single task; its size is bounded by construction.
+    """
+    key = "__scalar_key"
+    return df.withColumn(key, F.lit(0)).join(F.broadcast(scalars.withColumn(key, F.lit(0))), key, how).drop(key)

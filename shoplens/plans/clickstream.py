@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from shoplens.operators.joins import join_on
+from shoplens.operators.joins import attach_scalars, join_on
 from shoplens.operators.ranks import exact_quantiles
 from shoplens.operators.stat_tests import div, jarque_bera, ttest_independent
 from shoplens.plans.common import (
@@ -550,12 +550,10 @@ def device_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
         "code", (F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col("device").asc())) - 1).cast("int")
     )
     missing = counts.where(F.col("device").isNull()).select("rows")
-    extra = (
-        levels.agg(F.count(F.lit(1)).cast("int").alias("code"))
-        .withColumn("_k", F.lit(0))
-        .join(missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")).withColumn("_k", F.lit(0)), "_k")
-        .select(F.lit(None).cast("string").alias("device"), "code", "rows")
-    )
+    extra = attach_scalars(
+        levels.agg(F.count(F.lit(1)).cast("int").alias("code")),
+        missing.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows")),
+    ).select(F.lit(None).cast("string").alias("device"), "code", "rows")
     return coded.select("device", "code", "rows").unionByName(extra)
 
 
@@ -578,13 +576,13 @@ def robust_outliers(df: DataFrame, col: str, by: Sequence[str] = (), threshold:
     if by:
         with_med = join_on(df, med, by)
     else:
-        with_med = df.withColumn("_k", F.lit(0)).join(med.withColumn("_k", F.lit(0)), "_k").drop("_k")
+        with_med = attach_scalars(df, med)
     dev = with_med.withColumn("_dev", F.abs(F.col(col) - F.col("_med")))
     mad = exact_quantiles(dev, "_dev", {"_mad": 0.5}, by).drop("n")
     if by:
         scored = join_on(dev, mad, by)
     else:
-        scored = dev.withColumn("_k", F.lit(0)).join(mad.withColumn("_k", F.lit(0)), "_k").drop("_k")
+        scored = attach_scalars(dev, mad)
     z = F.lit(0.6745) * (F.col(col) - F.col("_med")) / F.col("_mad")
     scored = scored.where(F.col("_mad") > 0).withColumn("robust_z", z)
     cond = F.col("robust_z") > threshold if upper_only else F.abs("robust_z") > threshold

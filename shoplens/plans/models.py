@@ -21,6 +21,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import attach_scalars
 from shoplens.functions.hashing import unit_hash
 from shoplens.operators.ranks import cumulative_by_value
 from shoplens.plans.common import clean_income
@@ -95,7 +96,7 @@ def classification_report(scored: DataFrame, label: str, predicted: str, probabi
         *[F.count_if((y == k) & (p != k)).alias(f"fn{k}") for k in (0, 1)],
     )
     auc = binary_auc(scored, probability, label)
-    j = counts.withColumn("_k", F.lit(0)).join(auc.withColumn("_k", F.lit(0)), "_k")
+    j = attach_scalars(counts, auc)
     per_class = F.array(
         *[
             F.struct(F.lit(k).alias("class"), F.col(f"tp{k}").alias("tp"), F.col(f"fp{k}").alias("fp"), F.col(f"fn{k}").alias("fn"))
@@ -129,7 +130,7 @@ def churn_forest_importance(spark: SparkSession, tables_dir: str, seed: int = 7)
     test = _probability(model.transform(rows.where(F.col("split") == "test")))
     auc = binary_auc(test, "probability", "label")
     table = spark.createDataFrame(list(zip(CHURN_FEATURES, [float(v) for v in imp])), "feature string, importance double")
-    out = table.withColumn("_k", F.lit(0)).join(auc.withColumn("_k", F.lit(0)), "_k").select(
+    out = attach_scalars(table, auc).select(
         "feature", "importance", F.col("auc").alias("test_auc")
     )
     rows.unpersist()
@@ -275,7 +276,7 @@ def rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed:
         F.log1p("monetary").alias("m"),
     )
     stats = v.agg(*[x for c in "rfm" for x in (F.avg(c).alias(f"mu_{c}"), F.stddev_samp(c).alias(f"sd_{c}"))])
-    z = v.withColumn("_k", F.lit(0)).join(stats.withColumn("_k", F.lit(0)), "_k").select(
+    z = attach_scalars(v, stats).select(
         "user_id", *[F.when(F.col(f"sd_{c}") > 0, (F.col(c) - F.col(f"mu_{c}")) / F.col(f"sd_{c}")).otherwise(0.0).alias(c) for c in "rfm"]
     ).persist()
     assembled = VectorAssembler(inputCols=list("rfm"), outputCol="features").transform(z)

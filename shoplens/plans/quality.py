@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.operators.joins import attach_scalars
 from shoplens.functions.text import is_blank
 from shoplens.sources.tables import RAW_TABLES, load
 
@@ -88,7 +89,7 @@ def orphan_counts(child: DataFrame, key: str, parent: DataFrame, parent_key: str
     orph = orphans.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys")
     )
-    return refs.withColumn("_k", F.lit(0)).join(orph.withColumn("_k", F.lit(0)), "_k").select(
+    return attach_scalars(refs, orph).select(
         F.lit(relation).alias("relation"), "refs", "orphan_rows", "orphan_keys"
     )
 
