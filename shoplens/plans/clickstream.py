@@ -243,6 +243,20 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+
+# Daily buys with gaps filled, trailing mean and growth, in DuckDB SQL.
+DAILY_BUY_TREND_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, d AS (SELECT CAST(range AS DATE) AS event_date FROM range(TIMESTAMP '2026-01-01', TIMESTAMP '2026-07-01', INTERVAL 1 DAY)),
+b AS (SELECT CAST(event_time AS DATE) AS event_date, count(*) AS buys FROM clean WHERE behavior = 'buy' GROUP BY 1),
+j AS (SELECT d.event_date, coalesce(b.buys, 0) AS buys FROM d LEFT JOIN b USING (event_date))
+SELECT event_date, buys,
+       avg(buys) OVER (ORDER BY event_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS trailing_mean_7,
+       CASE WHEN lag(buys) OVER (ORDER BY event_date) > 0
+            THEN (buys - lag(buys) OVER (ORDER BY event_date)) / lag(buys) OVER (ORDER BY event_date) END AS growth
+FROM j
+"""
+
+
 def daily_buy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buys per day over the whole period (missing days are 0), 7-day trailing mean, growth."""
     e = _events(spark, tables_dir).where(F.col("behavior") == "buy")
@@ -459,6 +473,23 @@ def sessionize(events: DataFrame) -> DataFrame:
     )
 
 
+
+# Sessions split at gaps above 30 minutes, in DuckDB SQL, for checking the Spark job.
+USER_SESSIONS_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, o AS (
+    SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, log_id) AS prev FROM clean
+), s AS (
+    SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY event_time, log_id ROWS UNBOUNDED PRECEDING) AS session_no
+    FROM o
+)
+SELECT user_id, CAST(session_no AS INTEGER) AS session_no, min(event_time) AS session_start,
+       max(event_time) AS session_end, count(*) AS events, count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       count(DISTINCT product_id) AS products
+FROM s GROUP BY 1, 2
+"""
+
+
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessionize(_events(spark, tables_dir))
 
@@ -509,6 +540,26 @@ def describe_column(df: DataFrame, col: str, by: Sequence[str]) -> DataFrame:
     )
 
 
+
+# Dwell-time description per behavior in DuckDB SQL, for checking the Spark job.
+DESCRIBE_DWELL_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, v AS (
+    SELECT behavior, CASE WHEN isnan(dwell_seconds) OR dwell_seconds < 0 THEN NULL ELSE dwell_seconds END AS x
+    FROM clean
+), k AS (SELECT behavior, avg(x) AS mu FROM v GROUP BY 1),
+m AS (
+    SELECT v.behavior, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS sd, min(x) AS min,
+           quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max,
+           avg(power(x - mu, 2)) AS m2, avg(power(x - mu, 3)) AS m3, avg(power(x - mu, 4)) AS m4
+    FROM v JOIN k USING (behavior) GROUP BY 1
+)
+SELECT behavior, n, mean, sd, min, q1, median, q3, max,
+       CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness,
+       CASE WHEN m2 > 0 THEN m4 / (m2 * m2) - 3 END AS kurtosis
+FROM m
+"""
+
+
 def describe_dwell_by_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     return describe_column(_events(spark, tables_dir), "dwell_seconds", ["behavior"])
 

@@ -29,7 +29,7 @@ CLEAN_EVENTS_CTE = """
 clean AS (
     SELECT DISTINCT ON (log_id) log_id, user_id, product_id,
            lower(regexp_replace(behavior, '^\\s+|\\s+$', '', 'g')) AS behavior,
-           event_time, ingest_time
+           event_time, ingest_time, category_id, device, dwell_seconds
     FROM behavior_log
     WHERE lower(regexp_replace(behavior, '^\\s+|\\s+$', '', 'g')) IN ('pv', 'fav', 'cart', 'buy')
       AND user_id IS NOT NULL AND product_id IS NOT NULL
