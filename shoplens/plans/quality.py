@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.operators.joins import attach_scalars
 from shoplens.functions.text import is_blank
-from shoplens.sources.tables import RAW_TABLES, load
+from shoplens.operators.joins import attach_scalars
+from shoplens.sources.tables import RAW_TABLES, SCHEMAS, load
 
 
 def profile_columns(df: DataFrame, table: str, approx: bool = False) -> DataFrame:
@@ -53,6 +53,27 @@ def _profile_all(spark: SparkSession, tables_dir: str, approx: bool) -> DataFram
     return reduce(DataFrame.unionByName, parts)
 
 
+
+def _profile_sql(table: str, column: str, dtype: T.DataType) -> str:
+    c = f'"{column}"'
+    nans = f"count(*) FILTER (WHERE isnan({c}))" if isinstance(dtype, (T.DoubleType, T.FloatType)) else "0"
+    blanks = (
+        f"count(*) FILTER (WHERE regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '')"
+        if isinstance(dtype, T.StringType)
+        else "0"
+    )
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+        f'{nans} AS nans, {blanks} AS blanks, count(DISTINCT {c}) AS "distinct" FROM {table}'
+    )
+
+
+# The column profile of every raw table in DuckDB SQL, one SELECT per column.
+DATA_QUALITY_PROFILE_SQL = "\nUNION ALL\n".join(
+    _profile_sql(t, f.name, f.dataType) for t in RAW_TABLES for f in SCHEMAS[t].fields
+)
+
+
 def data_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact profile of every column of every raw table."""
     return _profile_all(spark, tables_dir, approx=False)
