@@ -120,6 +120,14 @@ def incremental_behavior_load(
     )
 
 
+
+# Raw rows with NaN and -1 dwell made null, in DuckDB SQL, for checking the Spark job.
+NORMALIZE_DWELL_SQL = """
+SELECT log_id, ingest_time, CASE WHEN isnan(dwell_seconds) OR dwell_seconds = -1 THEN NULL ELSE dwell_seconds END AS dwell_seconds
+FROM behavior_log
+"""
+
+
 def normalize_dwell_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row, with NaN and the sentinel -1 in dwell_seconds made NULL."""
     return normalize_dwell(load(spark, tables_dir, "behavior_log"))
@@ -513,6 +521,22 @@ def forward_fill(events: DataFrame, value: str, out: str) -> DataFrame:
     )
 
 
+
+# Each user's last known dwell carried forward, in DuckDB SQL, for checking the Spark job.
+FILL_DWELL_FORWARD_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, v AS (
+    SELECT log_id, user_id, event_time,
+           CASE WHEN isnan(dwell_seconds) OR dwell_seconds < 0 THEN NULL ELSE dwell_seconds END AS dwell_seconds
+    FROM clean
+)
+SELECT log_id, user_id, event_time, dwell_seconds,
+       last_value(dwell_seconds IGNORE NULLS) OVER (
+           PARTITION BY user_id ORDER BY event_time, log_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+       ) AS dwell_filled
+FROM v
+"""
+
+
 def fill_dwell_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = _events(spark, tables_dir).select("log_id", "user_id", "event_time", "dwell_seconds")
     filled = forward_fill(e, "dwell_seconds", "dwell_filled")
@@ -572,6 +596,22 @@ def winsorize(df: DataFrame, col: str, out: str, by: Sequence[str], lower: float
     return join_on(df, bounds, by, "left").withColumn(out, clipped).drop("_lo", "_hi")
 
 
+
+# Dwell clipped to its 1st and 99th percentiles per behavior, in DuckDB SQL.
+WINSORIZE_DWELL_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, v AS (
+    SELECT log_id, behavior,
+           CASE WHEN isnan(dwell_seconds) OR dwell_seconds < 0 THEN NULL ELSE dwell_seconds END AS dwell_seconds
+    FROM clean
+), q AS (
+    SELECT behavior, quantile_cont(dwell_seconds, 0.01) AS lo, quantile_cont(dwell_seconds, 0.99) AS hi FROM v GROUP BY 1
+)
+SELECT log_id, behavior, dwell_seconds,
+       CASE WHEN dwell_seconds IS NOT NULL THEN least(greatest(dwell_seconds, lo), hi) END AS dwell_clipped
+FROM v JOIN q USING (behavior)
+"""
+
+
 def winsorize_dwell_by_behavior(spark: SparkSession, tables_dir: str) -> DataFrame:
     e = _events(spark, tables_dir).select("log_id", "behavior", "dwell_seconds")
     return winsorize(e, "dwell_seconds", "dwell_clipped", ["behavior"])
@@ -591,6 +631,19 @@ def dwell_normality_jarque_bera(spark: SparkSession, tables_dir: str) -> DataFra
     return jarque_bera(e.withColumn("_x", F.log("dwell_seconds")), "_x", ["device"])
 
 
+
+# Device codes by falling event count, in DuckDB SQL, for checking the Spark job.
+DEVICE_ENCODING_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, d AS (SELECT nullif(lower(regexp_replace(device, '^\\s+|\\s+$', '', 'g')), '') AS device FROM clean),
+c AS (SELECT device, count(*) AS rows FROM d GROUP BY 1)
+SELECT device, CAST(row_number() OVER (ORDER BY rows DESC, device COLLATE "C") - 1 AS INTEGER) AS code, rows
+FROM c WHERE device IS NOT NULL
+UNION ALL
+SELECT NULL, CAST((SELECT count(*) FROM c WHERE device IS NOT NULL) AS INTEGER),
+       coalesce((SELECT rows FROM c WHERE device IS NULL), 0)
+"""
+
+
 def device_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integer codes for devices by falling event count; one shared code for missing or unseen."""
     e = _events(spark, tables_dir).withColumn("device", F.when(F.col("device") != "", F.col("device")))

@@ -137,6 +137,15 @@ def ab_platform_conversion_bh(spark: SparkSession, tables_dir: str) -> DataFrame
     return adjust_pvalues(z, "p_value", "bh").select("experiment", "platform", "n", "statistic", "p_value", "p_adjusted")
 
 
+
+# Exposure rows carrying every field a test needs, in DuckDB SQL.
+DROP_INCOMPLETE_EXPOSURES_SQL = """
+SELECT * FROM ab_exposures
+WHERE user_id IS NOT NULL AND converted IS NOT NULL AND revenue IS NOT NULL
+  AND variant IS NOT NULL AND regexp_replace(variant, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+
 def drop_incomplete_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exposure rows carrying user, variant, conversion and revenue; copies kept as they are."""
     e = _exposures(spark, tables_dir)

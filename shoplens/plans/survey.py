@@ -187,6 +187,15 @@ def latest_survey_per_shopper(spark: SparkSession, tables_dir: str) -> DataFrame
     return picked.select("user_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+
+# Income band midpoints through the mapping, in DuckDB SQL, for checking the Spark job.
+INCOME_BAND_RECODE_SQL = """
+WITH m(band, income_mid) AS (VALUES ('<50k', 25000.0), ('50-100k', 75000.0), ('100-200k', 150000.0), ('>200k', 250000.0))
+SELECT a.response_id, a.income_band, CAST(m.income_mid AS DOUBLE) AS income_mid, m.income_mid IS NOT NULL AS matched
+FROM survey_answers a LEFT JOIN m ON lower(regexp_replace(a.income_band, '^\\s+|\\s+$', '', 'g')) = m.band
+"""
+
+
 def income_band_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Income band midpoints looked up in a mapping table (a broadcast join of four rows)."""
     mapping = spark.createDataFrame(INCOME_BAND_MIDPOINTS, "_band string, income_mid double")
