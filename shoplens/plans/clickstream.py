@@ -33,7 +33,8 @@ EVENT_COLUMNS = [
     "log_id", "user_id", "product_id", "category_id", "behavior", "event_time",
     "event_date", "ingest_time", "device", "dwell_seconds", "referrer",
 ]
-SESSION_GAP = "INTERVAL 30 MINUTES"
+SESSION_GAP_SECONDS = 30 * 60
+SESSION_GAP = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans.clickstream import EVENT_COLUMNS, quarantine_rows, traffic_from_user_days, user_day_counts
-from shoplens.plans.common import exposure_arms, is_clean_event, normalize_events
+from shoplens.plans.clickstream import (
+    EVENT_COLUMNS,
+    SESSION_GAP_SECONDS,
+    quarantine_rows,
+    sessionize,
+    traffic_from_user_days,
+    user_day_counts,
+)
+from shoplens.plans.common import exposure_arms, is_clean_event, normalize_events, ts
 from shoplens.plans.receipts import RECEIPT_COLUMNS, merge_receipt_feed
 from shoplens.session import job_dir
 from shoplens.sources.state_table import read_current, upsert
@@ -180,6 +187,49 @@ def stream_behavior_window_counts(spark: SparkSession, tables_dir: str, out_dir:
     return window_counts_from_partials(read_batches(spark, f"{out_dir}/partials"))
 
 
+# ---------------------------------------------------------------- sessions
+
+SESSION_EVENT_COLUMNS = ["user_id", "log_id", "event_time", "ingest_time", "behavior", "product_id"]
+SESSION_COLUMNS = ["user_id", "session_no", "session_start", "session_end", "events", "buys", "products"]
+
+
+def session_stream(log: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Append on-time clean events to `<out_dir>/events` and emit closed sessions.
+
+    An on-time event is at most two hours late, and the feed arrives in ingest
+    order, so no later event can fall before (newest ingest_time - 2 hours). A
+    session ending more than the 30-minute gap before that point can neither grow
+    nor be split, and neither can the ones before it: such sessions are upserted
+    into `<out_dir>/closed`, once, under their final numbers. Each batch
+    re-sessionizes only the users it touches.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.select(*SESSION_EVENT_COLUMNS).persist()
+        write_batch(batch, f"{out_dir}/events", batch_id)
+        newest = batch.agg(F.max("ingest_time")).first()[0]
+        if newest is not None:
+            users = batch.select("user_id").distinct()
+            history = read_batches(spark, f"{out_dir}/events").join(users, "user_id", "left_semi")
+            cutoff = ts(newest.isoformat(sep=" ")) - F.expr(f"INTERVAL {LATENESS + SESSION_GAP_SECONDS} SECONDS")
+            closed = sessionize(history).where(F.col("session_end") < cutoff)
+            key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("session_no").cast("string"))
+            upsert(spark, closed.withColumn("_key", key), f"{out_dir}/closed", "_key", lambda df: F.col("session_end"))
+        batch.unpersist()
+
+    run_available(clean_event_stream(log.where(on_time())), on_batch, checkpoint)
+
+
+def stream_user_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sessions of the live click-stream, closing after 30 idle minutes; events over
+    two hours late are ignored. Returns the sessions of everything streamed so far,
+    the still-open ones included."""
+    out_dir = out_dir or job_dir(spark, "stream_user_sessions")
+    session_stream(table_stream(spark, tables_dir, "behavior_log"), out_dir, f"{out_dir}/_checkpoint")
+    return sessionize(read_batches(spark, f"{out_dir}/events")).select(*SESSION_COLUMNS)
+
+
 # ---------------------------------------------------------------- experiments
 
 

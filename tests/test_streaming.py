@@ -13,7 +13,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shoplens.plans.clickstream import EVENT_COLUMNS, quarantine_rows, traffic_by_day
+from shoplens.plans.clickstream import EVENT_COLUMNS, quarantine_rows, sessionize, traffic_by_day
 from shoplens.plans.common import clean_events, current_receipts
 from shoplens.sources.tables import SCHEMAS
 from shoplens.streaming import jobs
@@ -98,6 +98,20 @@ def test_window_counts_drop_late_events_only(spark):
     assert got.agg(F.sum("events")).first()[0] == 6
 
 
+def test_session_stream_equals_batch_and_closes_only_final_sessions(spark):
+    out, raw = _stream_in_two_runs(
+        spark, "behavior_log", FILES, lambda s, o: jobs.session_stream(s, o, os.path.join(o, "_checkpoint"))
+    )
+    on_time = clean_events(raw).where(jobs.on_time())
+    want = sessionize(on_time).select(*jobs.SESSION_COLUMNS)
+    _same(sessionize(jobs.read_batches(spark, f"{out}/events")).select(*jobs.SESSION_COLUMNS), want)
+    closed = spark.read.parquet(f"{out}/closed").select(*jobs.SESSION_COLUMNS)
+    # Every closed session is final: it appears unchanged in the full result.
+    assert closed.exceptAll(want).count() == 0
+    # The last batch reaches the next day, so the first day's sessions are closed.
+    assert closed.where(F.to_date("session_start") == dt.date(2026, 3, 1)).count() > 0
+
+
 def _rc(receipt_id, status, minutes, amount=None):
     t = T0 + dt.timedelta(minutes=minutes)
     return (receipt_id, 7, status, T0, t, "card" if amount else None, amount, 0.0, None)
