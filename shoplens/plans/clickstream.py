@@ -62,9 +62,13 @@ def quarantine_rows(log: DataFrame) -> DataFrame:
 def ingest_events(log: DataFrame, out_path: str, quarantine_path: str) -> None:
     """Write the cleaned event table, partitioned by event_date, and the quarantine.
 
-    Overwrites both, so a rerun replaces its output instead of adding to it.
+    Overwrites both, so a rerun replaces its output instead of adding to it. The
+    rebalance hint lets adaptive execution group rows by date before the write,
+    splitting busy dates and merging quiet ones, so each date gets a few files
+    of even size rather than one small file from every task.
     """
-    clean_events(log).select(*EVENT_COLUMNS).write.mode("overwrite").partitionBy("event_date").parquet(out_path)
+    events = clean_events(log).select(*EVENT_COLUMNS).hint("rebalance", "event_date")
+    events.write.mode("overwrite").partitionBy("event_date").parquet(out_path)
     quarantine_rows(log).write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -72,6 +76,22 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 
+
+# The cleaned event table in DuckDB SQL, for checking the ingest jobs.
+INGEST_BEHAVIOR_LOG_SQL = """
+SELECT DISTINCT ON (log_id) log_id, user_id, product_id, category_id,
+       lower(regexp_replace(behavior, '^\\s+|\\s+$', '', 'g')) AS behavior, event_time,
+       CAST(event_time AS DATE) AS event_date, ingest_time,
+       lower(regexp_replace(device, '^\\s+|\\s+$', '', 'g')) AS device,
+       CASE WHEN isnan(dwell_seconds) OR dwell_seconds < 0 THEN NULL ELSE dwell_seconds END AS dwell_seconds,
+       referrer
+FROM behavior_log
+WHERE lower(regexp_replace(behavior, '^\\s+|\\s+$', '', 'g')) IN ('pv', 'fav', 'cart', 'buy')
+  AND user_id IS NOT NULL AND product_id IS NOT NULL
+  AND event_time >= TIMESTAMP '2026-01-01' AND event_time < TIMESTAMP '2026-07-01'
+"""
+
+
 def ingest_behavior_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Batch ingest of the raw click-stream into the cleaned event table; returns the table."""
     out_dir = out_dir or job_dir(spark, "ingest_behavior_log")
@@ -99,7 +119,7 @@ def load_arrival_days(
         pass
     # Materialize the rows to add before appending to the table they were checked against.
     added = new.checkpoint(eager=True)
-    added.write.mode("append").partitionBy("event_date").parquet(target)
+    added.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(target)
     (
         quarantine_rows(batch.drop("load_date"))
         .withColumn("load_date", F.to_date("ingest_time"))

@@ -28,7 +28,7 @@ from shoplens.plans.clickstream import (
     traffic_from_user_days,
     user_day_counts,
 )
-from shoplens.plans.common import exposure_arms, is_clean_event, normalize_events, ts
+from shoplens.plans.common import CLEAN_EVENTS_CTE, exposure_arms, is_clean_event, normalize_events, ts
 from shoplens.plans.receipts import RECEIPT_COLUMNS, merge_receipt_feed
 from shoplens.session import job_dir
 from shoplens.sources.state_table import read_current, upsert
@@ -180,6 +180,19 @@ def window_counts_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+
+# Ten-minute counts of on-time clean events in DuckDB SQL, for checking the stream.
+WINDOW_COUNTS_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, w AS (
+    SELECT time_bucket(INTERVAL 10 MINUTES, event_time) AS window_start, behavior, user_id
+    FROM clean WHERE epoch_us(ingest_time) - epoch_us(event_time) <= 7200000000
+)
+SELECT window_start, window_start + INTERVAL 10 MINUTES AS window_end, behavior,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM w GROUP BY 1, 3
+"""
+
+
 def stream_behavior_window_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ten-minute event and user counts per behavior; events over two hours late are dropped."""
     out_dir = out_dir or job_dir(spark, "stream_behavior_window_counts")
@@ -263,6 +276,20 @@ def running_counts_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+
+# Exposure, conversion, revenue and user totals per arm in DuckDB SQL, for checking the stream.
+RUNNING_COUNTS_SQL = """
+WITH e AS (
+    SELECT DISTINCT ON (exposure_id) *, lower(regexp_replace(variant, '^\\s+|\\s+$', '', 'g')) AS v FROM ab_exposures
+), a AS (
+    SELECT *, CASE WHEN v IN ('control', 'a') THEN 'control' WHEN v IN ('treatment', 'b') THEN 'treatment' END AS arm FROM e
+)
+SELECT experiment, arm, count(*) AS exposures, count(*) FILTER (WHERE converted) AS conversions,
+       coalesce(sum(revenue), 0) AS revenue, count(DISTINCT user_id) AS users
+FROM a WHERE arm IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def stream_ab_running_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live exposure, conversion, revenue and user totals per experiment arm."""
     out_dir = out_dir or job_dir(spark, "stream_ab_running_counts")
