@@ -30,8 +30,8 @@ from shoplens.plans.clickstream import (
 )
 from shoplens.plans.common import CLEAN_EVENTS_CTE, exposure_arms, is_clean_event, normalize_events, ts
 from shoplens.plans.receipts import RECEIPT_COLUMNS, merge_receipt_feed
-from shoplens.session import job_dir
-from shoplens.sources.state_table import read_current, upsert
+from shoplens.session import job_dir, materialize
+from shoplens.sources.state_table import read_current, read_state, upsert
 from shoplens.sources.tables import SCHEMAS, table_path
 
 # Events whose ingest_time is more than this after event_time are late.
@@ -213,22 +213,49 @@ def session_stream(log: DataFrame, out_dir: str, checkpoint: str) -> None:
     order, so no later event can fall before (newest ingest_time - 2 hours). A
     session ending more than the 30-minute gap before that point can neither grow
     nor be split, and neither can the ones before it: such sessions are upserted
-    into `<out_dir>/closed`, once, under their final numbers. Each batch
-    re-sessionizes only the users it touches.
+    into `<out_dir>/closed`, once, under their final numbers.
+
+    Each batch works only on the open tail: the events not yet in a closed
+    session, carried from batch to batch in `<out_dir>/open/batch_id=N`, plus the
+    batch itself. Batch N reads the tail written by batch N - 1, so a replayed
+    batch computes the same sessions and the same tail again.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*SESSION_EVENT_COLUMNS).persist()
         write_batch(batch, f"{out_dir}/events", batch_id)
-        newest = batch.agg(F.max("ingest_time")).first()[0]
+        tail = batch
+        if batch_id > 0:
+            previous = spark.read.parquet(os.path.join(f"{out_dir}/open", f"batch_id={batch_id - 1}"))
+            tail = batch.unionByName(previous.select(*SESSION_EVENT_COLUMNS)).dropDuplicates(["log_id"])
+        tail = materialize(tail)
+        newest = tail.agg(F.max("ingest_time")).first()[0]
+        still_open = tail
         if newest is not None:
-            users = batch.select("user_id").distinct()
-            history = read_batches(spark, f"{out_dir}/events").join(users, "user_id", "left_semi")
+            users = tail.select("user_id").distinct()
+            done = read_state(spark, f"{out_dir}/closed")
+            if done is None:
+                offsets = users.select("user_id", F.lit(0).alias("_last_no"))
+            else:
+                offsets = done.join(users, "user_id", "left_semi").groupBy("user_id").agg(
+                    F.max("session_no").alias("_last_no")
+                )
             cutoff = ts(newest.isoformat(sep=" ")) - F.expr(f"INTERVAL {LATENESS + SESSION_GAP_SECONDS} SECONDS")
-            closed = sessionize(history).where(F.col("session_end") < cutoff)
+            closed = materialize(
+                sessionize(tail)
+                .where(F.col("session_end") < cutoff)
+                .join(offsets, "user_id", "left")
+                .withColumn("session_no", (F.col("session_no") + F.coalesce("_last_no", F.lit(0))).cast("int"))
+                .select(*SESSION_COLUMNS)
+            )
             key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("session_no").cast("string"))
             upsert(spark, closed.withColumn("_key", key), f"{out_dir}/closed", "_key", lambda df: F.col("session_end"))
+            ends = closed.groupBy("user_id").agg(F.max("session_end").alias("_closed_end"))
+            still_open = tail.join(ends, "user_id", "left").where(
+                F.col("_closed_end").isNull() | (F.col("event_time") > F.col("_closed_end"))
+            ).select(*SESSION_EVENT_COLUMNS)
+        write_batch(still_open, f"{out_dir}/open", batch_id)
         batch.unpersist()
 
     run_available(clean_event_stream(log.where(on_time())), on_batch, checkpoint)

@@ -108,8 +108,10 @@ def test_session_stream_equals_batch_and_closes_only_final_sessions(spark):
     closed = spark.read.parquet(f"{out}/closed").select(*jobs.SESSION_COLUMNS)
     # Every closed session is final: it appears unchanged in the full result.
     assert closed.exceptAll(want).count() == 0
-    # The last batch reaches the next day, so the first day's sessions are closed.
-    assert closed.where(F.to_date("session_start") == dt.date(2026, 3, 1)).count() > 0
+    # The last batch reaches the next day, so every session of the first day is
+    # closed, including user 7's second one, though user 7 is absent from that batch.
+    first_day = want.where(F.to_date("session_start") == dt.date(2026, 3, 1))
+    _same(closed.where(F.to_date("session_start") == dt.date(2026, 3, 1)), first_day)
 
 
 def _rc(receipt_id, status, minutes, amount=None):
