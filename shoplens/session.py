@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -10,19 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, `spark.checkpoint.dir`.
+    """The cluster's shared folder: `spark.checkpoint.dir`, or the context's checkpoint folder.
 
-    When the session names none (a local run or a test), a fresh private folder is
-    created and set as the session's checkpoint folder.
+    A session on one machine that names none gets a fresh private folder. On a
+    cluster an unset folder is an error, since executors do not share local disks.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = tempfile.mkdtemp(prefix="shoplens-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
-    return d
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shoplens-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
