@@ -10,10 +10,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import mixing, packing
+from shoplens.llm import jaccard_join, mixing, packing, pseudonyms, toxicity
 from shoplens.session import job_dir
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Leave out documents that score as toxic."""
+    return toxicity.without_toxic(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return jaccard_join.one_of_each_group(docs)
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace personal data in the texts by pseudonyms."""
+    return pseudonyms.pseudonymize_documents(docs, pseudonyms.session_key(spark))
+
+
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
     return mixing.mixed_documents(docs)
@@ -26,6 +41,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
+    ("drop toxic documents", drop_toxic),
+    ("drop near duplicates", drop_near_duplicates),
+    ("hide personal data", hide_personal_data),
     ("mix sources", mix_by_source),
     ("pack sequences", pack_sequences),
 ]

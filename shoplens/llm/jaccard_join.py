@@ -25,16 +25,13 @@ from pyspark.sql import functions as F
 from shoplens.llm.common import read_table
 from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import mix, shingle_sets
+from shoplens.llm.slots import in_slots, slot_table
 from shoplens.session import materialize
 
 SHINGLE_WORDS = 4
 PERCENT = 85
 # Sets whose first prefixes hold a shingle, from which on it counts as frequent.
 FREQUENT = 8
-# Bits of the tables that tell frequent shingles and candidate sets; 8 MB each. Two values in
-# one place only make some more shingles frequent, or fetch some more sets.
-SLOTS = 1 << 26
-_BUCKET = 1 << 15
 
 
 def least_overlap(size: int) -> int:
@@ -42,23 +39,6 @@ def least_overlap(size: int) -> int:
     return -(-PERCENT * size // 100)
 
 
-def _slots(spark: SparkSession, values: DataFrame, column: str) -> Broadcast:
-    """A table of SLOTS bits, set where a value of `column` falls."""
-    slot = F.pmod(column, F.lit(SLOTS))
-    rows = values.groupBy(F.shiftright(slot, 15).cast("int").alias("bucket")).agg(
-        F.bitmap_construct_agg(slot.bitwiseAND(_BUCKET - 1)).alias("bits")
-    )
-    bits = np.zeros((SLOTS // _BUCKET, _BUCKET // 8), np.uint8)
-    for r in rows.toLocalIterator():
-        bits[r.bucket] = np.frombuffer(r.bits, np.uint8)
-    return spark.sparkContext.broadcast(bits.ravel())
-
-
-def _is_set(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
-    slot = values.view(np.int64) % SLOTS
-    return ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
-
-
 def _set_id(shingles: np.ndarray) -> int:
     """A number for the whole set; equal sets have equal numbers."""
     places = np.arange(1, len(shingles) + 1, dtype=np.uint64)
@@ -121,12 +101,12 @@ def _needed_keys() -> Column:
 def _whole_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """node and shingles (64-bit numbers in a row) for the sets that occur in `pairs`."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = _slots(docs.sparkSession, nodes, "node")
+    wanted = slot_table(nodes, "node")
     schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
 
     def fetch(_: int, shingles: np.ndarray) -> list[tuple]:
         node = _set_id(shingles)
-        return [(node, shingles.tobytes())] if _is_set(wanted.value, np.array([node]))[0] else []
+        return [(node, shingles.tobytes())] if in_slots(wanted.value, np.array([node]))[0] else []
 
     found = _map_sets(docs, "node long, shingles binary", schema, fetch)
     return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
@@ -154,7 +134,6 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """A row (doc_id, node, n) for each document and one (node, n, rare, key) for each key that sets share."""
-    spark = docs.sparkSession
     measured = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("prefix", pa.list_(pa.int64()))])
 
     def measure(doc_id: int, shingles: np.ndarray) -> list[tuple]:
@@ -165,7 +144,7 @@ def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def often(shingles: DataFrame) -> Broadcast:
         counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
-        return _slots(spark, counts.where((F.col("n") >= FREQUENT) & (F.col("low") != F.col("high"))), "shingle")
+        return slot_table(counts.where((F.col("n") >= FREQUENT) & (F.col("low") != F.col("high"))), "shingle")
 
     # Sets with many frequent shingles in their first prefix have more of them further on.
     seen = often(rows.select("node", F.explode("prefix").alias("shingle")))
@@ -173,7 +152,7 @@ def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def count_rest(_: int, shingles: np.ndarray) -> list[tuple]:
         end = len(shingles) - least_overlap(len(shingles)) + 1
-        if not len(shingles) or _is_set(seen.value, shingles[:end]).mean() < 0.25:
+        if not len(shingles) or in_slots(seen.value, shingles[:end]).mean() < 0.25:
             return []
         return [(_set_id(shingles), shingles[end:].view(np.int64))]
 
@@ -187,20 +166,20 @@ def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         # So small sets link with equal ones only.
         if len(shingles) * (100 - PERCENT) < PERCENT:
             return []
-        keys, rare = prefix_keys(shingles, _is_set(seen.value, shingles) | _is_set(more.value, shingles))
+        keys, rare = prefix_keys(shingles, in_slots(seen.value, shingles) | in_slots(more.value, shingles))
         return [(_set_id(shingles), len(shingles), rare, np.unique(keys).view(np.int64))]
 
     entries = materialize(_map_sets(docs, ddl, indexed, index))
     keys = entries.select("node", F.explode("keys").alias("key")).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     keys = materialize(keys.where("low != high").select("key"))
-    shared = _slots(spark, keys, "key")
+    shared = slot_table(keys, "key")
 
     def drop_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["keys"]
             values = lists.flatten().to_numpy()
             row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            keep = _is_set(shared.value, values)
+            keep = in_slots(shared.value, values)
             other = batch.select(["node", "n", "rare"]).take(pa.array(row[keep]))
             yield pa.record_batch([*other.columns, pa.array(values[keep])], names=["node", "n", "rare", "key"])
 

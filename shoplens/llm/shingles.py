@@ -31,6 +31,16 @@ _POWERS = np.cumprod(np.full(CHUNK_BYTES, _STEP), dtype=np.uint64)
 _INVERSE = np.cumprod(np.full(CHUNK_BYTES, np.uint64(pow(int(_STEP), -1, 1 << 64))), dtype=np.uint64)
 
 
+def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of which any part, times the second array at its start, is a hash of the bytes between."""
+    if len(data) <= CHUNK_BYTES:
+        powers, inverse = _POWERS[: len(data)], _INVERSE
+    else:
+        powers = np.cumprod(np.full(len(data), _STEP), dtype=np.uint64)
+        inverse = np.cumprod(np.full(len(data), _INVERSE[0]), dtype=np.uint64)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers, dtype=np.uint64)]), inverse
+
+
 def word_hashes(raw: bytes) -> np.ndarray:
     """A 64-bit hash of every white-space separated word, in order."""
     data = np.frombuffer(raw, np.uint8)
@@ -38,15 +48,17 @@ def word_hashes(raw: bytes) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    if len(data) <= CHUNK_BYTES:
-        powers, inverse = _POWERS[: len(data)], _INVERSE
-    else:
-        powers = np.cumprod(np.full(len(data), _STEP), dtype=np.uint64)
-        inverse = np.cumprod(np.full(len(data), _INVERSE[0]), dtype=np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * powers, dtype=np.uint64)])
+    sums, inverse = _running_sums(data)
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the `width` bytes from every place on at which so many follow."""
+    sums, inverse = _running_sums(data)
+    n = max(0, len(data) - width + 1)
+    return mix((sums[width:] - sums[:n]) * inverse[:n]) if n else np.zeros(0, np.uint64)
+
+
 def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's shingles of `width` words, A-Z taken as a-z.
 
