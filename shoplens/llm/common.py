@@ -22,6 +22,11 @@ def word_count(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def row_key() -> Column:
+    """A hash of doc_id and text, by which passes over the documents know a row again."""
+    return F.xxhash64("doc_id", "text")
+
+
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
     """A 64-bit hash that puts rows in the same pseudo-random order on every run."""
     return F.xxhash64(F.lit(seed), *cols)

@@ -14,15 +14,16 @@ copies so costs one comparison for each, not one for each pair.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import read_table
+from shoplens.llm.common import read_table, row_key
 from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import mix, shingle_sets
 from shoplens.llm.slots import in_slots, slot_table
@@ -45,17 +46,23 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles + places), dtype=np.uint64)]))[0].astype(np.int64))
 
 
-def _map_sets(docs: DataFrame, ddl: str, schema: pa.Schema, rows_of) -> DataFrame:
-    """rows_of(doc_id, set) gives the output rows of each document."""
+def _map_sets(
+    docs: DataFrame, ddl: str, fields: dict[str, pa.DataType], rows_of: Callable[..., list[tuple]], only: Broadcast | None = None
+) -> DataFrame:
+    """rows_of(doc_id, row, set) gives the output rows of each document; `only` is a slot table of the row keys to take."""
+    schema = pa.schema(list(fields.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch["doc_id"].to_pylist(), (t.as_py() for t in batch["text"])
-            rows = itertools.chain.from_iterable(map(rows_of, ids, shingle_sets(texts, SHINGLE_WORDS)))
+            if only is not None:
+                batch = batch.filter(pa.array(in_slots(only.value, batch["row"].to_numpy())))
+            ids, keys = batch["doc_id"].to_pylist(), batch["row"].to_pylist()
+            sets = shingle_sets((t.as_py() for t in batch["text"]), SHINGLE_WORDS)
+            rows = itertools.chain.from_iterable(map(rows_of, ids, keys, sets))
             while part := list(itertools.islice(rows, 2000)):
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), schema, strict=True)], schema=schema)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, ddl)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key().alias("row")).mapInArrow(run, ddl)
 
 
 def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
@@ -98,33 +105,29 @@ def _needed_keys() -> Column:
     return F.when((p > 0) & (q > 0), F.greatest(F.lit(1), F.least(p - n + overlap, q - m + overlap))).otherwise(1)
 
 
-def _whole_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """node and shingles (64-bit numbers in a row) for the sets that occur in `pairs`."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = slot_table(nodes, "node")
-    schema = pa.schema([("node", pa.int64()), ("shingles", pa.binary())])
-
-    def fetch(_: int, shingles: np.ndarray) -> list[tuple]:
-        node = _set_id(shingles)
-        return [(node, shingles.tobytes())] if in_slots(wanted.value, np.array([node]))[0] else []
-
-    found = _map_sets(docs, "node long, shingles binary", schema, fetch)
-    return found.join(nodes, "node", "left_semi").dropDuplicates(["node"])
-
-
-def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     pairs = materialize(pairs.select("a", "b"))
     if pairs.isEmpty():
         return pairs
-    sets = materialize(_whole_sets(docs, pairs))
+    # One document stands for each set.
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    holders = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
+    holders = materialize(holders.select("row"))
+    fields = {"row": pa.int64(), "node": pa.int64(), "shingles": pa.binary()}
+
+    def fetch(_: int, row: int, shingles: np.ndarray) -> list[tuple]:
+        return [(row, _set_id(shingles), shingles.tobytes())]
+
+    sets = _map_sets(docs, "row long, node long, shingles binary", fields, fetch, slot_table(holders, "row"))
+    sets = materialize(sets.join(holders, "row", "left_semi").dropDuplicates(["row"]))
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                common = len(x) + len(y) - len(np.union1d(x, y))
+                common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
@@ -133,43 +136,46 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A row (doc_id, node, n) for each document and one (node, n, rare, key) for each key that sets share."""
-    measured = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+    """A row (doc_id, row, node, n) for each document and one (node, n, rare, key) for each key that sets share."""
+    longs = pa.list_(pa.int64())
+    fields = {"doc_id": pa.int64(), "row": pa.int64(), "node": pa.int64(), "n": pa.int64(), "prefix": longs}
 
-    def measure(doc_id: int, shingles: np.ndarray) -> list[tuple]:
+    def measure(doc_id: int, row: int, shingles: np.ndarray) -> list[tuple]:
         n = len(shingles)
-        return [(doc_id, _set_id(shingles) if n else None, n, shingles[: n - least_overlap(n) + 1].view(np.int64))]
+        return [(doc_id, row, _set_id(shingles) if n else None, n, shingles[: n - least_overlap(n) + 1].view(np.int64))]
 
-    rows = materialize(_map_sets(docs, "doc_id long, node long, n long, prefix array<long>", measured, measure))
+    rows = materialize(_map_sets(docs, "doc_id long, row long, node long, n long, prefix array<long>", fields, measure))
 
-    def often(shingles: DataFrame) -> Broadcast:
+    def often(shingles: DataFrame) -> DataFrame:
         counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
-        return slot_table(counts.where((F.col("n") >= FREQUENT) & (F.col("low") != F.col("high"))), "shingle")
+        return counts.where((F.col("n") >= FREQUENT) & (F.col("low") != F.col("high"))).select("shingle")
 
     # Sets with many frequent shingles in their first prefix have more of them further on.
-    seen = often(rows.select("node", F.explode("prefix").alias("shingle")))
-    counted = pa.schema([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    first = materialize(often(rows.select("node", F.explode("prefix").alias("shingle"))))
+    seen = slot_table(first, "shingle")
 
-    def count_rest(_: int, shingles: np.ndarray) -> list[tuple]:
-        end = len(shingles) - least_overlap(len(shingles)) + 1
-        if not len(shingles) or in_slots(seen.value, shingles[:end]).mean() < 0.25:
-            return []
-        return [(_set_id(shingles), shingles[end:].view(np.int64))]
+    def mostly_frequent(prefixes: pd.Series) -> pd.Series:
+        return pd.Series([len(p) > 0 and in_slots(seen.value, np.asarray(p)).mean() >= 0.25 for p in prefixes])
 
-    rest = _map_sets(docs, "node long, shingles array<long>", counted, count_rest)
-    more = often(rest.select("node", F.explode("shingles").alias("shingle")))
+    common_rows = slot_table(rows.where(F.pandas_udf(mostly_frequent, "boolean")("prefix")), "row")
+
+    def count_rest(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
+        n = len(shingles)
+        return [(_set_id(shingles), shingles[n - least_overlap(n) + 1 :].view(np.int64))] if n else []
 
-    indexed = pa.schema([("node", pa.int64()), ("n", pa.int32()), ("rare", pa.int32()), ("keys", pa.list_(pa.int64()))])
-    ddl = "node long, n int, rare int, keys array<long>"
+    rest = _map_sets(docs, "node long, shingles array<long>", {"node": pa.int64(), "shingles": longs}, count_rest, common_rows)
+    more = slot_table(often(rest.select("node", F.explode("shingles").alias("shingle"))), "shingle")
 
-    def index(_: int, shingles: np.ndarray) -> list[tuple]:
+    fields = {"node": pa.int64(), "n": pa.int32(), "rare": pa.int32(), "keys": longs}
+
+    def index(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
         # So small sets link with equal ones only.
         if len(shingles) * (100 - PERCENT) < PERCENT:
             return []
         keys, rare = prefix_keys(shingles, in_slots(seen.value, shingles) | in_slots(more.value, shingles))
         return [(_set_id(shingles), len(shingles), rare, np.unique(keys).view(np.int64))]
 
-    entries = materialize(_map_sets(docs, ddl, indexed, index))
+    entries = materialize(_map_sets(docs, "node long, n int, rare int, keys array<long>", fields, index))
     keys = entries.select("node", F.explode("keys").alias("key")).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
     keys = materialize(keys.where("low != high").select("key"))
     shared = slot_table(keys, "key")
@@ -184,13 +190,17 @@ def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             yield pa.record_batch([*other.columns, pa.array(values[keep])], names=["node", "n", "rare", "key"])
 
     members = entries.mapInArrow(drop_own, "node long, n int, rare int, key long").join(keys, "key", "left_semi")
-    return rows.select("doc_id", "node", "n"), materialize(members.dropDuplicates(["key", "node"]))
+    return rows.drop("prefix"), materialize(members.dropDuplicates(["key", "node"]))
 
 
 def _sides(name: str) -> list[Column]:
     return [F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("rare").alias(f"{name}_rare")]
 
 
+def _near_sizes() -> Column:
+    return 100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row.
 
@@ -201,10 +211,10 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
     # First each set with that one, of the first sets of its keys, with which it shares most.
     first = members.groupBy("key").agg(F.min_by(F.struct(*_sides("b")), "node").alias("first")).select("key", "first.*")
-    near = members.select("key", *_sides("a")).join(first, "key").where("a != b")
+    near = members.select("key", *_sides("a")).join(first, "key").where((F.col("a") != F.col("b")) & _near_sizes())
     near = near.groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
     near = near.where(F.col("common") >= _needed_keys()).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
-    links = _verified(docs, near)
+    links = _verified(docs, rows, near)
 
     # Then all pairs under a common key that these links do not connect.
     groups = connected_components(links)
@@ -213,9 +223,9 @@ def link_documents(docs: DataFrame) -> DataFrame:
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = placed.join(split.select("key"), "key", "left_semi")
     a, b = (open_.select("key", *_sides(x), F.col("component").alias(f"{x}_in")) for x in ("a", "b"))
-    apart = (F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & (100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n"))
+    apart = (F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _near_sizes()
     pairs = a.join(b, "key").where(apart).groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
-    more = _verified(docs, pairs.where(F.col("common") >= _needed_keys()))
+    more = _verified(docs, rows, pairs.where(F.col("common") >= _needed_keys()))
     groups = connected_components(links.union(more))
 
     placed = rows.join(groups, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("component"))

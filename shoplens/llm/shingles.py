@@ -43,13 +43,19 @@ def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(raw: bytes) -> np.ndarray:
     """A 64-bit hash of every white-space separated word, in order."""
+    return _words(raw)[0]
+
+
+def _words(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the start of every word."""
     data = np.frombuffer(raw, np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True, append=True))
+    space = np.concatenate([[True], _SPACE[data], [True]])
+    edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.zeros(0, np.uint64)
+        return np.zeros(0, np.uint64), starts
     sums, inverse = _running_sums(data)
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
 
 
 def substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -76,18 +82,27 @@ def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray
     yield from _chunk_sets(chunk, width)
 
 
+def _joined(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all runs of `width` neighbouring words."""
+    n = len(words) - width + 1
+    value = np.full(n, np.uint64(width))
+    for i in range(width):
+        value = value * _STEP + words[i : n + i]
+    return mix(value)
+
+
 def _chunk_sets(chunk: list[bytes], width: int) -> Iterator[np.ndarray]:
-    words = word_hashes(b" ".join(chunk))
+    words, starts = _words(b" ".join(chunk))
+    ends = np.searchsorted(starts, np.cumsum([len(raw) + 1 for raw in chunk]))
+    every = _joined(words, width) if len(words) >= width else words
     at = 0
-    for raw in chunk:
-        n = len(raw.split()) if len(chunk) > 1 else len(words)
-        own = words[at : at + n]
-        at += n
-        if not n:
-            yield own
-            continue
-        w = min(n, width)
-        value = np.full(n - w + 1, np.uint64(w))
-        for i in range(w):
-            value = value * _STEP + own[i : n - w + 1 + i]
-        yield np.unique(mix(value))
+    for end in ends.tolist():
+        if end - at >= width:
+            own = np.sort(every[at : end - width + 1])
+            new = np.empty(len(own), bool)
+            new[0] = True
+            np.not_equal(own[1:], own[:-1], out=new[1:])
+            yield own[new]
+        else:
+            yield _joined(words[at:end], end - at) if end > at else words[:0]
+        at = end
