@@ -9,16 +9,16 @@ needs to remember nothing but the distinct strings of one anchor.
 
 from __future__ import annotations
 
-
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import read_table
+from shoplens.llm.common import read_table, row_key
 from shoplens.llm.shingles import mix, substring_hashes
 from shoplens.llm.slots import in_slots, slot_table
 from shoplens.session import materialize
@@ -51,26 +51,11 @@ def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return low[first], first, lengths
 
 
-def _text_key() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
-def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-    for batch in batches:
-        for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
-            yield doc_id, key, np.frombuffer((text.as_py() or "").encode(), np.uint8)
-
-
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, lists = [], []
-        for doc_id, _, data in _each([batch]):
-            ids.append(doc_id)
-            lists.append(np.unique(anchor_runs(data)[0]).view(np.int64))
-            if len(ids) == 500:
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(lists, pa.list_(pa.int64()))], names=["doc_id", "anchors"])
-                ids, lists = [], []
-        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(lists, pa.list_(pa.int64()))], names=["doc_id", "anchors"])
+def _each(batch: pa.RecordBatch, only: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+    """doc_id, row key and bytes of the documents whose row key is in the slot table `only`."""
+    batch = batch.filter(pa.array(in_slots(only, batch["row"].to_numpy())))
+    for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
+        yield doc_id, key, np.frombuffer((text.as_py() or "").encode(), np.uint8)
 
 
 def _string_hashes(spans: np.ndarray) -> np.ndarray:
@@ -135,14 +120,25 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     same id leave each other alone. Rows without an id come after all others.
     """
     docs = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "text", F.col("doc_id").alias("given_id"))
-    docs = docs.withColumn("row", _text_key())
+    docs = docs.withColumn("row", row_key())
     texts = docs.select("doc_id", "row", "text")
-    anchors = texts.mapInArrow(_anchors, "doc_id long, anchors array<long>").select("doc_id", F.explode("anchors").alias("anchor"))
+    # Copies of a whole earlier text need no search.
+    originals = texts.groupBy(F.xxhash64("text").alias("copies"), F.octet_length("text").alias("size"))
+    originals = slot_table(originals.agg(F.min_by("row", "doc_id").alias("row")), "row")
+
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _each(batch, originals.value)
+            while part := list(itertools.islice(found, 500)):
+                anchors = [np.unique(anchor_runs(data)[0]).view(np.int64) for _, _, data in part]
+                yield pa.record_batch([pa.array([p[0] for p in part], pa.int64()), pa.array(anchors, pa.list_(pa.int64()))], names=["doc_id", "anchors"])
+
+    anchors = texts.mapInArrow(list_anchors, "doc_id long, anchors array<long>").select("doc_id", F.explode("anchors").alias("anchor"))
     anchors = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = slot_table(anchors.where("low != high"), "anchor")
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, key, data in _each(batches):
+        for doc_id, key, data in itertools.chain.from_iterable(_each(b, originals.value) for b in batches):
             anchor, start, n = anchor_runs(data)
             keep = in_slots(shared.value, anchor)
             anchor, start, n = anchor[keep], start[keep], n[keep]
@@ -159,20 +155,26 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     masks = materialize(masks.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks")))
     affected = slot_table(masks, "row")
 
-    def touched(keys: pd.Series) -> pd.Series:
-        return pd.Series(in_slots(affected.value, keys.to_numpy()))
+    def state(keys: pd.Series) -> pd.Series:
+        """0: a copy of an earlier text; 1: nothing was found in it; 2: something may have been."""
+        keys = keys.to_numpy()
+        return pd.Series(np.where(in_slots(originals.value, keys), 1 + in_slots(affected.value, keys), 0))
 
     def cut(texts: pd.Series, starts: pd.Series, masks: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_cut(t.encode(), s, m) for t, s, m in zip(texts, starts, masks, strict=True)], columns=["kept", "n_removed", "n_spans"])
 
     # Texts without a find stay where they are; only the others move to their masks.
-    docs = docs.withColumn("touched", F.pandas_udf(touched, "boolean")("row"))
+    docs = docs.withColumn("state", F.pandas_udf(state, "int")("row"))
     whole = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     n_bytes = F.length(whole).cast("long").alias("n_bytes")
-    hit = docs.where("touched").join(masks, "row", "left")
+    hit = docs.where("state = 2").join(masks, "row", "left")
     none = F.array().cast("array<long>")
     hit = hit.select("given_id", n_bytes, F.pandas_udf(cut, "kept binary, n_removed long, n_spans long")(F.coalesce("text", F.lit("")), F.coalesce("starts", none), F.coalesce("masks", none)).alias("x"))
-    rest = docs.where("not touched").select("given_id", n_bytes, F.lit(0).cast("long"), F.lit(0).cast("long"), whole)
+    gone = (F.col("state") == 0) & (F.length(whole) >= LENGTH)
+    rest = docs.where("state < 2").select(
+        "given_id", n_bytes, F.when(gone, F.length(whole)).otherwise(0).cast("long"), gone.cast("long"),
+        F.when(gone, F.lit(b"")).otherwise(whole),
+    )
     return hit.select(F.col("given_id").alias("doc_id"), "n_bytes", "x.n_removed", "x.n_spans", "x.kept").union(rest)
 
 
