@@ -9,6 +9,7 @@ not count for it; what no other document holds backs off to single tokens.
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -28,6 +29,7 @@ VOCABULARY = 1 << 16
 BLOCK_DOCS = 4096
 # Blocks for which a task holds sums before it passes them on.
 HELD_BLOCKS = 1024
+SUM = np.dtype([("doc", "<u2"), ("n", "<i8"), ("score", "<f8")])
 NO_ID = -(1 << 63)
 OWN = np.dtype([("doc", "<u2"), ("n", "<u4")])
 
@@ -105,20 +107,20 @@ def score_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
+        names = ["block", "ids", "sums"]
 
         def passed_on() -> Iterator[pa.RecordBatch]:
             for block, (n, score) in held.items():
                 doc = np.flatnonzero(n)
-                nothing = pa.nulls(len(doc), pa.int64())
-                yield pa.record_batch([pa.array(np.full(len(doc), block)), pa.array(doc), nothing, pa.array(n[doc].astype(np.int64)), pa.array(score[doc])], names=["block", "doc", "doc_id", "n", "score"])
+                sums = np.zeros(len(doc), SUM)
+                sums["doc"], sums["n"], sums["score"] = doc, n[doc], score[doc]
+                yield pa.record_batch([pa.array([block]), pa.array([None], pa.binary()), pa.array([sums.tobytes()])], names=names)
             held.clear()
 
         for batch in batches:
             pair, block, count = (batch[c].to_numpy(zero_copy_only=False) for c in ("pair", "block", "count"))
             for i in np.flatnonzero(pair < 0):
-                ids = np.frombuffer(batch["own"][i].as_py(), np.int64)
-                zeros = np.zeros(len(ids))
-                yield pa.record_batch([pa.array(np.full(len(ids), block[i])), pa.array(np.arange(len(ids))), pa.array(ids), pa.array(zeros.astype(np.int64)), pa.array(zeros)], names=["block", "doc", "doc_id", "n", "score"])
+                yield pa.record_batch([pa.array(block[i : i + 1]), pa.array([batch["own"][i].as_py()]), pa.array([None], pa.binary())], names=names)
             keep = np.flatnonzero(pair >= 0)
             if not len(keep):
                 continue
@@ -127,10 +129,10 @@ def score_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             row = np.repeat(keep, [len(x) // OWN.itemsize for x in lists])
             n = own["n"].astype(np.int64)
             score = n * pair_log_scores(pair[row], n, count[row].astype(np.int64), firsts, seconds)
-            names, place = np.unique(block[row], return_inverse=True)
+            blocks, place = np.unique(block[row], return_inverse=True)
             at = place * BLOCK_DOCS + own["doc"]
-            n, score = (np.bincount(at, w, len(names) * BLOCK_DOCS).reshape(-1, BLOCK_DOCS) for w in (n, score))
-            for i, b in enumerate(names.tolist()):
+            n, score = (np.bincount(at, w, len(blocks) * BLOCK_DOCS).reshape(-1, BLOCK_DOCS) for w in (n, score))
+            for i, b in enumerate(blocks.tolist()):
                 if b not in held:
                     if len(held) == HELD_BLOCKS:
                         yield from passed_on()
@@ -139,12 +141,29 @@ def score_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         yield from passed_on()
 
     joined = blocks.select("pair", "block", "own").join(counts, "pair", "left").select("pair", "block", "own", F.coalesce("count", F.lit(0)).alias("count"))
-    parts = joined.mapInArrow(add_up, "block long, doc long, doc_id long, n long, score double")
-    scored = parts.groupBy("block", "doc").agg(F.max("doc_id").alias("doc_id"), F.sum("n").alias("n_tokens"), F.sum("score").alias("log_score"))
-    return scored.select(
-        F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "n_tokens", "log_score",
-        F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")).alias("mean_log_score"),
-    )
+    parts = joined.mapInArrow(add_up, "block long, ids binary, sums binary")
+    parts = parts.repartition("block").sortWithinPartitions("block")
+    scored = parts.mapInArrow(_block_totals, "doc_id long, n_tokens long, log_score double")
+    return scored.withColumn("mean_log_score", F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")))
+
+
+def _block_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the sums of each block, whose rows follow each other, and give a row for each document."""
+
+    def rows() -> Iterator[tuple[int, bytes | None, bytes | None]]:
+        for batch in batches:
+            yield from zip(*(batch[c].to_pylist() for c in ("block", "ids", "sums")), strict=True)
+
+    for _, parts in itertools.groupby(rows(), lambda r: r[0]):
+        ids, total = np.zeros(0, np.int64), np.zeros((2, BLOCK_DOCS))
+        for _, found, sums in parts:
+            if found is not None:
+                ids = np.frombuffer(found, np.int64)
+            else:
+                sums = np.frombuffer(sums, SUM)
+                total[:, sums["doc"]] += [sums["n"], sums["score"]]
+        n, score = total[:, : len(ids)]
+        yield pa.record_batch([pa.array(ids, mask=ids == NO_ID), pa.array(n.astype(np.int64)), pa.array(score)], names=["doc_id", "n_tokens", "log_score"])
 
 
 def score_corpus_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:
