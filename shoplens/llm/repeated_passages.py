@@ -1,7 +1,7 @@
 """Removal of passages that documents with a smaller id hold already.
 
 A byte goes when a string of 50 bytes around it also starts in an earlier document. Every
-such string is filed under its anchor, the 20 bytes in it with the smallest hash, so equal
+such string is filed under its anchor, the 16 bytes in it with the smallest hash, so equal
 strings meet under one anchor. Only anchors found in several documents are followed up:
 the strings under them are compared in the order of the documents' ids, so that a task
 needs to remember nothing but the distinct strings of one anchor.
@@ -24,7 +24,7 @@ from shoplens.llm.slots import in_slots, slot_table
 from shoplens.session import materialize
 
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 16
 # Strings in a window: those that can share one anchor.
 STRINGS = LENGTH - ANCHOR + 1
 SPAN = LENGTH + STRINGS - 1
