@@ -323,7 +323,7 @@ def wilcoxon_signed_rank(df: DataFrame, a: str, b: str, by: Sequence[str] = ())
     z = F.when((n > 0) & (var > 0), (F.col("w_plus") - n * (n + 1) / 4.0) / F.sqrt(var))
     return t.select(
         *_by(by),
-        "n",
+        F.coalesce("n", F.lit(0)).alias("n"),
         F.least("w_plus", "w_minus").alias("statistic"),
         F.lit(None).cast("double").alias("dof"),
         p_normal(z).alias("p_value"),

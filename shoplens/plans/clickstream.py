@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from shoplens.sources.state_table import is_no_table
 from shoplens.operators.joins import attach_scalars, join_on
 from shoplens.operators.ranks import exact_quantiles
 from shoplens.operators.stat_tests import div, jarque_bera, ttest_independent
@@ -115,8 +116,9 @@ def load_arrival_days(
     try:
         existing = spark.read.parquet(target).select("log_id")
         new = new.join(existing, "log_id", "left_anti")
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not is_no_table(error):
+            raise
     # Materialize the rows to add before appending to the table they were checked against.
     added = new.checkpoint(eager=True)
     added.hint("rebalance", "event_date").write.mode("append").partitionBy("event_date").parquet(target)

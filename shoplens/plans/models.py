@@ -148,7 +148,7 @@ def churn_cross_validation(
     cv = CrossValidator(
         estimator=_scaled_pipeline(CHURN_FEATURES, lr),
         estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"),
+        evaluator=BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=0),
         foldCol="fold",
         numFolds=5,
         parallelism=2,
@@ -230,7 +230,7 @@ def shopper_activity_pca(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
     return spark.createDataFrame(data, "component int, feature string, loading double, explained double")
 
 
-def lloyd_refine(points: DataFrame, features: list[str], centres: list[list[float]], max_iter: int = 100) -> DataFrame:
+def lloyd_refine(points: DataFrame, features: list[str], centres: list[list[float]], max_iter: int = 1000) -> DataFrame:
     """Run Lloyd steps from the given centres until no point changes segment.
 
     Each step is one distributed aggregation of centre sums; only the k centres go
@@ -263,8 +263,8 @@ def lloyd_refine(points: DataFrame, features: list[str], centres: list[list[floa
         )
         centres, current = new_centres, nxt
         if changed == 0:
-            break
-    return current
+            return current
+    raise RuntimeError(f"k-means did not settle within {max_iter} steps")
 
 
 def rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 11) -> DataFrame:

@@ -52,8 +52,13 @@ def read_stream(
 
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """The file `<tables_dir>/<table>.parquet` read as a stream."""
-    return read_stream(spark, tables_dir, table, pattern=os.path.basename(table_path(tables_dir, table)))
+    """`<tables_dir>/<table>.parquet`, one file or a folder of part files, read as a stream."""
+    path = table_path(tables_dir, table)
+    name = os.path.basename(path)
+    files = spark.read.schema(SCHEMAS[table]).parquet(path).inputFiles()
+    if any(os.path.basename(f) == name for f in files):
+        return read_stream(spark, tables_dir, table, pattern=name)
+    return read_stream(spark, path, table)
 
 
 def run_available(stream: DataFrame, on_batch, checkpoint: str) -> None:
@@ -156,8 +161,8 @@ def stream_daily_traffic_report(spark: SparkSession, tables_dir: str, out_dir: s
 
 
 def on_time(max_delay_seconds: int = LATENESS) -> Column:
-    delay = F.timestamp_diff("SECOND", F.col("event_time"), F.col("ingest_time"))
-    return delay <= max_delay_seconds
+    delay = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("ingest_time"))
+    return delay <= max_delay_seconds * 1_000_000
 
 
 def window_stream(log: DataFrame, out_dir: str, checkpoint: str, minutes: int = 10) -> None:
