@@ -6,9 +6,12 @@ first. Rare shingles are keys on their own; frequent ones only in combinations o
 which the prefix is extended so far that no similar pair can miss a common key. Candidates
 are verified on the whole sets.
 
-Only what still decides something is compared: each set with the one it shares most keys
-with, then those pairs of a common key that are not connected yet. A group of thousands of
-copies so costs one comparison for each, not one for each pair.
+Only what still decides something is compared. Each key has a centre, the one of its sets that
+shares most with others, and each set is compared with the centre it shares most keys with.
+Then come the pairs of a common key that are not connected yet. Where many sets hold the key,
+these are found by how they differ from its centre: linked sets differ from it in much the
+same shingles. So neither thousands of copies nor thousands of texts that are just not similar
+enough cost a comparison for each pair.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import read_table, row_key
@@ -33,6 +36,10 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 # Sets whose first prefixes hold a shingle, from which on it counts as frequent.
 FREQUENT = 8
+# Documents that hold a key, from which on its sets are told apart by their differences from its centre.
+MANY = 16
+# Ratio of neighbouring classes of the number of differences.
+CLASS_RATIO = 1.3
 
 
 def least_overlap(size: int) -> int:
@@ -98,6 +105,29 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate(keys), 0
 
 
+def difference_keys(shingles: np.ndarray, centre: np.ndarray, is_frequent: Callable[[np.ndarray], np.ndarray]) -> tuple[bool, np.ndarray]:
+    """Whether a set links with a centre, and the keys of its differences from it.
+
+    Sets of n and m shingles link when they differ in at most h = (n + m) * (100 - PERCENT) /
+    (100 + PERCENT). They differ from each other where their differences from the centre do.
+    If they have none of these in common, both link with the centre. Else take the first common
+    one, in an order with rare shingles first: a set with d differences, whose partner has e,
+    has at most (h + d - e) / 2 others before it. Keys hold the classes of d and e.
+    """
+    n, d = len(shingles), np.setxor1d(shingles, centre, assume_unique=True)
+    linked = (100 + PERCENT) * len(d) <= (100 - PERCENT) * (n + len(centre))
+    d = d[np.argsort(is_frequent(d), kind="stable")]
+    most = (100 - PERCENT) * (n + 100 * n // PERCENT) // (100 + PERCENT)
+    own, low, high = (int(np.log(max(1, x)) / np.log(CLASS_RATIO)) for x in (len(d), len(d) - most, len(d) + most))
+    keys = [d[:0]]
+    for other in range(low, high + 1):
+        # One less than the class starts with, against rounding.
+        least = max(1, int(CLASS_RATIO**other) - 1, len(d) - most)
+        pair = np.uint64(min(own, other) * 1000 + max(own, other))
+        keys.append(mix(d[: (most + len(d) - least) // 2 + 1] + mix(np.array([pair]))))
+    return linked, np.concatenate(keys)
+
+
 def _needed_keys() -> Column:
     """Common keys that a linked pair (a, b) has at least, if both prefixes hold rare shingles only; else 1."""
     n, m, p, q = (F.col(x) for x in ("a_n", "b_n", "a_rare", "b_rare"))
@@ -105,11 +135,8 @@ def _needed_keys() -> Column:
     return F.when((p > 0) & (q > 0), F.greatest(F.lit(1), F.least(p - n + overlap, q - m + overlap))).otherwise(1)
 
 
-def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = materialize(pairs.select("a", "b"))
-    if pairs.isEmpty():
-        return pairs
+def _whole_sets(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets (node, shingles) of all nodes in the pairs (a, b)."""
     # One document stands for each set.
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     holders = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
@@ -120,7 +147,20 @@ def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
         return [(row, _set_id(shingles), shingles.tobytes())]
 
     sets = _map_sets(docs, "row long, node long, shingles binary", fields, fetch, slot_table(holders, "row"))
-    sets = materialize(sets.join(holders, "row", "left_semi").dropDuplicates(["row"]))
+    return materialize(sets.join(holders, "row", "left_semi").dropDuplicates(["row"]).drop("row"))
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the sets x of a and y of b to the pairs (a, b)."""
+    x, y = (sets.select(F.col("node").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
+    return pairs.join(x, "a").join(y, "b")
+
+
+def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
+    pairs = materialize(pairs.select("a", "b"))
+    if pairs.isEmpty():
+        return pairs
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,12 +171,36 @@ def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
                 keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x, y = (sets.select(F.col("node").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    return materialize(pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(similar, "a long, b long"))
+    compared = _with_sets(pairs, _whole_sets(docs, rows, pairs)).select("a", "b", "x", "y")
+    return materialize(compared.mapInArrow(similar, "a long, b long"))
 
 
-def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A row (doc_id, row, node, n) for each document and one (node, n, rare, key) for each key that sets share."""
+def _differences(docs: DataFrame, rows: DataFrame, pairs: DataFrame, frequent: list[Broadcast]) -> DataFrame:
+    """For sets a with centres b: (a, b, linked, keys), with the keys of difference_keys()."""
+
+    def is_frequent(shingles: np.ndarray) -> np.ndarray:
+        return np.any([in_slots(table.value, shingles) for table in frequent], axis=0)
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for x, y in zip(batch["x"], batch["y"], strict=True):
+                found.append(difference_keys(*(np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), is_frequent))
+            linked = pa.array([f[0] for f in found], pa.bool_())
+            keys = pa.array([f[1].view(np.int64) for f in found], pa.list_(pa.int64()))
+            yield pa.record_batch([batch["a"], batch["b"], linked, keys], names=["a", "b", "linked", "keys"])
+
+    compared = _with_sets(pairs, _whole_sets(docs, rows, pairs)).select("a", "b", "x", "y")
+    return materialize(compared.mapInArrow(differ, "a long, b long, linked boolean, keys array<long>"))
+
+
+def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame, list[Broadcast]]:
+    """Documents, keys and frequent shingles.
+
+    A row (doc_id, row, node, n) for each document; one (node, n, rare, key, held, weight) for each
+    key that sets share, with the number of documents that hold it and the sum of these numbers
+    over the set's keys; slot tables of the frequent shingles.
+    """
     longs = pa.list_(pa.int64())
     fields = {"doc_id": pa.int64(), "row": pa.int64(), "node": pa.int64(), "n": pa.int64(), "prefix": longs}
 
@@ -176,8 +240,10 @@ def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return [(_set_id(shingles), len(shingles), rare, np.unique(keys).view(np.int64))]
 
     entries = materialize(_map_sets(docs, "node long, n int, rare int, keys array<long>", fields, index))
-    keys = entries.select("node", F.explode("keys").alias("key")).groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    keys = materialize(keys.where("low != high").select("key"))
+    keys = entries.select("node", F.explode("keys").alias("key")).groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("held")
+    )
+    keys = materialize(keys.where("low != high").select("key", "held"))
     shared = slot_table(keys, "key")
 
     def drop_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,8 +255,9 @@ def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             other = batch.select(["node", "n", "rare"]).take(pa.array(row[keep]))
             yield pa.record_batch([*other.columns, pa.array(values[keep])], names=["node", "n", "rare", "key"])
 
-    members = entries.mapInArrow(drop_own, "node long, n int, rare int, key long").join(keys, "key", "left_semi")
-    return rows.drop("prefix"), materialize(members.dropDuplicates(["key", "node"]))
+    members = entries.mapInArrow(drop_own, "node long, n int, rare int, key long").join(keys, "key")
+    members = members.dropDuplicates(["key", "node"]).withColumn("weight", F.sum("held").over(Window.partitionBy("node")))
+    return rows.drop("prefix"), materialize(members), [seen, more]
 
 
 def _sides(name: str) -> list[Column]:
@@ -207,25 +274,38 @@ def link_documents(docs: DataFrame) -> DataFrame:
     Null, empty and blank texts have no shingles and are linked with nothing. Repeated rows and
     rows with equal sets belong together; a null doc_id does not count as the smallest.
     """
-    rows, members = _index(docs)
+    rows, members, frequent = _index(docs)
 
-    # First each set with that one, of the first sets of its keys, with which it shares most.
-    first = members.groupBy("key").agg(F.min_by(F.struct(*_sides("b")), "node").alias("first")).select("key", "first.*")
-    near = members.select("key", *_sides("a")).join(first, "key").where((F.col("a") != F.col("b")) & _near_sizes())
+    # First each set with that one, of the centres of its keys, with which it shares most.
+    centres = members.groupBy("key").agg(F.max_by(F.struct(*_sides("b")), F.struct("weight", "node")).alias("centre"))
+    centres = materialize(centres.select("key", "centre.*"))
+    near = members.select("key", *_sides("a")).join(centres, "key").where((F.col("a") != F.col("b")) & _near_sizes())
     near = near.groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
     near = near.where(F.col("common") >= _needed_keys()).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
     links = _verified(docs, rows, near)
 
-    # Then all pairs under a common key that these links do not connect.
+    # Then the pairs under a common key that these links do not connect.
     groups = connected_components(links)
     placed = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = materialize(placed)
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = placed.join(split.select("key"), "key", "left_semi")
-    a, b = (open_.select("key", *_sides(x), F.col("component").alias(f"{x}_in")) for x in ("a", "b"))
-    apart = (F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _near_sizes()
-    pairs = a.join(b, "key").where(apart).groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
-    more = _verified(docs, rows, pairs.where(F.col("common") >= _needed_keys()))
+
+    def apart(sets: DataFrame) -> DataFrame:
+        a, b = (sets.select("key", *_sides(x), F.col("component").alias(f"{x}_in")) for x in ("a", "b"))
+        return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _near_sizes())
+
+    pairs = apart(open_.where(F.col("held") < MANY)).groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
+    pairs = pairs.where(F.col("common") >= _needed_keys()).select("a", "b")
+
+    crowded = open_.where(F.col("held") >= MANY).join(centres.select("key", "b"), "key")
+    crowded = materialize(crowded.select(F.col("node").alias("a"), "b").distinct())
+    differences = _differences(docs, rows, crowded, frequent)
+    sets = placed.select("node", "n", "rare", "component").distinct()
+    keys = differences.select(F.col("a").alias("node"), F.explode("keys").alias("key"), "b")
+    keys = keys.select("node", F.xxhash64("key", "b").alias("key")).join(sets, "node")
+    more = _verified(docs, rows, pairs.union(apart(keys).select("a", "b")).distinct())
+    more = more.union(differences.where("linked").select("a", "b"))
     groups = connected_components(links.union(more))
 
     placed = rows.join(groups, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("component"))
