@@ -105,8 +105,8 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate(keys), 0
 
 
-def difference_keys(shingles: np.ndarray, centre: np.ndarray, is_frequent: Callable[[np.ndarray], np.ndarray]) -> tuple[bool, np.ndarray]:
-    """Whether a set links with a centre, and the keys of its differences from it.
+def difference_keys(shingles: np.ndarray, centre: np.ndarray, is_frequent: Callable[[np.ndarray], np.ndarray]) -> tuple[bool, int, np.ndarray, np.ndarray]:
+    """Whether a set links with a centre, the number of its differences from it, their keys and the place of each key's difference.
 
     Sets of n and m shingles link when they differ in at most h = (n + m) * (100 - PERCENT) /
     (100 + PERCENT). They differ from each other where their differences from the centre do.
@@ -116,16 +116,18 @@ def difference_keys(shingles: np.ndarray, centre: np.ndarray, is_frequent: Calla
     """
     n, d = len(shingles), np.setxor1d(shingles, centre, assume_unique=True)
     linked = (100 + PERCENT) * len(d) <= (100 - PERCENT) * (n + len(centre))
-    d = d[np.argsort(is_frequent(d), kind="stable")]
+    # Most other sets lack what only the centre has, so its shingles are frequent differences.
+    d = d[np.argsort(is_frequent(d) | np.isin(d, centre), kind="stable")]
     most = (100 - PERCENT) * (n + 100 * n // PERCENT) // (100 + PERCENT)
     own, low, high = (int(np.log(max(1, x)) / np.log(CLASS_RATIO)) for x in (len(d), len(d) - most, len(d) + most))
-    keys = [d[:0]]
+    keys, places = [d[:0]], [np.zeros(0, np.int64)]
     for other in range(low, high + 1):
         # One less than the class starts with, against rounding.
         least = max(1, int(CLASS_RATIO**other) - 1, len(d) - most)
         pair = np.uint64(min(own, other) * 1000 + max(own, other))
         keys.append(mix(d[: (most + len(d) - least) // 2 + 1] + mix(np.array([pair]))))
-    return linked, np.concatenate(keys)
+        places.append(np.arange(len(keys[-1])))
+    return linked, len(d), np.concatenate(keys), np.concatenate(places)
 
 
 def _needed_keys() -> Column:
@@ -176,7 +178,7 @@ def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _differences(docs: DataFrame, rows: DataFrame, pairs: DataFrame, frequent: list[Broadcast]) -> DataFrame:
-    """For sets a with centres b: (a, b, linked, keys), with the keys of difference_keys()."""
+    """For sets a with centres b: (a, b, linked, d, keys, places), the last four from difference_keys()."""
 
     def is_frequent(shingles: np.ndarray) -> np.ndarray:
         return np.any([in_slots(table.value, shingles) for table in frequent], axis=0)
@@ -187,11 +189,13 @@ def _differences(docs: DataFrame, rows: DataFrame, pairs: DataFrame, frequent: l
             for x, y in zip(batch["x"], batch["y"], strict=True):
                 found.append(difference_keys(*(np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), is_frequent))
             linked = pa.array([f[0] for f in found], pa.bool_())
-            keys = pa.array([f[1].view(np.int64) for f in found], pa.list_(pa.int64()))
-            yield pa.record_batch([batch["a"], batch["b"], linked, keys], names=["a", "b", "linked", "keys"])
+            d = pa.array([f[1] for f in found], pa.int64())
+            keys, places = (pa.array([f[i].view(np.int64) for f in found], pa.list_(pa.int64())) for i in (2, 3))
+            names = ["a", "b", "linked", "d", "keys", "places"]
+            yield pa.record_batch([batch["a"], batch["b"], linked, d, keys, places], names=names)
 
     compared = _with_sets(pairs, _whole_sets(docs, rows, pairs)).select("a", "b", "x", "y")
-    return materialize(compared.mapInArrow(differ, "a long, b long, linked boolean, keys array<long>"))
+    return materialize(compared.mapInArrow(differ, "a long, b long, linked boolean, d long, keys array<long>, places array<long>"))
 
 
 def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame, list[Broadcast]]:
@@ -291,8 +295,11 @@ def link_documents(docs: DataFrame) -> DataFrame:
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     open_ = placed.join(split.select("key"), "key", "left_semi")
 
-    def apart(sets: DataFrame) -> DataFrame:
-        a, b = (sets.select("key", *_sides(x), F.col("component").alias(f"{x}_in")) for x in ("a", "b"))
+    def apart(sets: DataFrame, *more: str) -> DataFrame:
+        a, b = (
+            sets.select("key", *_sides(x), F.col("component").alias(f"{x}_in"), *[F.col(c).alias(f"{x}_{c}") for c in more])
+            for x in ("a", "b")
+        )
         return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _near_sizes())
 
     pairs = apart(open_.where(F.col("held") < MANY)).groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
@@ -302,9 +309,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     crowded = materialize(crowded.select(F.col("node").alias("a"), "b").distinct())
     differences = _differences(docs, rows, crowded, frequent)
     sets = placed.select("node", "n", "rare", "component").distinct()
-    keys = differences.select(F.col("a").alias("node"), F.explode("keys").alias("key"), "b")
-    keys = keys.select("node", F.xxhash64("key", "b").alias("key")).join(sets, "node")
-    more = _verified(docs, rows, pairs.union(apart(keys).select("a", "b")).distinct())
+    keys = differences.select(F.col("a").alias("node"), "b", "d", F.explode(F.arrays_zip("keys", "places")).alias("at"))
+    keys = keys.select("node", "d", F.xxhash64("at.keys", "b").alias("key"), F.col("at.places").alias("place")).join(sets, "node")
+    # Before the first common difference all differ, and after it at least as many as one set has more.
+    rest = F.abs((F.col("a_d") - F.col("a_place")) - (F.col("b_d") - F.col("b_place")))
+    least = F.col("a_place") + F.col("b_place") + rest
+    close = apart(keys, "d", "place").where((100 + PERCENT) * least <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n")))
+    more = _verified(docs, rows, pairs.union(close.select("a", "b")).distinct())
     more = more.union(differences.where("linked").select("a", "b"))
     groups = connected_components(links.union(more))
 
