@@ -66,6 +66,23 @@ def test_near_duplicates_match_brute_force(docs):
     assert {i: found[i] for i in group} == {i: (len(sets[i]), group[i]) for i in group}
 
 
+def test_many_edits_of_one_text_match_brute_force(spark):
+    # Made-up texts: one base with one to six words replaced, so some link and most do not.
+    rows, sets = [], {}
+    for i in range(60):
+        words = [f"w{k}" for k in range(150)]
+        for e in range(i % 7):
+            words[(i * 37 + e * 23) % 150] = f"new{i}x{e}"
+        rows.append((i, " ".join(words)))
+        sets[i] = {tuple(words[k : k + 4]) for k in range(147)}
+    links = {a: [b for b in sets if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])] for a in sets}
+    group = {i: i for i in sets}
+    for _ in sets:
+        group = {a: min(group[b] for b in links[a]) for a in sets}
+    found = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == group
+
+
 def test_passages_match_brute_force(docs):
     seen, expected = {}, {}
     rows = sorted({(i, t or "") for i, t, *_ in made_up_rows() if i is not None})
