@@ -28,7 +28,10 @@ ANCHOR = 16
 # Strings in a window: those that can share one anchor.
 STRINGS = LENGTH - ANCHOR + 1
 SPAN = LENGTH + STRINGS - 1
-ROWS_AT_ONCE = 50_000
+ROWS_AT_ONCE = 20_000
+# Bytes of a long text, and documents of a batch, that are worked on at once.
+SEGMENT = 1 << 18
+DOCS_AT_ONCE = 500
 
 
 def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,9 +56,22 @@ def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _each(batch: pa.RecordBatch, only: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
     """doc_id, row key and bytes of the documents whose row key is in the slot table `only`."""
-    batch = batch.filter(pa.array(in_slots(only, batch["row"].to_numpy())))
-    for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), batch["text"], strict=True):
-        yield doc_id, key, np.frombuffer((text.as_py() or "").encode(), np.uint8)
+    for at in range(0, batch.num_rows, DOCS_AT_ONCE):
+        part = batch.slice(at, DOCS_AT_ONCE)
+        part = part.filter(pa.array(in_slots(only, part["row"].to_numpy())))
+        for doc_id, key, text in zip(part["doc_id"].to_pylist(), part["row"].to_pylist(), part["text"], strict=True):
+            yield doc_id, key, np.frombuffer((text.as_py() or "").encode(), np.uint8)
+
+
+def _segments(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of a text and where they start; each string lies whole in the one that it starts in."""
+    for at in range(0, len(data), SEGMENT):
+        yield at, data[at : at + SEGMENT + LENGTH - 1]
+
+
+def _anchors(data: np.ndarray) -> np.ndarray:
+    found = [np.unique(anchor_runs(part)[0]) for _, part in _segments(data)]
+    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 
 
 def _string_hashes(spans: np.ndarray) -> np.ndarray:
@@ -81,7 +97,7 @@ def _earlier_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for at in range(0, batch.num_rows, ROWS_AT_ONCE):
             part = batch.slice(at, ROWS_AT_ONCE)
             anchor, doc, n = (part[c].to_numpy() for c in ("anchor", "doc_id", "n"))
-            spans = np.frombuffer(b"".join(part["span"].to_pylist()), np.uint8).reshape(-1, SPAN)
+            spans = np.frombuffer(b"".join(s.ljust(SPAN, b"\0") for s in part["span"].to_pylist()), np.uint8).reshape(-1, SPAN)
             # The anchor belongs to the string, so hashes of different anchors do not meet.
             hashes = _string_hashes(spans)
             inside = np.arange(STRINGS) < n[:, None]
@@ -129,25 +145,29 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = _each(batch, originals.value)
-            while part := list(itertools.islice(found, 500)):
-                anchors = [np.unique(anchor_runs(data)[0]).view(np.int64) for _, _, data in part]
-                yield pa.record_batch([pa.array([p[0] for p in part], pa.int64()), pa.array(anchors, pa.list_(pa.int64()))], names=["doc_id", "anchors"])
+            while part := [(doc_id, _anchors(data).view(np.int64)) for doc_id, _, data in itertools.islice(found, DOCS_AT_ONCE)]:
+                ids, anchors = zip(*part, strict=True)
+                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(anchors, pa.list_(pa.int64()))], names=["doc_id", "anchors"])
 
     anchors = texts.mapInArrow(list_anchors, "doc_id long, anchors array<long>").select("doc_id", F.explode("anchors").alias("anchor"))
     anchors = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shared = slot_table(anchors.where("low != high"), "anchor")
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_id, key, data in itertools.chain.from_iterable(_each(b, originals.value) for b in batches):
-            anchor, start, n = anchor_runs(data)
-            keep = in_slots(shared.value, anchor)
-            anchor, start, n = anchor[keep], start[keep], n[keep]
-            if len(start):
+        for doc_id, key, text in itertools.chain.from_iterable(_each(b, originals.value) for b in batches):
+            for at, data in _segments(text):
+                anchor, start, n = anchor_runs(data)
+                keep = in_slots(shared.value, anchor)
+                anchor, start, n = anchor[keep], start[keep], n[keep]
+                if not len(start):
+                    continue
                 padded = np.concatenate([data, np.zeros(SPAN, np.uint8)])
-                found = np.lib.stride_tricks.sliding_window_view(padded, SPAN)[start].tobytes()
-                spans = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SPAN), len(start), [None, pa.py_buffer(found)]).cast(pa.binary())
+                sizes = LENGTH - 1 + n
+                found = np.lib.stride_tricks.sliding_window_view(padded, SPAN)[start][np.arange(SPAN) < sizes[:, None]]
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                spans = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(ends), pa.py_buffer(found)]).cast(pa.binary())
                 same = [pa.array(np.full(len(start), v, np.int64)) for v in (doc_id, key)]
-                yield pa.record_batch([pa.array(anchor.view(np.int64)), *same, pa.array(start), pa.array(n), spans], names=["anchor", "doc_id", "row", "start", "n", "span"])
+                yield pa.record_batch([pa.array(anchor.view(np.int64)), *same, pa.array(at + start), pa.array(n), spans], names=["anchor", "doc_id", "row", "start", "n", "span"])
 
     found = texts.mapInArrow(spans, "anchor long, doc_id long, row long, start long, n long, span binary")
     found = found.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
