@@ -19,7 +19,8 @@ def slot_table(values: DataFrame, column: str) -> Broadcast:
         F.bitmap_construct_agg(slot.bitwiseAND(_BUCKET - 1)).alias("bits")
     )
     bits = np.zeros((SLOTS // _BUCKET, _BUCKET // 8), np.uint8)
-    for r in rows.toLocalIterator():
+    # At most SLOTS bits in all, so one job may bring them.
+    for r in rows.collect():
         bits[r.bucket] = np.frombuffer(r.bits, np.uint8)
     return values.sparkSession.sparkContext.broadcast(bits.ravel())
 
