@@ -15,7 +15,8 @@ from shoplens.operators.stat_tests import (
     wilcoxon_signed_rank,
 )
 from shoplens.plans.common import MEMBER_LEVELS
-from shoplens.sources.tables import load
+from shoplens.session import job_dir
+from shoplens.sources.tables import load, written
 
 INCOME_BANDS = ("<50k", "50-100k", "100-200k", ">200k")
 # Midpoint of each survey income band, in yuan.
@@ -78,12 +79,12 @@ def typed_answers(raw: DataFrame) -> DataFrame:
 def clean_survey_answers(
     spark: SparkSession, tables_dir: str, out_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
-    """Typed answers for every response; responses with invalid values also go to the quarantine."""
-    typed = typed_answers(_answers(spark, tables_dir))
-    if out_path:
-        typed.write.mode("overwrite").parquet(out_path)
-    if quarantine_path:
-        typed.where(F.size("invalid") > 0).write.mode("overwrite").parquet(quarantine_path)
+    """Write the typed answers of every response, and those with invalid values to the quarantine as well.
+
+    Both paths default to new folders. Returns the typed answers.
+    """
+    typed = written(typed_answers(_answers(spark, tables_dir)), out_path or job_dir(spark, "clean_survey_answers"))
+    written(typed.where(F.size("invalid") > 0), quarantine_path or job_dir(spark, "survey_quarantine"))
     return typed
 
 

@@ -89,3 +89,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.save(path)
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Save `df` as a new table at `path`, where nothing may be yet, and read it back."""
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

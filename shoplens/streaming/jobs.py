@@ -211,59 +211,55 @@ SESSION_EVENT_COLUMNS = ["user_id", "log_id", "event_time", "ingest_time", "beha
 SESSION_COLUMNS = ["user_id", "session_no", "session_start", "session_end", "events", "buys", "products"]
 
 
+def close_sessions(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Add one batch of on-time clean events to the sessions under `out_dir`; see session_stream()."""
+    spark = batch.sparkSession
+    batch = batch.select(*SESSION_EVENT_COLUMNS).persist()
+    write_batch(batch, f"{out_dir}/events", batch_id)
+    tail = batch
+    if batch_id > 0:
+        previous = spark.read.parquet(os.path.join(f"{out_dir}/open", f"batch_id={batch_id - 1}"))
+        tail = batch.unionByName(previous.select(*SESSION_EVENT_COLUMNS)).dropDuplicates(["log_id"])
+    tail = materialize(tail)
+    newest = tail.agg(F.max("ingest_time")).first()[0]
+    still_open = tail
+    if newest is not None:
+        cutoff = ts(newest.isoformat(sep=" ")) - F.expr(f"INTERVAL {LATENESS + SESSION_GAP_SECONDS} SECONDS")
+        closed = sessionize(tail).where(F.col("session_end") < cutoff)
+        done = read_state(spark, f"{out_dir}/closed")
+        if done is not None:
+            # Only earlier batches count, so that a replayed one gives the same numbers.
+            done = done.where(F.col("batch_id") < batch_id).join(tail.select("user_id").distinct(), "user_id", "left_semi")
+            last = done.groupBy("user_id").agg(F.max("session_no").alias("_last_no"))
+            number = F.col("session_no") + F.coalesce("_last_no", F.lit(0))
+            closed = closed.join(last, "user_id", "left").withColumn("session_no", number.cast("int"))
+        closed = materialize(closed.select(*SESSION_COLUMNS))
+        write_batch(closed, f"{out_dir}/closed", batch_id)
+        ends = closed.groupBy("user_id").agg(F.max("session_end").alias("_closed_end"))
+        still_open = tail.join(ends, "user_id", "left").where(
+            F.col("_closed_end").isNull() | (F.col("event_time") > F.col("_closed_end"))
+        ).select(*SESSION_EVENT_COLUMNS)
+    write_batch(still_open, f"{out_dir}/open", batch_id)
+    batch.unpersist()
+
+
 def session_stream(log: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Append on-time clean events to `<out_dir>/events` and emit closed sessions.
+    """Append on-time clean events to `<out_dir>/events` and closed sessions to `<out_dir>/closed`.
 
     An on-time event is at most two hours late, and the feed arrives in ingest
     order, so no later event can fall before (newest ingest_time - 2 hours). A
     session ending more than the 30-minute gap before that point can neither grow
-    nor be split, and neither can the ones before it: such sessions are upserted
-    into `<out_dir>/closed`, once, under their final numbers.
+    nor be split, and neither can the ones before it: such sessions are written
+    once, under their final numbers.
 
     Each batch works only on the open tail: the events not yet in a closed
     session, carried from batch to batch in `<out_dir>/open/batch_id=N`, plus the
-    batch itself. Batch N reads the tail written by batch N - 1, so a replayed
-    batch computes the same sessions and the same tail again.
+    batch itself. Batch N reads only what earlier batches wrote and replaces its own
+    output, so a replayed batch leaves the same sessions and the same tail.
     """
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.select(*SESSION_EVENT_COLUMNS).persist()
-        write_batch(batch, f"{out_dir}/events", batch_id)
-        tail = batch
-        if batch_id > 0:
-            previous = spark.read.parquet(os.path.join(f"{out_dir}/open", f"batch_id={batch_id - 1}"))
-            tail = batch.unionByName(previous.select(*SESSION_EVENT_COLUMNS)).dropDuplicates(["log_id"])
-        tail = materialize(tail)
-        newest = tail.agg(F.max("ingest_time")).first()[0]
-        still_open = tail
-        if newest is not None:
-            users = tail.select("user_id").distinct()
-            done = read_state(spark, f"{out_dir}/closed")
-            if done is None:
-                offsets = users.select("user_id", F.lit(0).alias("_last_no"))
-            else:
-                offsets = done.join(users, "user_id", "left_semi").groupBy("user_id").agg(
-                    F.max("session_no").alias("_last_no")
-                )
-            cutoff = ts(newest.isoformat(sep=" ")) - F.expr(f"INTERVAL {LATENESS + SESSION_GAP_SECONDS} SECONDS")
-            closed = materialize(
-                sessionize(tail)
-                .where(F.col("session_end") < cutoff)
-                .join(offsets, "user_id", "left")
-                .withColumn("session_no", (F.col("session_no") + F.coalesce("_last_no", F.lit(0))).cast("int"))
-                .select(*SESSION_COLUMNS)
-            )
-            key = F.concat_ws(":", F.col("user_id").cast("string"), F.col("session_no").cast("string"))
-            upsert(spark, closed.withColumn("_key", key), f"{out_dir}/closed", "_key", lambda df: F.col("session_end"))
-            ends = closed.groupBy("user_id").agg(F.max("session_end").alias("_closed_end"))
-            still_open = tail.join(ends, "user_id", "left").where(
-                F.col("_closed_end").isNull() | (F.col("event_time") > F.col("_closed_end"))
-            ).select(*SESSION_EVENT_COLUMNS)
-        write_batch(still_open, f"{out_dir}/open", batch_id)
-        batch.unpersist()
-
-    run_available(clean_event_stream(log.where(on_time())), on_batch, checkpoint)
+    run_available(
+        clean_event_stream(log.where(on_time())), lambda batch, batch_id: close_sessions(batch, batch_id, out_dir), checkpoint
+    )
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -114,6 +114,18 @@ def test_session_stream_equals_batch_and_closes_only_final_sessions(spark):
     _same(closed.where(F.to_date("session_start") == dt.date(2026, 3, 1)), first_day)
 
 
+def test_replayed_batch_closes_each_session_once(spark):
+    out = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    first = [_ev(1, 7, 50, "pv", 0), _ev(2, 7, 50, "pv", 60), _ev(3, 8, 51, "buy", 240)]
+    second = [_ev(4, 7, 50, "pv", 300), _ev(5, 9, 51, "pv", 24 * 60)]
+    batches = [clean_events(spark.createDataFrame(rows, SCHEMAS["behavior_log"])) for rows in (first, second)]
+    # Each batch runs again, as after a crash before its progress was noted.
+    for batch_id in (0, 0, 1, 1):
+        jobs.close_sessions(batches[batch_id], batch_id, out)
+    closed = spark.read.parquet(f"{out}/closed").select("user_id", "session_no").collect()
+    assert sorted(map(tuple, closed)) == [(7, 1), (7, 2), (7, 3), (8, 1)]
+
+
 def _rc(receipt_id, status, minutes, amount=None):
     t = T0 + dt.timedelta(minutes=minutes)
     return (receipt_id, 7, status, T0, t, "card" if amount else None, amount, 0.0, None)
