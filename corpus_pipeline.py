@@ -20,8 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return jaccard_join.one_of_each_group(docs)
+    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    return jaccard_join.one_of_each_group(docs, words=5, percent=80)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Near-duplicate documents by an exact similarity join on word shingles.
 
-Two documents link when their sets of four-word shingles have a Jaccard similarity of at
-least 85%. Candidates come from prefixes of the sets under one common order, rare shingles
-first. Rare shingles are keys on their own; frequent ones only in combinations of two, for
-which the prefix is extended so far that no similar pair can miss a common key. Candidates
-are verified on the whole sets.
+Two documents link when their sets of word shingles have a Jaccard similarity of at least
+`percent`; by default shingles have four words and 85% is enough. Candidates come from
+prefixes of the sets under one common order, rare shingles first. Rare shingles are keys on
+their own; frequent ones only in combinations of two, for which the prefix is extended so far
+that no similar pair can miss a common key. Candidates are verified on the whole sets.
 
 Only what still decides something is compared. Each key has a centre, the one of its sets that
 shares most with others, and each set is compared with the centre it shares most keys with.
@@ -42,9 +42,9 @@ MANY = 16
 CLASS_RATIO = 1.3
 
 
-def least_overlap(size: int) -> int:
+def least_overlap(size: int, percent: int) -> int:
     """Shingles that a set of `size` shares with any set it links with."""
-    return -(-PERCENT * size // 100)
+    return -(-percent * size // 100)
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -54,7 +54,12 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _map_sets(
-    docs: DataFrame, ddl: str, fields: dict[str, pa.DataType], rows_of: Callable[..., list[tuple]], only: Broadcast | None = None
+    docs: DataFrame,
+    words: int,
+    ddl: str,
+    fields: dict[str, pa.DataType],
+    rows_of: Callable[..., list[tuple]],
+    only: Broadcast | None = None,
 ) -> DataFrame:
     """rows_of(doc_id, row, set) gives the output rows of each document; `only` is a slot table of the row keys to take."""
     schema = pa.schema(list(fields.items()))
@@ -64,7 +69,7 @@ def _map_sets(
             if only is not None:
                 batch = batch.filter(pa.array(in_slots(only.value, batch["row"].to_numpy())))
             ids, keys = batch["doc_id"].to_pylist(), batch["row"].to_pylist()
-            sets = shingle_sets((t.as_py() for t in batch["text"]), SHINGLE_WORDS)
+            sets = shingle_sets((t.as_py() for t in batch["text"]), words)
             rows = itertools.chain.from_iterable(map(rows_of, ids, keys, sets))
             while part := list(itertools.islice(rows, 2000)):
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), schema, strict=True)], schema=schema)
@@ -72,7 +77,7 @@ def _map_sets(
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key().alias("row")).mapInArrow(run, ddl)
 
 
-def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, int]:
+def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The keys under which a set is a candidate, and how many rare ones a full prefix of these has (else 0).
 
     A linked set lacks at most `spare` of this set's shingles. The prefix takes rare shingles,
@@ -81,13 +86,13 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     c members excludes c - 1. The prefix ends when more than `spare` are excluded.
     """
     n = len(shingles)
-    spare = n - least_overlap(n)
+    spare = n - least_overlap(n, percent)
     rare = shingles[~frequent]
     if len(rare) > spare:
         return rare[: spare + 1], spare + 1
     common, keys = shingles[frequent], [rare]
     # The number of classes depends on the larger set of a pair; a set has keys for every scale that one can have.
-    for scale in range(n.bit_length(), (100 * n // PERCENT).bit_length() + 1):
+    for scale in range(n.bit_length(), (100 * n // percent).bit_length() + 1):
         classes = np.uint64(max(1, (1 << scale) // 16))
         kind = mix(common + np.uint64(scale)) % classes
         _, first = np.unique(kind, return_index=True)
@@ -105,20 +110,22 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray,
     return np.concatenate(keys), 0
 
 
-def difference_keys(shingles: np.ndarray, centre: np.ndarray, is_frequent: Callable[[np.ndarray], np.ndarray]) -> tuple[bool, int, np.ndarray, np.ndarray]:
+def difference_keys(
+    shingles: np.ndarray, centre: np.ndarray, is_frequent: Callable[[np.ndarray], np.ndarray], percent: int
+) -> tuple[bool, int, np.ndarray, np.ndarray]:
     """Whether a set links with a centre, the number of its differences from it, their keys and the place of each key's difference.
 
-    Sets of n and m shingles link when they differ in at most h = (n + m) * (100 - PERCENT) /
-    (100 + PERCENT). They differ from each other where their differences from the centre do.
+    Sets of n and m shingles link when they differ in at most h = (n + m) * (100 - percent) /
+    (100 + percent). They differ from each other where their differences from the centre do.
     If they have none of these in common, both link with the centre. Else take the first common
     one, in an order with rare shingles first: a set with d differences, whose partner has e,
     has at most (h + d - e) / 2 others before it. Keys hold the classes of d and e.
     """
     n, d = len(shingles), np.setxor1d(shingles, centre, assume_unique=True)
-    linked = (100 + PERCENT) * len(d) <= (100 - PERCENT) * (n + len(centre))
+    linked = (100 + percent) * len(d) <= (100 - percent) * (n + len(centre))
     # Most other sets lack what only the centre has, so its shingles are frequent differences.
     d = d[np.argsort(is_frequent(d) | np.isin(d, centre), kind="stable")]
-    most = (100 - PERCENT) * (n + 100 * n // PERCENT) // (100 + PERCENT)
+    most = (100 - percent) * (n + 100 * n // percent) // (100 + percent)
     own, low, high = (int(np.log(max(1, x)) / np.log(CLASS_RATIO)) for x in (len(d), len(d) - most, len(d) + most))
     keys, places = [d[:0]], [np.zeros(0, np.int64)]
     for other in range(low, high + 1):
@@ -130,14 +137,14 @@ def difference_keys(shingles: np.ndarray, centre: np.ndarray, is_frequent: Calla
     return linked, len(d), np.concatenate(keys), np.concatenate(places)
 
 
-def _needed_keys() -> Column:
+def _needed_keys(percent: int) -> Column:
     """Common keys that a linked pair (a, b) has at least, if both prefixes hold rare shingles only; else 1."""
     n, m, p, q = (F.col(x) for x in ("a_n", "b_n", "a_rare", "b_rare"))
-    overlap = F.ceil((n + m) * PERCENT / F.lit(100 + PERCENT) - F.lit(1e-6))
+    overlap = F.ceil((n + m) * percent / F.lit(100 + percent) - F.lit(1e-6))
     return F.when((p > 0) & (q > 0), F.greatest(F.lit(1), F.least(p - n + overlap, q - m + overlap))).otherwise(1)
 
 
-def _whole_sets(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+def _whole_sets(docs: DataFrame, words: int, rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The sets (node, shingles) of all nodes in the pairs (a, b)."""
     # One document stands for each set.
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -148,7 +155,7 @@ def _whole_sets(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame
     def fetch(_: int, row: int, shingles: np.ndarray) -> list[tuple]:
         return [(row, _set_id(shingles), shingles.tobytes())]
 
-    sets = _map_sets(docs, "row long, node long, shingles binary", fields, fetch, slot_table(holders, "row"))
+    sets = _map_sets(docs, words, "row long, node long, shingles binary", fields, fetch, slot_table(holders, "row"))
     return materialize(sets.join(holders, "row", "left_semi").dropDuplicates(["row"]).drop("row"))
 
 
@@ -158,7 +165,7 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b")
 
 
-def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(docs: DataFrame, words: int, percent: int, rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     pairs = materialize(pairs.select("a", "b"))
     if pairs.isEmpty():
@@ -170,14 +177,16 @@ def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
             for x, y in zip(batch["x"], batch["y"], strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * common >= PERCENT * (len(x) + len(y) - common))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    compared = _with_sets(pairs, _whole_sets(docs, rows, pairs)).select("a", "b", "x", "y")
+    compared = _with_sets(pairs, _whole_sets(docs, words, rows, pairs)).select("a", "b", "x", "y")
     return materialize(compared.mapInArrow(similar, "a long, b long"))
 
 
-def _differences(docs: DataFrame, rows: DataFrame, pairs: DataFrame, frequent: list[Broadcast]) -> DataFrame:
+def _differences(
+    docs: DataFrame, words: int, percent: int, rows: DataFrame, pairs: DataFrame, frequent: list[Broadcast]
+) -> DataFrame:
     """For sets a with centres b: (a, b, linked, d, keys, places), the last four from difference_keys()."""
 
     def is_frequent(shingles: np.ndarray) -> np.ndarray:
@@ -187,18 +196,19 @@ def _differences(docs: DataFrame, rows: DataFrame, pairs: DataFrame, frequent: l
         for batch in batches:
             found = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                found.append(difference_keys(*(np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), is_frequent))
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                found.append(difference_keys(x, y, is_frequent, percent))
             linked = pa.array([f[0] for f in found], pa.bool_())
             d = pa.array([f[1] for f in found], pa.int64())
             keys, places = (pa.array([f[i].view(np.int64) for f in found], pa.list_(pa.int64())) for i in (2, 3))
             names = ["a", "b", "linked", "d", "keys", "places"]
             yield pa.record_batch([batch["a"], batch["b"], linked, d, keys, places], names=names)
 
-    compared = _with_sets(pairs, _whole_sets(docs, rows, pairs)).select("a", "b", "x", "y")
+    compared = _with_sets(pairs, _whole_sets(docs, words, rows, pairs)).select("a", "b", "x", "y")
     return materialize(compared.mapInArrow(differ, "a long, b long, linked boolean, d long, keys array<long>, places array<long>"))
 
 
-def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame, list[Broadcast]]:
+def _index(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, list[Broadcast]]:
     """Documents, keys and frequent shingles.
 
     A row (doc_id, row, node, n) for each document; one (node, n, rare, key, held, weight) for each
@@ -210,9 +220,9 @@ def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame, list[Broadcast]]:
 
     def measure(doc_id: int, row: int, shingles: np.ndarray) -> list[tuple]:
         n = len(shingles)
-        return [(doc_id, row, _set_id(shingles) if n else None, n, shingles[: n - least_overlap(n) + 1].view(np.int64))]
+        return [(doc_id, row, _set_id(shingles) if n else None, n, shingles[: n - least_overlap(n, percent) + 1].view(np.int64))]
 
-    rows = materialize(_map_sets(docs, "doc_id long, row long, node long, n long, prefix array<long>", fields, measure))
+    rows = materialize(_map_sets(docs, words, "doc_id long, row long, node long, n long, prefix array<long>", fields, measure))
 
     def often(shingles: DataFrame) -> DataFrame:
         counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
@@ -229,21 +239,21 @@ def _index(docs: DataFrame) -> tuple[DataFrame, DataFrame, list[Broadcast]]:
 
     def count_rest(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
         n = len(shingles)
-        return [(_set_id(shingles), shingles[n - least_overlap(n) + 1 :].view(np.int64))] if n else []
+        return [(_set_id(shingles), shingles[n - least_overlap(n, percent) + 1 :].view(np.int64))] if n else []
 
-    rest = _map_sets(docs, "node long, shingles array<long>", {"node": pa.int64(), "shingles": longs}, count_rest, common_rows)
+    rest = _map_sets(docs, words, "node long, shingles array<long>", {"node": pa.int64(), "shingles": longs}, count_rest, common_rows)
     more = slot_table(often(rest.select("node", F.explode("shingles").alias("shingle"))), "shingle")
 
     fields = {"node": pa.int64(), "n": pa.int32(), "rare": pa.int32(), "keys": longs}
 
     def index(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
         # So small sets link with equal ones only.
-        if len(shingles) * (100 - PERCENT) < PERCENT:
+        if len(shingles) * (100 - percent) < percent:
             return []
-        keys, rare = prefix_keys(shingles, in_slots(seen.value, shingles) | in_slots(more.value, shingles))
+        keys, rare = prefix_keys(shingles, in_slots(seen.value, shingles) | in_slots(more.value, shingles), percent)
         return [(_set_id(shingles), len(shingles), rare, np.unique(keys).view(np.int64))]
 
-    entries = materialize(_map_sets(docs, "node long, n int, rare int, keys array<long>", fields, index))
+    entries = materialize(_map_sets(docs, words, "node long, n int, rare int, keys array<long>", fields, index))
     keys = entries.select("node", F.explode("keys").alias("key")).groupBy("key").agg(
         F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("held")
     )
@@ -268,25 +278,26 @@ def _sides(name: str) -> list[Column]:
     return [F.col("node").alias(name), F.col("n").alias(f"{name}_n"), F.col("rare").alias(f"{name}_rare")]
 
 
-def _near_sizes() -> Column:
-    return 100 * F.least("a_n", "b_n") >= PERCENT * F.greatest("a_n", "b_n")
+def _near_sizes(percent: int) -> Column:
+    return 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row.
 
+    Links join sets of shingles of `words` words that are similar to at least `percent`.
     Null, empty and blank texts have no shingles and are linked with nothing. Repeated rows and
     rows with equal sets belong together; a null doc_id does not count as the smallest.
     """
-    rows, members, frequent = _index(docs)
+    rows, members, frequent = _index(docs, words, percent)
 
     # First each set with that one, of the centres of its keys, with which it shares most.
     centres = members.groupBy("key").agg(F.max_by(F.struct(*_sides("b")), F.struct("weight", "node")).alias("centre"))
     centres = materialize(centres.select("key", "centre.*"))
-    near = members.select("key", *_sides("a")).join(centres, "key").where((F.col("a") != F.col("b")) & _near_sizes())
+    near = members.select("key", *_sides("a")).join(centres, "key").where((F.col("a") != F.col("b")) & _near_sizes(percent))
     near = near.groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
-    near = near.where(F.col("common") >= _needed_keys()).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
-    links = _verified(docs, rows, near)
+    near = near.where(F.col("common") >= _needed_keys(percent)).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
+    links = _verified(docs, words, percent, rows, near)
 
     # Then the pairs under a common key that these links do not connect.
     groups = connected_components(links)
@@ -300,22 +311,22 @@ def link_documents(docs: DataFrame) -> DataFrame:
             sets.select("key", *_sides(x), F.col("component").alias(f"{x}_in"), *[F.col(c).alias(f"{x}_{c}") for c in more])
             for x in ("a", "b")
         )
-        return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _near_sizes())
+        return a.join(b, "key").where((F.col("a") < F.col("b")) & (F.col("a_in") != F.col("b_in")) & _near_sizes(percent))
 
     pairs = apart(open_.where(F.col("held") < MANY)).groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
-    pairs = pairs.where(F.col("common") >= _needed_keys()).select("a", "b")
+    pairs = pairs.where(F.col("common") >= _needed_keys(percent)).select("a", "b")
 
     crowded = open_.where(F.col("held") >= MANY).join(centres.select("key", "b"), "key")
     crowded = materialize(crowded.select(F.col("node").alias("a"), "b").distinct())
-    differences = _differences(docs, rows, crowded, frequent)
+    differences = _differences(docs, words, percent, rows, crowded, frequent)
     sets = placed.select("node", "n", "rare", "component").distinct()
     keys = differences.select(F.col("a").alias("node"), "b", "d", F.explode(F.arrays_zip("keys", "places")).alias("at"))
     keys = keys.select("node", "d", F.xxhash64("at.keys", "b").alias("key"), F.col("at.places").alias("place")).join(sets, "node")
     # Before the first common difference all differ, and after it at least as many as one set has more.
     rest = F.abs((F.col("a_d") - F.col("a_place")) - (F.col("b_d") - F.col("b_place")))
     least = F.col("a_place") + F.col("b_place") + rest
-    close = apart(keys, "d", "place").where((100 + PERCENT) * least <= (100 - PERCENT) * (F.col("a_n") + F.col("b_n")))
-    more = _verified(docs, rows, pairs.union(close.select("a", "b")).distinct())
+    close = apart(keys, "d", "place").where((100 + percent) * least <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
+    more = _verified(docs, words, percent, rows, pairs.union(close.select("a", "b")).distinct())
     more = more.union(differences.where("linked").select("a", "b"))
     groups = connected_components(links.union(more))
 
@@ -327,13 +338,13 @@ def link_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of `docs`, with all their columns, that stand for their group: those with its smallest doc_id.
 
     Documents without words are linked with nothing and stay. Rows without an id stay if
     nothing else is in their group.
     """
-    linked = link_documents(docs).where("doc_id != component_id").select(F.col("doc_id").alias("__copy")).distinct()
+    linked = link_documents(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("__copy")).distinct()
     return docs.join(linked, F.col("doc_id") == F.col("__copy"), "left_anti")
 
 

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplens.llm import (
     jaccard_join,
     lm_scoring,
@@ -66,7 +67,8 @@ def test_near_duplicates_match_brute_force(docs):
     assert {i: found[i] for i in group} == {i: (len(sets[i]), group[i]) for i in group}
 
 
-def test_many_edits_of_one_text_match_brute_force(spark):
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
+def test_many_edits_of_one_text_match_brute_force(spark, width, percent):
     # Made-up texts: one base with one to six words replaced, so some link and most do not.
     rows, sets = [], {}
     for i in range(60):
@@ -74,15 +76,23 @@ def test_many_edits_of_one_text_match_brute_force(spark):
         for e in range(i % 7):
             words[(i * 37 + e * 23) % 150] = f"new{i}x{e}"
         rows.append((i, " ".join(words)))
-        sets[i] = {tuple(words[k : k + 4]) for k in range(147)}
-    links = {a: [b for b in sets if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])] for a in sets}
+        sets[i] = {tuple(words[k : k + width]) for k in range(151 - width)}
+    links = {a: [b for b in sets if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])] for a in sets}
     group = {i: i for i in sets}
     for _ in sets:
         group = {a: min(group[b] for b in links[a]) for a in sets}
-    found = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), width, percent).collect()
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    # Made-up texts: with two of 100 words replaced, 81% of the five-word shingles are common; with three, 73%.
+    words = [f"w{k}" for k in range(100)]
+    two, three = (" ".join(f"new{k}" if k in at else w for k, w in enumerate(words)) for at in ((30, 60), (20, 50, 80)))
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, two), (3, three)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
 def test_passages_match_brute_force(docs):
     seen, expected = {}, {}
     rows = sorted({(i, t or "") for i, t, *_ in made_up_rows() if i is not None})
