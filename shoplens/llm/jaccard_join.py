@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.common import read_table, row_key
+from shoplens.llm.common import lookup_join, read_table, row_key
 from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import mix, shingle_sets
 from shoplens.llm.slots import in_slots, slot_table
@@ -282,13 +282,8 @@ def _near_sizes(percent: int) -> Column:
     return 100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n")
 
 
-def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row.
-
-    Links join sets of shingles of `words` words that are similar to at least `percent`.
-    Null, empty and blank texts have no shingles and are linked with nothing. Repeated rows and
-    rows with equal sets belong together; a null doc_id does not count as the smallest.
-    """
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """doc_id, row key, number n of shingles and component of every row; the component is null where n is 0."""
     rows, members, frequent = _index(docs, words, percent)
 
     # First each set with that one, of the centres of its keys, with which it shares most.
@@ -330,8 +325,18 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     more = more.union(differences.where("linked").select("a", "b"))
     groups = connected_components(links.union(more))
 
-    placed = rows.join(groups, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("component"))
-    placed = materialize(placed)
+    placed = rows.join(groups, "node", "left").select("doc_id", "row", "n", F.coalesce("component", "node").alias("component"))
+    return materialize(placed)
+
+
+def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) of every row.
+
+    Links join sets of shingles of `words` words that are similar to at least `percent`.
+    Null, empty and blank texts have no shingles and are linked with nothing. Repeated rows and
+    rows with equal sets belong together; a null doc_id does not count as the smallest.
+    """
+    placed = _grouped(docs, words, percent)
     least = placed.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -339,13 +344,24 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
 
 
 def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The rows of `docs`, with all their columns, that stand for their group: those with its smallest doc_id.
+    """One row of `docs`, with all its columns, for each group: one with the group's smallest doc_id.
 
-    Documents without words are linked with nothing and stay. Rows without an id stay if
-    nothing else is in their group.
+    A row without an id stands for its group only if no row there has one. Documents without
+    words are linked with nothing and all stay.
     """
-    linked = link_documents(docs, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("__copy")).distinct()
-    return docs.join(linked, F.col("doc_id") == F.col("__copy"), "left_anti")
+    placed = _grouped(docs, words, percent).where("n > 0")
+    # Rows are told apart by id and text, so an id that holds two texts can lose one and keep the other.
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row")
+    chosen = placed.groupBy("component").agg(first).select("row", F.lit(True).alias("chosen"))
+    copies = placed.groupBy("row").agg(F.count("*").alias("copies")).join(chosen, "row", "left")
+    # Most rows stand for themselves alone; the others go, or stay once if they are repeats of a chosen row.
+    others = copies.where("chosen IS NULL OR copies > 1").select(F.col("row").alias("__row"), F.col("chosen").isNotNull().alias("__repeated"))
+    others = materialize(others)
+    marked = lookup_join(docs.withColumn("__row", row_key()), others, ["__row"], "left")
+    kept = marked.where(F.col("__repeated").isNull())
+    if not others.where("__repeated").isEmpty():
+        kept = kept.union(marked.where("__repeated").dropDuplicates(["doc_id", "text"]))
+    return kept.drop("__row", "__repeated")
 
 
 def link_corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

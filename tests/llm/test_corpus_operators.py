@@ -93,6 +93,16 @@ def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    # Made-up texts; ids are missing, repeated, or hold two texts.
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(30)) for x in "abcd")
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (None, c + " end"), (3, d), (None, d), (4, ""), (None, None)]
+    kept = jaccard_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts = sorted((r.text or "", r.doc_id or 0) for r in kept)
+    assert texts[:5] == [("", 0), ("", 4), (a, 1), (b, 2), texts[4]] and texts[5:] == [(d, 3)]
+    assert texts[4] in [(c, 0), (c + " end", 0)]
+
+
 def test_passages_match_brute_force(docs):
     seen, expected = {}, {}
     rows = sorted({(i, t or "") for i, t, *_ in made_up_rows() if i is not None})
