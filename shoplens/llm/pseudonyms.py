@@ -103,10 +103,12 @@ def _power(n: Column) -> Column:
 
 
 def _permute_digits(key: str, kind: str, digits: Column) -> Column:
-    """Another text of as many digits, up to 18."""
+    """Another text of as many digits."""
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
-    return F.lpad(permute_number(key, kind, digits.cast("long"), _power(half), _power(n - half)).cast("string"), n, "0")
+    number = F.lpad(permute_number(key, kind, digits.cast("long"), _power(half), _power(n - half)).cast("string"), n, "0")
+    # A long holds every number of 18 digits.
+    return F.when(n <= 18, number).otherwise(permute_signs(key, kind, digits, "0123456789"))
 
 
 def _luhn_sum(digits: Column, doubled: int) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -178,6 +179,14 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert n.agg(F.countDistinct("y"), F.max("y")).first() == (75 * 487, 75 * 487 - 1)
 
 
+def test_long_phone_numbers_get_pseudonyms(spark):
+    # Made-up phone numbers with 20 and 19 digits after the country code.
+    texts = ["call +123 4567 8901 2345 6789 0123 now", "call +123 4567 8901 2345 6789 012 now"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for old, new in zip(texts, [r[0] for r in df.select(pseudonyms.pseudonymize_text("key", F.col("text"))).collect()], strict=True):
+        assert new != old and new.startswith("call +123 ") and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+
+
 def test_misspelled_and_quoted_terms():
     # Made-up insults of no one.
     matcher = toxicity.Matcher(toxicity.fit_lexicon([], []))
