@@ -21,14 +21,24 @@ KEY_SETTING = "spark.shoplens.pseudonymKey"
 TRIAL_KEY = "trial key, not secret"
 ROUNDS = 8
 
+# Phone numbers with a country code.
+INTERNATIONAL = r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w])"
+# Without one, only how a number is written tells it from others: an area code in parentheses that is
+# not a year, an area code that starts with 0, five pairs of digits from 0 on, or groups of 3, 3 and 4.
+NATIONAL = (
+    r"(?<![\w+])\((?!1[5-9]\d\d\)|20\d\d\))\d{2,5}\)(?=(?:[ .-]?\d){5})[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?![\w])"
+    r"|(?<![\w+-]|\d[.,])(?:0\d{2,4}[ /-](?=(?:[ .-]?\d){5})\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w])"
+    r"|0\d(?:[ .-]\d{2}){4}(?![\w]|[ .-]\d)|[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}(?![\w]|[.-]\d))"
+)
+
 # What the texts are searched for; the first pattern that fits a place wins.
 PATTERNS = {
     "email": r"(?<![\w.+%-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![\w-])",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,128}(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)",
     "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}[./]\d{2}[./]\d{4})(?![\w]|[./-]\d)",
     "ssn": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w]|-\d)",
-    "phone": r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w])",
+    "phone": f"{INTERNATIONAL}|{NATIONAL}",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)",
 }
 ANY = "|".join(PATTERNS.values())
@@ -137,9 +147,10 @@ def _card(key: str, m: Column) -> Column:
 
 
 def _phone(key: str, m: Column) -> Column:
-    country = F.regexp_extract(m, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)
-    rest = F.substr(m, F.length(country) + 1, F.length(m))
-    return F.concat(country, _refill(rest, _permute_digits(key, "phone", _digits(rest))))
+    """Another number with the same country code or, without one, the same first digit, by which it is known as a number."""
+    start = F.regexp_extract(m, r"^\+\d{1,3}(?=[ .(-])|^\+\d|^\(?\d", 0)
+    rest = F.substr(m, F.length(start) + 1, F.length(m))
+    return F.concat(start, _refill(rest, _permute_digits(key, "phone", _digits(rest))))
 
 
 def _ip(key: str, m: Column) -> Column:
@@ -193,7 +204,10 @@ def _email(key: str, m: Column) -> Column:
 
 
 def _secret(key: str, m: Column) -> Column:
-    return permute_signs(key, "secret", m, "0123456789abcdef")
+    """Upper-case tokens get the pseudonym of their lower-case form, in upper case; mixed ones get it in lower case."""
+    upper = (m == F.upper(m)) & (m != F.lower(m))
+    new = permute_signs(key, "secret", F.lower(m), "0123456789abcdef")
+    return F.transform(F.array(new), lambda n: F.when(upper, F.upper(n)).otherwise(n))[0]
 
 
 WRITERS: dict[str, Callable[[str, Column], Column]] = {
@@ -214,7 +228,7 @@ def pseudonymize_text(key: str, text: Column) -> Column:
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     new = F.concat(F.transform(found, lambda m: pseudonym(key, m)), F.array(F.lit("")))
     mended = F.array_join(F.zip_with(F.split(text, ANY, -1), new, lambda a, b: F.concat(a, b)), "")
-    return F.when(text.rlike(f"[0-9@]|[a-f]{{32}}") & text.rlike(ANY), mended).otherwise(text)
+    return F.when(text.rlike(f"[0-9@]|[A-Fa-f]{{32}}") & text.rlike(ANY), mended).otherwise(text)
 
 
 def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:

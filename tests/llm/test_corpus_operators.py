@@ -187,6 +187,20 @@ def test_long_phone_numbers_get_pseudonyms(spark):
         assert new != old and new.startswith("call +123 ") and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
 
 
+def test_secrets_in_any_case_and_national_phone_numbers_get_pseudonyms(spark):
+    # Made-up tokens and phone numbers, then texts that only look like these.
+    token = "0123456789abcdef" * 2 + "ab"
+    phones = ["(017) 555-7713", "030 1234567", "0171/555 77 13", "01 23 45 67 89", "555-123-4567"]
+    others = ["pages (2005) 1123-1130", "version 1.030 12345", "on 01-02-2024", "in 200 of 3000", "0.5 123 4567"]
+    texts = [token, token.upper(), token[:17] + token[17:].upper(), *phones, *others]
+    df = spark.createDataFrame([(f"see {t}, ok",) for t in texts], "text string")
+    out = [r[0][4:-4] for r in df.select(pseudonyms.pseudonymize_text("key", F.col("text"))).collect()]
+    assert out[0] != token and out[1] == out[0].upper() and out[2] == out[0]
+    for old, new in zip(phones, out[3:8], strict=True):
+        assert new != old and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", old)
+    assert out[8:] == others
+
+
 def test_misspelled_and_quoted_terms():
     # Made-up insults of no one.
     matcher = toxicity.Matcher(toxicity.fit_lexicon([], []))
