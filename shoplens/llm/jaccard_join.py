@@ -20,7 +20,6 @@ import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +28,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.common import lookup_join, read_table, row_key
 from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import mix, shingle_sets
-from shoplens.llm.slots import in_slots, slot_table
+from shoplens.llm.slots import in_slots, slot_table, slots_for
 from shoplens.session import materialize
 
 SHINGLE_WORDS = 4
@@ -40,6 +39,8 @@ FREQUENT = 8
 MANY = 16
 # Ratio of neighbouring classes of the number of differences.
 CLASS_RATIO = 1.3
+# Values that are counted together, on average.
+BUCKET_VALUES = 1 << 20
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -144,28 +145,30 @@ def _needed_keys(percent: int) -> Column:
     return F.when((p > 0) & (q > 0), F.greatest(F.lit(1), F.least(p - n + overlap, q - m + overlap))).otherwise(1)
 
 
-def _whole_sets(docs: DataFrame, words: int, rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The sets (node, shingles) of all nodes in the pairs (a, b)."""
-    # One document stands for each set.
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
-    holders = materialize(holders.select("row"))
-    fields = {"row": pa.int64(), "node": pa.int64(), "shingles": pa.binary()}
+def _table(values: DataFrame, column: str) -> Broadcast:
+    """A slot table that fits the number of values, which must be materialized."""
+    return slot_table(values, column, slots_for(values.count()))
 
-    def fetch(_: int, row: int, shingles: np.ndarray) -> list[tuple]:
-        return [(row, _set_id(shingles), shingles.tobytes())]
 
-    sets = _map_sets(docs, words, "row long, node long, shingles binary", fields, fetch, slot_table(holders, "row"))
-    return materialize(sets.join(holders, "row", "left_semi").dropDuplicates(["row"]).drop("row"))
+def _with_sets(docs: DataFrame, words: int, holders: DataFrame, pairs: DataFrame) -> tuple[DataFrame, list[Broadcast]]:
+    """The pairs (a, b) with the sets x of a and y of b, and the tables that tell which documents to read for these.
 
+    Sets are large, so each is sent only to where its pairs are compared.
+    """
+    tables, sides = [], []
+    for name, shingles in (("a", "x"), ("b", "y")):
+        needed = materialize(holders.join(pairs.select(F.col(name).alias("node")).distinct(), "node", "left_semi").select("row"))
+        tables.append(_table(needed, "row"))
+        fields = {name: pa.int64(), shingles: pa.binary()}
+
+        def fetch(_: int, __: int, found: np.ndarray) -> list[tuple]:
+            return [(_set_id(found), found.tobytes())] if len(found) else []
 
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the sets x of a and y of b to the pairs (a, b)."""
-    x, y = (sets.select(F.col("node").alias(k), F.col("shingles").alias(v)) for k, v in (("a", "x"), ("b", "y")))
-    return pairs.join(x, "a").join(y, "b")
+        sides.append(_map_sets(docs, words, f"{name} long, {shingles} binary", fields, fetch, tables[-1]))
+    return lookup_join(sides[0], pairs, ["a"]).join(sides[1], "b").select("a", "b", "x", "y"), tables
 
 
-def _verified(docs: DataFrame, words: int, percent: int, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(docs: DataFrame, words: int, percent: int, holders: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     pairs = materialize(pairs.select("a", "b"))
     if pairs.isEmpty():
@@ -180,12 +183,14 @@ def _verified(docs: DataFrame, words: int, percent: int, rows: DataFrame, pairs:
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    compared = _with_sets(pairs, _whole_sets(docs, words, rows, pairs)).select("a", "b", "x", "y")
-    return materialize(compared.mapInArrow(similar, "a long, b long"))
+    compared, tables = _with_sets(docs, words, holders, pairs)
+    found = materialize(compared.mapInArrow(similar, "a long, b long"))
+    _release(tables)
+    return found
 
 
 def _differences(
-    docs: DataFrame, words: int, percent: int, rows: DataFrame, pairs: DataFrame, frequent: list[Broadcast]
+    docs: DataFrame, words: int, percent: int, holders: DataFrame, pairs: DataFrame, frequent: list[Broadcast]
 ) -> DataFrame:
     """For sets a with centres b: (a, b, linked, d, keys, places), the last four from difference_keys()."""
 
@@ -204,74 +209,115 @@ def _differences(
             names = ["a", "b", "linked", "d", "keys", "places"]
             yield pa.record_batch([batch["a"], batch["b"], linked, d, keys, places], names=names)
 
-    compared = _with_sets(pairs, _whole_sets(docs, words, rows, pairs)).select("a", "b", "x", "y")
-    return materialize(compared.mapInArrow(differ, "a long, b long, linked boolean, d long, keys array<long>, places array<long>"))
+    compared, tables = _with_sets(docs, words, holders, pairs)
+    found = materialize(compared.mapInArrow(differ, "a long, b long, linked boolean, d long, keys array<long>, places array<long>"))
+    _release(tables)
+    return found
 
 
-def _index(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, list[Broadcast]]:
-    """Documents, keys and frequent shingles.
+def _release(tables: list[Broadcast]) -> None:
+    for table in tables:
+        table.destroy()
 
-    A row (doc_id, row, node, n) for each document; one (node, n, rare, key, held, weight) for each
-    key that sets share, with the number of documents that hold it and the sum of these numbers
-    over the set's keys; slot tables of the frequent shingles.
-    """
-    longs = pa.list_(pa.int64())
-    fields = {"doc_id": pa.int64(), "row": pa.int64(), "node": pa.int64(), "n": pa.int64(), "prefix": longs}
 
-    def measure(doc_id: int, row: int, shingles: np.ndarray) -> list[tuple]:
-        n = len(shingles)
-        return [(doc_id, row, _set_id(shingles) if n else None, n, shingles[: n - least_overlap(n, percent) + 1].view(np.int64))]
+def _held(docs: DataFrame, words: int, total: int, least: int, only: Broadcast, values_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """(value, held) for the 64-bit values that values_of(set) gives for `least` sets or more, of about `total` values.
 
-    rows = materialize(_map_sets(docs, words, "doc_id long, row long, node long, n long, prefix array<long>", fields, measure))
+    Most values belong to one set. They travel packed, and counted per batch, so that very
+    frequent ones are no burden.
+    """
+    bits = max(0, (total // BUCKET_VALUES).bit_length())
+    names = ["bucket", "values", "counts"]
+
+    def pack(parts: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(parts), return_counts=True)
+        bucket = (values >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        ends = np.append(starts[1:], len(values)).tolist()
+        slices = list(zip(starts.tolist(), ends, strict=True)) if len(values) else []
+        columns = [pa.array(bucket[starts]), *(pa.array([a[i:j].tobytes() for i, j in slices], pa.binary()) for a in (values, counts.astype(np.uint32)))]
+        return pa.record_batch(columns, names=names)
 
-    def often(shingles: DataFrame) -> DataFrame:
-        counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
-        return counts.where((F.col("n") >= FREQUENT) & (F.col("low") != F.col("high"))).select("shingle")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            batch = batch.filter(pa.array(in_slots(only.value, batch["row"].to_numpy())))
+            for shingles in shingle_sets((t.as_py() for t in batch["text"]), words):
+                parts.append(values_of(shingles))
+                size += len(parts[-1])
+                if size >= 2 * BUCKET_VALUES:
+                    yield pack(parts)
+                    parts, size = [], 0
+        if size:
+            yield pack(parts)
+
+    def count(rows: pa.Table) -> pa.Table:
+        values, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("values", np.uint64), ("counts", np.uint32)))
+        order = np.argsort(values)
+        values, counts = values[order], counts[order]
+        starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+        sums = np.add.reduceat(counts, starts, dtype=np.int64)
+        often = sums >= least
+        return pa.table({"value": values[starts][often].view(np.int64), "held": sums[often]})
+
+    packed = docs.select(F.col("text").cast("string"), row_key().alias("row")).mapInArrow(run, "bucket long, values binary, counts binary")
+    return materialize(packed.groupBy("bucket").applyInArrow(count, "value long, held long"))
+
+
+def _index(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, list[Broadcast]]:
+    """Documents, holders, keys and frequent shingles.
+
+    A row (doc_id, row, node, n) for each document; one (node, row) for each set, with a document
+    that holds it; one (node, n, rare, key, held, weight) for each key that sets share, with the
+    number of sets that hold it and the sum of these numbers over the set's keys; slot tables of
+    the frequent shingles.
+    """
+    fields = {"doc_id": pa.int64(), "row": pa.int64(), "node": pa.int64(), "n": pa.int64()}
 
-    # Sets with many frequent shingles in their first prefix have more of them further on.
-    first = materialize(often(rows.select("node", F.explode("prefix").alias("shingle"))))
-    seen = slot_table(first, "shingle")
+    def measure(doc_id: int, row: int, shingles: np.ndarray) -> list[tuple]:
+        return [(doc_id, row, _set_id(shingles) if len(shingles) else None, len(shingles))]
 
-    def mostly_frequent(prefixes: pd.Series) -> pd.Series:
-        return pd.Series([len(p) > 0 and in_slots(seen.value, np.asarray(p)).mean() >= 0.25 for p in prefixes])
+    rows = materialize(_map_sets(docs, words, "doc_id long, row long, node long, n long", fields, measure))
+    # So small sets link with equal ones only.
+    large = F.col("n") * (100 - percent) >= percent
+    holders = materialize(rows.where(large).groupBy("node").agg(F.min("row").alias("row"), F.min("n").alias("n")))
+    one_each = _table(holders, "row")
+    total = (holders.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
 
-    common_rows = slot_table(rows.where(F.pandas_udf(mostly_frequent, "boolean")("prefix")), "row")
+    def first_prefix(shingles: np.ndarray) -> int:
+        return len(shingles) - least_overlap(len(shingles), percent) + 1
 
-    def count_rest(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
-        n = len(shingles)
-        return [(_set_id(shingles), shingles[n - least_overlap(n, percent) + 1 :].view(np.int64))] if n else []
+    first = _held(docs, words, total, FREQUENT, one_each, lambda shingles: shingles[: first_prefix(shingles)])
+    seen = _table(first, "value")
 
-    rest = _map_sets(docs, words, "node long, shingles array<long>", {"node": pa.int64(), "shingles": longs}, count_rest, common_rows)
-    more = slot_table(often(rest.select("node", F.explode("shingles").alias("shingle"))), "shingle")
+    def rest(shingles: np.ndarray) -> np.ndarray:
+        # Sets with many frequent shingles in their first prefix have more of them further on.
+        end = first_prefix(shingles)
+        return shingles[end:] if len(shingles) and in_slots(seen.value, shingles[:end]).mean() >= 0.25 else shingles[:0]
 
-    fields = {"node": pa.int64(), "n": pa.int32(), "rare": pa.int32(), "keys": longs}
+    more = _table(_held(docs, words, total, FREQUENT, one_each, rest), "value")
 
-    def index(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
-        # So small sets link with equal ones only.
+    def keys_of(shingles: np.ndarray) -> tuple[np.ndarray, int]:
         if len(shingles) * (100 - percent) < percent:
-            return []
+            return shingles[:0], 0
         keys, rare = prefix_keys(shingles, in_slots(seen.value, shingles) | in_slots(more.value, shingles), percent)
-        return [(_set_id(shingles), len(shingles), rare, np.unique(keys).view(np.int64))]
+        return np.unique(keys), rare
 
-    entries = materialize(_map_sets(docs, words, "node long, n int, rare int, keys array<long>", fields, index))
-    keys = entries.select("node", F.explode("keys").alias("key")).groupBy("key").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("held")
-    )
-    keys = materialize(keys.where("low != high").select("key", "held"))
-    shared = slot_table(keys, "key")
+    keys = _held(docs, words, total, 2, one_each, lambda shingles: keys_of(shingles)[0]).withColumnRenamed("value", "key")
+    shared = _table(keys, "key")
+    fields = {"node": pa.int64(), "n": pa.int32(), "rare": pa.int32(), "key": pa.int64()}
 
-    def drop_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["keys"]
-            values = lists.flatten().to_numpy()
-            row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            keep = in_slots(shared.value, values)
-            other = batch.select(["node", "n", "rare"]).take(pa.array(row[keep]))
-            yield pa.record_batch([*other.columns, pa.array(values[keep])], names=["node", "n", "rare", "key"])
-
-    members = entries.mapInArrow(drop_own, "node long, n int, rare int, key long").join(keys, "key")
+    def entries(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
+        own, rare = keys_of(shingles)
+        own = own[in_slots(shared.value, own)].view(np.int64).tolist()
+        node = _set_id(shingles) if own else None
+        return [(node, len(shingles), rare, key) for key in own]
+
+    members = _map_sets(docs, words, "node long, n int, rare int, key long", fields, entries, one_each).join(keys, "key")
     members = members.dropDuplicates(["key", "node"]).withColumn("weight", F.sum("held").over(Window.partitionBy("node")))
-    return rows.drop("prefix"), materialize(members), [seen, more]
+    members = materialize(members)
+    _release([one_each, shared])
+    return rows, holders.select("node", "row"), members, [seen, more]
 
 
 def _sides(name: str) -> list[Column]:
@@ -284,7 +330,7 @@ def _near_sizes(percent: int) -> Column:
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, row key, number n of shingles and component of every row; the component is null where n is 0."""
-    rows, members, frequent = _index(docs, words, percent)
+    rows, holders, members, frequent = _index(docs, words, percent)
 
     # First each set with that one, of the centres of its keys, with which it shares most.
     centres = members.groupBy("key").agg(F.max_by(F.struct(*_sides("b")), F.struct("weight", "node")).alias("centre"))
@@ -292,7 +338,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     near = members.select("key", *_sides("a")).join(centres, "key").where((F.col("a") != F.col("b")) & _near_sizes(percent))
     near = near.groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
     near = near.where(F.col("common") >= _needed_keys(percent)).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
-    links = _verified(docs, words, percent, rows, near)
+    links = _verified(docs, words, percent, holders, near)
 
     # Then the pairs under a common key that these links do not connect.
     groups = connected_components(links)
@@ -313,7 +359,8 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     crowded = open_.where(F.col("held") >= MANY).join(centres.select("key", "b"), "key")
     crowded = materialize(crowded.select(F.col("node").alias("a"), "b").distinct())
-    differences = _differences(docs, words, percent, rows, crowded, frequent)
+    differences = _differences(docs, words, percent, holders, crowded, frequent)
+    _release(frequent)
     sets = placed.select("node", "n", "rare", "component").distinct()
     keys = differences.select(F.col("a").alias("node"), "b", "d", F.explode(F.arrays_zip("keys", "places")).alias("at"))
     keys = keys.select("node", "d", F.xxhash64("at.keys", "b").alias("key"), F.col("at.places").alias("place")).join(sets, "node")
@@ -321,7 +368,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     rest = F.abs((F.col("a_d") - F.col("a_place")) - (F.col("b_d") - F.col("b_place")))
     least = F.col("a_place") + F.col("b_place") + rest
     close = apart(keys, "d", "place").where((100 + percent) * least <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
-    more = _verified(docs, words, percent, rows, pairs.union(close.select("a", "b")).distinct())
+    more = _verified(docs, words, percent, holders, pairs.union(close.select("a", "b")).distinct())
     more = more.union(differences.where("linked").select("a", "b"))
     groups = connected_components(links.union(more))
 
