@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import lookup_join, read_table
@@ -146,7 +146,7 @@ def _sharded(segments: DataFrame, shard_turns: int) -> DataFrame:
     total = segments.agg(F.sum("length")).first()[0] or 0
     shards = int(total // shard_turns) + 1
 
-    def beginning(turns: int | F.Column) -> F.Column:
+    def beginning(turns: int | Column) -> Column:
         return F.xxhash64("top", F.substring("turns", F.lit(1), F.lit(KEY_BYTES) * turns))
 
     first = segments.withColumn("start", beginning(F.lit(1)))
