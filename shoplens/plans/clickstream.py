@@ -684,20 +684,39 @@ def device_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select("device", "code", "rows").unionByName(extra)
 
 
+# Least spread of the daily event rate. Most users may share one rate, which must not hide a crawler.
+MIN_RATE_MAD = 0.1
+
+# Users with outlying event rates in DuckDB SQL, for checking the Spark job.
+CRAWLER_DETECTION_SQL = "WITH " + CLEAN_EVENTS_CTE + """
+, users AS (
+    SELECT user_id, count(*) AS events, count(DISTINCT CAST(event_time AS DATE)) AS active_days,
+           count(*) / count(DISTINCT CAST(event_time AS DATE)) AS rate
+    FROM clean GROUP BY user_id
+), middle AS (SELECT median(rate) AS m FROM users
+), spread AS (SELECT m, greatest(median(abs(rate - m)), 0.1) AS mad FROM users, middle GROUP BY m
+)
+SELECT user_id, events, active_days, rate, 0.6745 * (rate - m) / mad AS robust_z FROM users, spread
+WHERE 0.6745 * (rate - m) / mad > 3.5
+"""
+
+
 def crawler_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users whose events per active day are extreme robust outliers (|z| from median and MAD)."""
+    """Users whose events per active day are extreme robust outliers (z from median and MAD)."""
     e = _events(spark, tables_dir)
     users = e.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("event_date").alias("active_days")
     ).withColumn("rate", F.col("events") / F.col("active_days"))
-    flagged = robust_outliers(users, "rate", threshold=3.5, upper_only=True)
+    flagged = robust_outliers(users, "rate", threshold=3.5, upper_only=True, min_mad=MIN_RATE_MAD)
     return flagged.select("user_id", "events", "active_days", "rate", "robust_z")
 
 
-def robust_outliers(df: DataFrame, col: str, by: Sequence[str] = (), threshold: float = 3.5, upper_only: bool = False) -> DataFrame:
+def robust_outliers(
+    df: DataFrame, col: str, by: Sequence[str] = (), threshold: float = 3.5, upper_only: bool = False, min_mad: float = 0.0
+) -> DataFrame:
     """Rows whose 0.6745 (x - median) / MAD is beyond the threshold, with `robust_z`.
 
-    Medians are exact; groups whose MAD is 0 give no rows.
+    Medians are exact. A MAD below `min_mad` is replaced by it; groups whose MAD is still 0 give no rows.
     """
     med = exact_quantiles(df, col, {"_med": 0.5}, by).drop("n")
     if by:
@@ -710,6 +729,7 @@ def robust_outliers(df: DataFrame, col: str, by: Sequence[str] = (), threshold:
         scored = join_on(dev, mad, by)
     else:
         scored = attach_scalars(dev, mad)
+    scored = scored.withColumn("_mad", F.greatest("_mad", F.lit(min_mad)))
     z = F.lit(0.6745) * (F.col(col) - F.col("_med")) / F.col("_mad")
     scored = scored.where(F.col("_mad") > 0).withColumn("robust_z", z)
     cond = F.col("robust_z") > threshold if upper_only else F.abs("robust_z") > threshold
