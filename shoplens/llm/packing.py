@@ -53,8 +53,9 @@ class WordIds(dict):
     lower-case words go straight to the vocabulary's merges; all else takes the whole way.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHED_WORDS):
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.letters: dict[str, bytes] = {}
@@ -77,23 +78,24 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > CACHED_WORDS:
+        if len(self) > self.most:
             self.clear()
             self.letters.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, most: int = CACHED_WORDS) -> WordIds:
     """One table for each Python worker, kept from task to task."""
-    return WordIds(path)
+    return WordIds(path, most)
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, with_ids: bool = False) -> DataFrame:
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str, with_ids: bool = False, cached_words: int = CACHED_WORDS) -> DataFrame:
     """The token ids of every document, each ended by END_ID, cut into pieces of a sequence's length at most.
 
     A null text is empty and gives its end id alone. Returns doc_id, piece, start, length,
-    ids_crc32 and, if asked for, ids. The tokenizer file must be readable on every worker.
+    ids_crc32 and, if asked for, ids. The tokenizer file must be readable on every worker, which
+    keeps the ids of up to `cached_words` words, about 200 bytes each.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
     if with_ids:
@@ -101,7 +103,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, with_ids: bool = Fals
     end, width = _id_bytes([END_ID]), 4 * SEQUENCE_TOKENS
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(tokenizer_path)
+        known = word_ids(tokenizer_path, cached_words)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
