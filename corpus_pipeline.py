@@ -34,10 +34,14 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     return mixing.mixed_documents(docs)
 
 
+# Workers keep known words while they run other stages, so fewer than packing would take alone.
+CACHED_WORDS = 200_000
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces in training sequences."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    return packing.pack_pieces(packing.tokenized_pieces(docs, path, with_ids=True))
+    return packing.pack_pieces(packing.tokenized_pieces(docs, path, with_ids=True, cached_words=CACHED_WORDS))
 
 
 STAGES = [
