@@ -40,7 +40,9 @@ MANY = 16
 # Ratio of neighbouring classes of the number of differences.
 CLASS_RATIO = 1.3
 # Values that are counted together, on average.
-BUCKET_VALUES = 1 << 20
+BUCKET_VALUES = 1 << 17
+# Documents of a batch that a task copies at a time.
+COPIED_ROWS = 500
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -54,6 +56,14 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(shingles + places), dtype=np.uint64)]))[0].astype(np.int64))
 
 
+def _read(batches: Iterator[pa.RecordBatch], only: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches, a few at a time; `only` is a slot table of the row keys to take."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, COPIED_ROWS):
+            part = batch.slice(start, COPIED_ROWS)
+            yield part if only is None else part.filter(pa.array(in_slots(only.value, part["row"].to_numpy())))
+
+
 def _map_sets(
     docs: DataFrame,
     words: int,
@@ -66,9 +76,7 @@ def _map_sets(
     schema = pa.schema(list(fields.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if only is not None:
-                batch = batch.filter(pa.array(in_slots(only.value, batch["row"].to_numpy())))
+        for batch in _read(batches, only):
             ids, keys = batch["doc_id"].to_pylist(), batch["row"].to_pylist()
             sets = shingle_sets((t.as_py() for t in batch["text"]), words)
             rows = itertools.chain.from_iterable(map(rows_of, ids, keys, sets))
@@ -240,8 +248,7 @@ def _held(docs: DataFrame, words: int, total: int, least: int, only: Broadcast,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-        for batch in batches:
-            batch = batch.filter(pa.array(in_slots(only.value, batch["row"].to_numpy())))
+        for batch in _read(batches, only):
             for shingles in shingle_sets((t.as_py() for t in batch["text"]), words):
                 parts.append(values_of(shingles))
                 size += len(parts[-1])

@@ -6,8 +6,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-# Texts hashed together, by bytes.
+# Bytes for which powers are kept at hand.
 CHUNK_BYTES = 1 << 20
+# Texts hashed together, by bytes. Each byte takes about 40 while it is hashed.
+GROUP_BYTES = 1 << 18
 _SEED = np.random.Generator(np.random.PCG64(20))
 _BYTE_VALUES = _SEED.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -74,7 +76,7 @@ def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray
     size = 0
     for text in texts:
         raw = (text or "").encode().lower()
-        if chunk and size + len(raw) >= CHUNK_BYTES:
+        if chunk and size + len(raw) >= GROUP_BYTES:
             yield from _chunk_sets(chunk, width)
             chunk, size = [], 0
         chunk.append(raw)
