@@ -156,3 +156,26 @@ def drop_incomplete_exposures(spark: SparkSession, tables_dir: str) -> DataFrame
         & F.col("variant").isNotNull()
         & (norm_lower("variant") != "")
     )
+
+
+# Minutes on site by which the treatment may fall behind, and the risk of overlooking more.
+MINUTES_MARGIN = 0.5
+GUARDRAIL_LEVEL = 0.025
+
+
+def ab_guardrail_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per experiment, whether the treatment costs users less than MINUTES_MARGIN on site (non-inferiority).
+
+    A user's minutes are the mean over their exposures; users of both arms are left out.
+    """
+    exposures = exposure_arms(_exposures(spark, tables_dir).where(F.col("user_id").isNotNull()))
+    minutes = F.when(~F.isnan("minutes_on_site"), F.col("minutes_on_site"))
+    users = exposures.groupBy("experiment", "user_id").agg(F.min("arm").alias("arm"), F.max("arm").alias("_other"), F.avg(minutes).alias("minutes"))
+    # The test is whether treatment users with the margin added stay longer.
+    raised = F.col("minutes") + F.when(F.col("arm") == "treatment", F.lit(MINUTES_MARGIN)).otherwise(0)
+    users = users.where(F.col("arm") == F.col("_other")).withColumn("minutes", raised)
+    test = ttest_independent(users, "minutes", "arm", "treatment", "control", ["experiment"])
+    upper = F.when(F.col("statistic") > 0, F.col("p_value") / 2).otherwise(1 - F.col("p_value") / 2)
+    return test.withColumns({"mean_a": F.col("mean_a") - MINUTES_MARGIN, "p_value": upper}).withColumn(
+        "non_inferior", F.col("p_value") < GUARDRAIL_LEVEL
+    )

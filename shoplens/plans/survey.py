@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import blank_to_null, norm_lower, trim_ws
+from shoplens.operators.joins import attach_scalars
 from shoplens.operators.stat_tests import (
     anova_oneway,
     chi2_independence,
@@ -203,3 +204,41 @@ def income_band_recode(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = _answers(spark, tables_dir).select("response_id", "income_band", F.lower(trim_ws("income_band")).alias("_band"))
     out = a.join(F.broadcast(mapping), "_band", "left")
     return out.select("response_id", "income_band", "income_mid", F.col("income_mid").isNotNull().alias("matched"))
+
+
+
+WORD = r"[\p{L}\p{N}]+"
+
+# Words of unhappy and happy customers in DuckDB SQL, for checking the Spark job.
+COMPLAINT_WORDS_SQL = """
+WITH r AS (
+    SELECT satisfaction <= 2 AS sad, list_distinct(list_transform(regexp_extract_all(comment, '[\\p{L}\\p{N}]+'), lambda w: lower(w))) AS words
+    FROM survey_answers WHERE satisfaction IN (1, 2, 4, 5) AND comment IS NOT NULL
+), t AS (SELECT count(*) FILTER (WHERE sad) AS U, count(*) FILTER (WHERE NOT sad) AS H FROM r WHERE len(words) > 0
+), w AS (
+    SELECT word, count(*) FILTER (WHERE sad) AS u, count(*) FILTER (WHERE NOT sad) AS h
+    FROM (SELECT sad, unnest(words) AS word FROM r) GROUP BY word
+), s AS (
+    SELECT word, w.u AS unhappy, w.h AS happy, w.u + 0.5 AS a, t.U - w.u + 0.5 AS b, w.h + 0.5 AS c, t.H - w.h + 0.5 AS d FROM w, t
+)
+SELECT word, unhappy, happy, ln(a / b) - ln(c / d) AS log_odds, (ln(a / b) - ln(c / d)) / sqrt(1 / a + 1 / b + 1 / c + 1 / d) AS z FROM s
+"""
+
+
+def survey_complaint_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word of the comments: how many unhappy and happy customers use it, and the smoothed log-odds between them.
+
+    Words are runs of letters and digits of any script. Each answer counts once per word.
+    """
+    answers = load(spark, tables_dir, "survey_answers").where(F.col("satisfaction").isin(1, 2, 4, 5))
+    words = F.array_distinct(F.transform(F.regexp_extract_all("comment", F.lit(WORD), F.lit(0)), F.lower))
+    answers = answers.select((F.col("satisfaction") <= 2).alias("sad"), words.alias("words")).where(F.size("words") > 0)
+    totals = answers.agg(F.count_if("sad").alias("_sad"), F.count_if(~F.col("sad")).alias("_glad"))
+    used = answers.select("sad", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count_if("sad").alias("unhappy"), F.count_if(~F.col("sad")).alias("happy")
+    )
+    with_totals = attach_scalars(used, totals)
+    a, b = F.col("unhappy") + 0.5, F.col("_sad") - F.col("unhappy") + 0.5
+    c, d = F.col("happy") + 0.5, F.col("_glad") - F.col("happy") + 0.5
+    odds = F.log(a / b) - F.log(c / d)
+    return with_totals.select("word", "unhappy", "happy", odds.alias("log_odds"), (odds / F.sqrt(1 / a + 1 / b + 1 / c + 1 / d)).alias("z"))

@@ -21,7 +21,7 @@ WITH e AS (
     FROM e
 )
 SELECT experiment, user_id, min(arm) AS arm, bool_or(coalesce(converted, false)) AS converted,
-       coalesce(sum(revenue), 0) AS revenue
+       coalesce(sum(revenue), 0) AS revenue, avg(minutes_on_site) FILTER (WHERE NOT isnan(minutes_on_site)) AS minutes
 FROM a WHERE arm IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT arm) = 1
 """
 
@@ -29,8 +29,8 @@ FROM a WHERE arm IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT arm) = 1
 def _users(tables_dir):
     rows = duckdb.sql(USERS_SQL.format(path=os.path.join(tables_dir, "ab_exposures.parquet"))).fetchall()
     out = {}
-    for exp, _, arm, conv, rev in rows:
-        out.setdefault(exp, {"control": [], "treatment": []})[arm].append((bool(conv), float(rev)))
+    for exp, _, arm, conv, rev, minutes in rows:
+        out.setdefault(exp, {"control": [], "treatment": []})[arm].append((bool(conv), float(rev), minutes))
     return out
 
 
@@ -51,8 +51,8 @@ def test_conversion_ztest(spark, case):
     assert set(got) == set(users)
     for exp, arms in users.items():
         c, t = arms["control"], arms["treatment"]
-        rc, rt = sum(x for x, _ in c) / len(c), sum(x for x, _ in t) / len(t)
-        p = (sum(x for x, _ in c) + sum(x for x, _ in t)) / (len(c) + len(t))
+        rc, rt = sum(x for x, *_ in c) / len(c), sum(x for x, *_ in t) / len(t)
+        p = (sum(x for x, *_ in c) + sum(x for x, *_ in t)) / (len(c) + len(t))
         z = (rt - rc) / math.sqrt(p * (1 - p) * (1 / len(t) + 1 / len(c)))
         r = got[exp]
         assert (r.n_control, r.n_treatment, r.n) == (len(c), len(t), len(c) + len(t))
@@ -65,8 +65,8 @@ def test_revenue_welch(spark, case):
     tables_dir, users = case
     got = {r.experiment: r for r in experiments.ab_revenue_welch(spark, tables_dir).collect()}
     for exp, arms in users.items():
-        a = [v for _, v in arms["treatment"]]
-        b = [v for _, v in arms["control"]]
+        a = [v for _, v, _ in arms["treatment"]]
+        b = [v for _, v, _ in arms["control"]]
         ma, va = _mean_var(a)
         mb, vb = _mean_var(b)
         se2 = va / len(a) + vb / len(b)
@@ -91,3 +91,24 @@ def test_sample_ratio(spark, case):
         assert r.statistic == pytest.approx(x, rel=1e-9, abs=1e-12)
         assert r.p_value == pytest.approx(chi2_upper(x, 1.0), rel=1e-6)
         assert r.mismatch == (r.p_value < 0.001)
+
+
+def test_guardrail_minutes(spark, case):
+    tables_dir, users = case
+    got = {r.experiment: r for r in experiments.ab_guardrail_minutes(spark, tables_dir).collect()}
+    assert set(got) == set(users)
+    for exp, arms in users.items():
+        a, b = ([m for *_, m in arms[arm] if m is not None] for arm in ("treatment", "control"))
+        (ma, va), (mb, vb) = _mean_var(a), _mean_var(b)
+        qa, qb = va / len(a), vb / len(b)
+        t, dof = (ma - mb + 0.5) / math.sqrt(qa + qb), (qa + qb) ** 2 / (qa**2 / (len(a) - 1) + qb**2 / (len(b) - 1))
+        # The upper tail by Simpson's rule on the density, from t to where nothing is left.
+        steps, end = 20_000, 60.0
+        scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
+        width = (end - t) / steps
+        weights = [1, *([4, 2] * (steps // 2 - 1)), 4, 1]
+        tail = width / 3 * scale * sum(w * (1 + (t + i * width) ** 2 / dof) ** (-(dof + 1) / 2) for i, w in enumerate(weights))
+        r = got[exp]
+        assert (r.n, r.n_a, r.n_b) == (len(a) + len(b), len(a), len(b))
+        assert (r.mean_a, r.mean_b, r.statistic, r.dof) == pytest.approx((ma, mb, t, dof), rel=1e-7)
+        assert r.p_value == pytest.approx(tail, rel=1e-5, abs=1e-9) and r.non_inferior == (tail < 0.025)
