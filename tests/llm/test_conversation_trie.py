@@ -49,7 +49,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
             hashlib.sha256(",".join(map(str, sorted(ends[node]))).encode()).hexdigest(),
         )
         for node, convs in list(members.items())
-    ]
+    ]
 
 
 @pytest.mark.parametrize(("segment", "shard"), [(1024, 1 << 16), (3, 20), (1024, 30)])

@@ -13,7 +13,7 @@ WORDS = " ".join(f"w{i}" for i in range(250))
 DOCS = [
     (1, WORDS, "en"), (2, WORDS, "en"), (3, WORDS, None), (3, WORDS, None), (4, "short #", "en"), (5, "A B C " * 100, ""), (6, None, "de"),
     (7, "", "de"), (8, "é " * 300, "de"), (None, WORDS, "en"), (None, "nowhere else", "en"), (9, WORDS + " $", "en"),
-]
+]
 LABELS = [(1, 1, 0), (2, 1, 1), (4, 0, 1), (5, 1, None), (5, 0, 1), (99, 1, 1), (None, 1, 1)]
 
 
