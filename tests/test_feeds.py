@@ -17,7 +17,7 @@ its title"
 4,ten,"a word as category","b",,1.5,,2026-01-01,true
 5,10," kept ","B",,,,2026-01-03,false
 ,10,"no id","b",,1.5,,2026-01-01,true
-'''
+'''
 JSON = [
     '{"product_id":6,"title":"line\\nbreak","brand":"","launch_date":"2026-01-01","on_shelf":true}',
     '{"product_id":7,"title":"no end"',
