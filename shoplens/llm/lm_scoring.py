@@ -3,8 +3,9 @@
 The model is the corpus itself: a table of counts of all token pairs, partitioned by the
 pairs' hash. The documents' own pairs are exploded, joined to the counts and summed for each
 document. Pairs come in blocks of documents, one row for each pair and block with the
-documents that hold it, so that rows stay few. A document's own occurrences of a pair do
-not count for it; what no other document holds backs off to single tokens.
+documents that hold it, so that rows stay few. A document is scored by all others: its own
+pairs and tokens are taken off every count. What no other document holds backs off to single
+tokens.
 """
 
 from __future__ import annotations
@@ -29,122 +30,141 @@ VOCABULARY = 1 << 16
 BLOCK_DOCS = 4096
 # Blocks for which a task holds sums before it passes them on.
 HELD_BLOCKS = 1024
-SUM = np.dtype([("doc", "<u2"), ("n", "<i8"), ("score", "<f8")])
 NO_ID = -(1 << 63)
-OWN = np.dtype([("doc", "<u2"), ("n", "<u4")])
+# What a block's rows hold of its documents: those with a pair, all of them, and sums of their scores.
+OWN = np.dtype([("doc", "<u2"), ("n", "<u4"), ("gain", "<f4")])
+DOC = np.dtype([("id", "<i8"), ("n", "<i8"), ("score", "<f8")])
+SUM = np.dtype([("doc", "<u2"), ("score", "<f8")])
 
 
-def document_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of neighbouring tokens, as first * VOCABULARY + second, and their counts."""
-    before = np.concatenate([[START_ID], ids])[:-1].astype(np.int64)
-    return np.unique(before * VOCABULARY + ids, return_counts=True)
+def document_pairs(ids: np.ndarray) -> np.ndarray:
+    """The pairs of neighbouring tokens, as first * VOCABULARY + second."""
+    ids = ids.astype(np.int64)
+    return np.concatenate([[START_ID], ids])[:-1] * VOCABULARY + ids
 
 
-def _pair_blocks(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Rows (pair, block, total, own): the pair's occurrences in a block of documents, and in each of them.
-
-    Each block also has a row whose pair is negative and whose `own` lists the doc_ids.
-    """
-    names = ["pair", "block", "total", "own"]
+def _token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """row (a number), doc_id and the text's token ids as unsigned 16-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = word_ids(tokenizer_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_DOCS):
-                part = batch.slice(at, BLOCK_DOCS)
-                block = part["row"][0].as_py()
-                found = [document_pairs(np.frombuffer(known.encode(t.as_py() or ""), "<u4")) for t in part["text"]]
-                pairs, n = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-                own = np.zeros(len(pairs), OWN)
-                own["doc"], own["n"] = np.repeat(np.arange(len(found)), [len(f[0]) for f in found]), n
-                order = np.argsort(pairs, kind="stable")
-                pairs, own = pairs[order], own[order]
-                first = np.flatnonzero(np.diff(pairs, prepend=-1))
-                for i in range(0, len(first), 20_000):
-                    starts = first[i : i + 20_000]
-                    end = first[i + 20_000] if i + 20_000 < len(first) else len(pairs)
-                    offsets = (np.append(starts, end) - starts[0]).astype(np.int32) * OWN.itemsize
-                    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(own[starts[0] : end].tobytes())]
-                    total = np.add.reduceat(own["n"][:end].astype(np.int64), starts)
-                    lists = pa.BinaryArray.from_buffers(pa.binary(), len(starts), buffers)
-                    yield pa.record_batch([pa.array(pairs[starts]), pa.array(np.full(len(starts), block)), pa.array(total), lists], names=names)
-                ids = np.array([NO_ID if i is None else i for i in part["doc_id"].to_pylist()], np.int64)
-                yield pa.record_batch([pa.array([-1 - block]), pa.array([block]), pa.array([0]), pa.array([ids.tobytes()])], names=names)
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(run, "pair long, block long, total long, own binary")
-
-
-def pair_log_scores(pair: np.ndarray, own: np.ndarray, count: np.ndarray, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    """The log score of one occurrence of each pair, for a document that holds it `own` times.
-
-    `count` is the pair's number in the corpus, `firsts` and `seconds` the number of pairs
-    that begin or end with each token. Own occurrences are taken off all of them; a token
-    that occurs nowhere else scores as if it had one more.
-    """
-    a, b = pair // VOCABULARY, pair % VOCABULARY
-    others = count - own
-    seen = np.log(np.maximum(others, 1) / np.maximum(firsts[a] - own, 1))
-    backed_off = np.log(BACKOFF * np.maximum(seconds[b] - own, 1) / seconds.sum())
-    return np.where(others > 0, seen, backed_off)
+            ids = [np.frombuffer(known.encode(t.as_py() or ""), "<u4").astype("<u2").tobytes() for t in batch["text"]]
+            yield pa.record_batch([batch["row"], batch["doc_id"], pa.array(ids, pa.binary())], names=["row", "doc_id", "ids"])
 
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, "row long, doc_id long, ids binary")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Parts of at most BLOCK_DOCS rows, with the token pairs of each."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BLOCK_DOCS):
+            part = batch.slice(at, BLOCK_DOCS)
+            yield part, [document_pairs(np.frombuffer(ids.as_py(), "<u2")) for ids in part["ids"]]
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, found in _blocks(batches):
+        pairs, n = np.unique(np.concatenate(found), return_counts=True)
+        yield pa.record_batch([pa.array(pairs), pa.array(n)], names=["pair", "count"])
+
+
+def _sums_by(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each place, the sum of `n` over all places with the same key."""
+    _, at = np.unique(keys, return_inverse=True)
+    return np.bincount(at, n)[at]
 
-def score_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """doc_id, n_tokens, log_score (summed over all tokens) and mean_log_score for every row of `docs`.
 
-    Null and blank texts have no tokens, a log_score of 0 and no mean.
+def backed_off_and_gain(
+    doc: np.ndarray, pair: np.ndarray, n: np.ndarray, firsts: np.ndarray, seconds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The log score of one occurrence of a pair if no other document holds it, and what to add if one does.
+
+    Rows are the distinct pairs of each document, which occur `n` times in it; `firsts` and
+    `seconds` count the corpus's pairs that begin or end with each token. The logarithm of the
+    pair's number in other documents comes on top of the gain. A token that occurs nowhere else
+    scores as if it did once.
     """
-    blocks = _pair_blocks(docs, tokenizer_path)
-    counts = materialize(blocks.where("pair >= 0").groupBy("pair").agg(F.sum("total").alias("count")))
-    # One number for each token of the vocabulary.
-    sums = []
-    for token in (F.floor(F.col("pair") / VOCABULARY), F.col("pair") % VOCABULARY):
-        n = np.zeros(VOCABULARY, np.int64)
-        for r in counts.groupBy(token.cast("int").alias("token")).agg(F.sum("count").alias("n")).collect():
-            n[r.token] = r.n
-        sums.append(n)
-    firsts, seconds = sums
+    a, b = pair // VOCABULARY, pair % VOCABULARY
+    begun = firsts[a] - _sums_by(doc * VOCABULARY + a, n)
+    ended = seconds[b] - _sums_by(doc * VOCABULARY + b, n)
+    others = seconds.sum() - np.bincount(doc, n)[doc]
+    backed_off = np.log(BACKOFF * np.maximum(ended, 1) / np.maximum(others, 1))
+    return backed_off, -np.log(np.maximum(begun, 1)) - backed_off
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        names = ["block", "ids", "sums"]
 
-        def passed_on() -> Iterator[pa.RecordBatch]:
-            for block, (n, score) in held.items():
-                doc = np.flatnonzero(n)
-                sums = np.zeros(len(doc), SUM)
-                sums["doc"], sums["n"], sums["score"] = doc, n[doc], score[doc]
-                yield pa.record_batch([pa.array([block]), pa.array([None], pa.binary()), pa.array([sums.tobytes()])], names=names)
-            held.clear()
+def _pair_blocks(tokens: DataFrame, firsts: np.ndarray, seconds: np.ndarray) -> DataFrame:
+    """Rows (pair, block, own): the documents of a block that hold the pair, as OWN.
 
-        for batch in batches:
-            pair, block, count = (batch[c].to_numpy(zero_copy_only=False) for c in ("pair", "block", "count"))
-            for i in np.flatnonzero(pair < 0):
-                yield pa.record_batch([pa.array(block[i : i + 1]), pa.array([batch["own"][i].as_py()]), pa.array([None], pa.binary())], names=names)
-            keep = np.flatnonzero(pair >= 0)
-            if not len(keep):
-                continue
-            lists = batch["own"].take(pa.array(keep)).to_pylist()
-            own = np.frombuffer(b"".join(lists), OWN)
-            row = np.repeat(keep, [len(x) // OWN.itemsize for x in lists])
-            n = own["n"].astype(np.int64)
-            score = n * pair_log_scores(pair[row], n, count[row].astype(np.int64), firsts, seconds)
-            blocks, place = np.unique(block[row], return_inverse=True)
-            at = place * BLOCK_DOCS + own["doc"]
-            n, score = (np.bincount(at, w, len(blocks) * BLOCK_DOCS).reshape(-1, BLOCK_DOCS) for w in (n, score))
-            for i, b in enumerate(blocks.tolist()):
-                if b not in held:
-                    if len(held) == HELD_BLOCKS:
-                        yield from passed_on()
-                    held[b] = np.zeros((2, BLOCK_DOCS))
-                held[b] += [n[i], score[i]]
-        yield from passed_on()
-
-    joined = blocks.select("pair", "block", "own").join(counts, "pair", "left").select("pair", "block", "own", F.coalesce("count", F.lit(0)).alias("count"))
-    parts = joined.mapInArrow(add_up, "block long, ids binary, sums binary")
-    parts = parts.repartition("block").sortWithinPartitions("block")
-    scored = parts.mapInArrow(_block_totals, "doc_id long, n_tokens long, log_score double")
-    return scored.withColumn("mean_log_score", F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")))
+    Each block also has a row whose pair is negative and whose `own` lists its documents, as
+    DOC, with their scores if all pairs backed off.
+    """
+    names = ["pair", "block", "own"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, found in _blocks(batches):
+            block = part["row"][0].as_py()
+            distinct = [np.unique(f, return_counts=True) for f in found]
+            pairs, n = (np.concatenate([d[i] for d in distinct]) for i in (0, 1))
+            doc = np.repeat(np.arange(len(found)), [len(d[0]) for d in distinct])
+            backed_off, gain = backed_off_and_gain(doc, pairs, n, firsts, seconds)
+            docs = np.zeros(len(found), DOC)
+            docs["id"] = [NO_ID if i is None else i for i in part["doc_id"].to_pylist()]
+            docs["n"] = [len(f) for f in found]
+            docs["score"] = np.bincount(doc, n * backed_off, len(found))
+            yield pa.record_batch([pa.array([-1 - block]), pa.array([block]), pa.array([docs.tobytes()])], names=names)
+            order = np.argsort(pairs, kind="stable")
+            own = np.zeros(len(pairs), OWN)
+            own["doc"], own["n"], own["gain"] = doc[order], n[order], gain[order]
+            pairs = pairs[order]
+            first = np.flatnonzero(np.diff(pairs, prepend=-1))
+            for i in range(0, len(first), 20_000):
+                starts = first[i : i + 20_000]
+                end = first[i + 20_000] if i + 20_000 < len(first) else len(pairs)
+                offsets = (np.append(starts, end) - starts[0]).astype(np.int32) * OWN.itemsize
+                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(own[starts[0] : end].tobytes())]
+                lists = pa.BinaryArray.from_buffers(pa.binary(), len(starts), buffers)
+                yield pa.record_batch([pa.array(pairs[starts]), pa.array(np.full(len(starts), block)), lists], names=names)
+
+    return tokens.mapInArrow(run, "pair long, block long, own binary")
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the gains of the pairs that other documents hold, for each document; pass on the blocks' lists."""
+    held: dict[int, np.ndarray] = {}
+    names = ["block", "docs", "sums"]
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        for block, score in held.items():
+            doc = np.flatnonzero(score)
+            sums = np.zeros(len(doc), SUM)
+            sums["doc"], sums["score"] = doc, score[doc]
+            yield pa.record_batch([pa.array([block]), pa.array([None], pa.binary()), pa.array([sums.tobytes()])], names=names)
+        held.clear()
+
+    for batch in batches:
+        pair, block, count = (batch[c].to_numpy(zero_copy_only=False) for c in ("pair", "block", "count"))
+        for i in np.flatnonzero(pair < 0):
+            yield pa.record_batch([pa.array(block[i : i + 1]), pa.array([batch["own"][i].as_py()]), pa.array([None], pa.binary())], names=names)
+        keep = np.flatnonzero(pair >= 0)
+        if not len(keep):
+            continue
+        lists = batch["own"].take(pa.array(keep)).to_pylist()
+        own = np.frombuffer(b"".join(lists), OWN)
+        row = np.repeat(keep, [len(x) // OWN.itemsize for x in lists])
+        n = own["n"].astype(np.int64)
+        others = count[row] - n
+        score = np.where(others > 0, n * (np.log(np.maximum(others, 1)) + own["gain"]), 0)
+        blocks, place = np.unique(block[row], return_inverse=True)
+        score = np.bincount(place * BLOCK_DOCS + own["doc"], score, len(blocks) * BLOCK_DOCS).reshape(-1, BLOCK_DOCS)
+        for i, b in enumerate(blocks.tolist()):
+            if b not in held:
+                if len(held) == HELD_BLOCKS:
+                    yield from passed_on()
+                held[b] = np.zeros(BLOCK_DOCS)
+            held[b] += score[i]
+    yield from passed_on()
 
 
 def _block_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,18 +172,43 @@ def _block_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def rows() -> Iterator[tuple[int, bytes | None, bytes | None]]:
         for batch in batches:
-            yield from zip(*(batch[c].to_pylist() for c in ("block", "ids", "sums")), strict=True)
+            yield from zip(*(batch[c].to_pylist() for c in ("block", "docs", "sums")), strict=True)
 
     for _, parts in itertools.groupby(rows(), lambda r: r[0]):
-        ids, total = np.zeros(0, np.int64), np.zeros((2, BLOCK_DOCS))
+        docs, total = np.zeros(0, DOC), np.zeros(BLOCK_DOCS)
         for _, found, sums in parts:
             if found is not None:
-                ids = np.frombuffer(found, np.int64)
+                docs = np.frombuffer(found, DOC)
             else:
                 sums = np.frombuffer(sums, SUM)
-                total[:, sums["doc"]] += [sums["n"], sums["score"]]
-        n, score = total[:, : len(ids)]
-        yield pa.record_batch([pa.array(ids, mask=ids == NO_ID), pa.array(n.astype(np.int64)), pa.array(score)], names=["doc_id", "n_tokens", "log_score"])
+                total[sums["doc"]] += sums["score"]
+        ids = np.ascontiguousarray(docs["id"])
+        columns = [pa.array(ids, mask=ids == NO_ID), pa.array(docs["n"].copy()), pa.array(docs["score"] + total[: len(docs)])]
+        yield pa.record_batch(columns, names=["doc_id", "n_tokens", "log_score"])
+
+
+def score_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """doc_id, n_tokens, log_score (summed over all tokens) and mean_log_score for every row of `docs`.
+
+    Null and blank texts have no tokens, a log_score of 0 and no mean. Repeated rows are
+    documents of their own, which predict each other. An empty table gives no rows.
+    """
+    tokens = materialize(_token_table(docs, tokenizer_path))
+    counts = materialize(tokens.mapInArrow(_count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")))
+    # One number for each token of the vocabulary.
+    sums = []
+    for token in (F.floor(F.col("pair") / VOCABULARY), F.col("pair") % VOCABULARY):
+        n = np.zeros(VOCABULARY, np.int64)
+        for r in counts.groupBy(token.cast("int").alias("token")).agg(F.sum("count").alias("n")).collect():
+            n[r.token] = r.n
+        sums.append(n)
+
+    joined = _pair_blocks(tokens, *sums).join(counts, "pair", "left")
+    parts = joined.select("pair", "block", "own", F.coalesce("count", F.lit(0)).alias("count"))
+    parts = parts.mapInArrow(_add_up, "block long, docs binary, sums binary")
+    parts = parts.repartition("block").sortWithinPartitions("block")
+    scored = parts.mapInArrow(_block_totals, "doc_id long, n_tokens long, log_score double")
+    return scored.withColumn("mean_log_score", F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")))
 
 
 def score_corpus_fluency(spark: SparkSession, tables_dir: str) -> DataFrame:

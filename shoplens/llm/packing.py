@@ -57,12 +57,12 @@ class WordIds(dict):
         super().__init__()
         self.most = most
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.letters: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         core = word.strip(EDGE_MARKS)
-        if core.isalpha() and (core.isascii() or (is_normalized("NFC", core) and "Σ" not in core)):
+        # Lower case may add a mark that is no letter, as in "İ".
+        if core.isalpha() and core.lower().isalpha() and (core.isascii() or (is_normalized("NFC", core) and "Σ" not in core)):
             before, _, after = word.partition(core)
             ids = (self[before] if before else b"") + self._letters(core.lower()) + (self[after] if after else b"")
         else:

@@ -9,16 +9,17 @@ is built from Spark's own column functions.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import read_table
 
-# The session setting that names the secret key. The default only serves trials.
-KEY_SETTING = "spark.shoplens.pseudonymKey"
-TRIAL_KEY = "trial key, not secret"
+# The session setting that holds the secret key. Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.shoplens.pseudonymSecret"
 ROUNDS = 8
 
 # Phone numbers with a country code.
@@ -45,12 +46,12 @@ ANY = "|".join(PATTERNS.values())
 MAIL_SIGNS = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 
-def _keyed(key: str, *parts: Column) -> Column:
+def _keyed(key: str | Column, *parts: Column) -> Column:
     """A keyed hash as 128 hexadecimal digits."""
     return F.sha2(F.concat_ws("|", F.lit(key), *parts, F.lit(key)), 512)
 
 
-def permute_number(key: str, kind: str, x: Column, a: Column, b: Column) -> Column:
+def permute_number(key: str | Column, kind: str, x: Column, a: Column, b: Column) -> Column:
     """A keyed permutation of the whole numbers from 0 to a * b - 1, by Feistel rounds on x div b and x mod b."""
 
     def step(halves: Column, i: Column) -> Column:
@@ -66,7 +67,7 @@ def permute_number(key: str, kind: str, x: Column, a: Column, b: Column) -> Colu
     return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, lambda h: h["l"] * b + h["r"])
 
 
-def permute_signs(key: str, kind: str, text: Column, signs: str) -> Column:
+def permute_signs(key: str | Column, kind: str, text: Column, signs: str) -> Column:
     """A keyed permutation of the texts over `signs` of equal length; other characters keep their places."""
 
     def shifted(half: Column, other: Column, i: Column) -> Column:
@@ -112,7 +113,7 @@ def _power(n: Column) -> Column:
     return F.rpad(F.lit("1"), n + 1, "0").cast("long")
 
 
-def _permute_digits(key: str, kind: str, digits: Column) -> Column:
+def _permute_digits(key: str | Column, kind: str, digits: Column) -> Column:
     """Another text of as many digits."""
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
@@ -135,7 +136,7 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(F.transform(places, value), F.lit(0), add)
 
 
-def _card(key: str, m: Column) -> Column:
+def _card(key: str | Column, m: Column) -> Column:
     digits = _digits(m)
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
 
@@ -146,14 +147,14 @@ def _card(key: str, m: Column) -> Column:
     return F.when(_luhn_sum(digits, 1) % 10 == 0, _refill(m, new)).otherwise(m)
 
 
-def _phone(key: str, m: Column) -> Column:
+def _phone(key: str | Column, m: Column) -> Column:
     """Another number with the same country code or, without one, the same first digit, by which it is known as a number."""
     start = F.regexp_extract(m, r"^\+\d{1,3}(?=[ .(-])|^\+\d|^\(?\d", 0)
     rest = F.substr(m, F.length(start) + 1, F.length(m))
     return F.concat(start, _refill(rest, _permute_digits(key, "phone", _digits(rest))))
 
 
-def _ip(key: str, m: Column) -> Column:
+def _ip(key: str | Column, m: Column) -> Column:
     parts = F.split(m, r"\.")
     x = F.aggregate(parts, F.lit(0).cast("long"), lambda t, p: t * 256 + p.cast("long"))
     new = permute_number(key, "ip", x, F.lit(65536), F.lit(65536))
@@ -161,7 +162,7 @@ def _ip(key: str, m: Column) -> Column:
     return F.transform(F.array(new), lambda n: F.array_join(F.transform(places, lambda p: (F.floor(n / p) % 256).cast("string")), "."))[0]
 
 
-def _ssn(key: str, m: Column) -> Column:
+def _ssn(key: str | Column, m: Column) -> Column:
     """Areas 001 to 899 but 666, groups 01 to 99 and serials 0001 to 9999 are in use."""
     area, group, serial = (p.cast("long") for p in (F.substring(m, 1, 3), F.substring(m, 5, 2), F.substring(m, 8, 4)))
     x = ((area - 1 - (area > 666).cast("int")) * 99 + group - 1) * 9999 + serial - 1
@@ -175,7 +176,7 @@ def _ssn(key: str, m: Column) -> Column:
     return F.transform(F.array(new), write)[0]
 
 
-def _date(key: str, m: Column) -> Column:
+def _date(key: str | Column, m: Column) -> Column:
     """Another day of the same century (01 to 00). Centuries have 75 * 487 days, or 92 * 397 without a leap day at their end."""
     iso = m.substr(5, 1) == "-"
     day_first = F.coalesce(F.try_to_date(F.translate(m, "/", "."), "dd.MM.yyyy"), F.try_to_date(F.translate(m, "/", "."), "MM.dd.yyyy"))
@@ -199,23 +200,23 @@ def _date(key: str, m: Column) -> Column:
     return F.when(day.isNull() | (F.year(day) < 1), m).otherwise(text)
 
 
-def _email(key: str, m: Column) -> Column:
+def _email(key: str | Column, m: Column) -> Column:
     return F.concat(permute_signs(key, "email", F.lower(F.substring_index(m, "@", 1)), MAIL_SIGNS), F.lit("@"), F.lower(F.substring_index(m, "@", -1)))
 
 
-def _secret(key: str, m: Column) -> Column:
+def _secret(key: str | Column, m: Column) -> Column:
     """Upper-case tokens get the pseudonym of their lower-case form, in upper case; mixed ones get it in lower case."""
     upper = (m == F.upper(m)) & (m != F.lower(m))
     new = permute_signs(key, "secret", F.lower(m), "0123456789abcdef")
     return F.transform(F.array(new), lambda n: F.when(upper, F.upper(n)).otherwise(n))[0]
 
 
-WRITERS: dict[str, Callable[[str, Column], Column]] = {
+WRITERS: dict[str, Callable[[str | Column, Column], Column]] = {
     "email": _email, "secret": _secret, "ip": _ip, "date": _date, "ssn": _ssn, "phone": _phone, "card": _card,
 }
 
 
-def pseudonym(key: str, match: Column) -> Column:
+def pseudonym(key: str | Column, match: Column) -> Column:
     """The pseudonym of a text that one of PATTERNS found; a value that fails its checks stays as it is."""
     out = match
     for kind, write in reversed(WRITERS.items()):
@@ -223,7 +224,7 @@ def pseudonym(key: str, match: Column) -> Column:
     return out
 
 
-def pseudonymize_text(key: str, text: Column) -> Column:
+def pseudonymize_text(key: str | Column, text: Column) -> Column:
     """`text` with all personal data that it holds replaced; null stays null."""
     found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
     new = F.concat(F.transform(found, lambda m: pseudonym(key, m)), F.array(F.lit("")))
@@ -232,16 +233,27 @@ def pseudonymize_text(key: str, text: Column) -> Column:
 
 
 def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
-    """All rows and columns of `docs`, with personal data in `text` replaced by pseudonyms."""
-    return docs.withColumn("text", pseudonymize_text(key, F.col("text")))
+    """All rows and columns of `docs`, with personal data in `text` replaced by pseudonyms.
+
+    The plan reads the key from a table of one row, so that neither explain() nor event logs show it.
+    """
+    table = docs.sparkSession.createDataFrame([(key,)], "key string")
+    keyed = docs.withColumn("__pseudonym_key", table.scalar())
+    return keyed.withColumn("text", pseudonymize_text(F.col("__pseudonym_key"), F.col("text"))).drop("__pseudonym_key")
+
+
+@cache
+def _passing_key(application: str) -> str:
+    return secrets.token_hex(32)
 
 
 def session_key(spark: SparkSession) -> str:
-    return spark.conf.get(KEY_SETTING, TRIAL_KEY)
+    """The key that KEY_SETTING holds or, without one, a random key that lasts as long as the application."""
+    return spark.conf.get(KEY_SETTING, None) or _passing_key(spark.sparkContext.applicationId)
 
 
 def pseudonymize_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its personal data replaced, and whether any was."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.col("text").alias("raw"))
-    changed = docs.select("doc_id", "raw", pseudonymize_text(session_key(spark), F.col("raw")).alias("text"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.col("text").alias("raw"))
+    changed = pseudonymize_documents(docs, session_key(spark))
     return changed.select("doc_id", "text", (~F.col("raw").eqNullSafe(F.col("text"))).alias("changed"))

@@ -41,7 +41,6 @@ MIN_FUZZY_LENGTH = 5
 MIN_EVIDENCE = 22.0
 # Toxic documents that it must add to those already explained.
 MIN_NEW_DOCS = 2
-MAX_TERMS = 500
 CLEAR_WEIGHT = 3.0
 
 WORD = re.compile(r"\w+")
@@ -138,7 +137,7 @@ class Matcher:
     def lookup(self, words: list[str]) -> list[int]:
         """The places of words that match, by way of a table of words seen before."""
         known = self.known
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         for w in set(words).difference(known):
             known[w] = self.find(w)
@@ -206,7 +205,7 @@ def fit_lexicon(texts: list[str], toxic: list[int]) -> Lexicon:
     negative = Counter(x for t, v in zip(texts, y, strict=True) if not v for x in terms(t) & candidates)
     candidates = {x for x in candidates if _g(counts[x], negative[x], n_pos, n_neg) >= MIN_EVIDENCE}
     positive = dict(counts)
-    while candidates and len(lexicon.words) + len(lexicon.stems) < MAX_TERMS:
+    while candidates:
         # Of equally good terms the longest is the most specific.
         best = max(candidates, key=lambda x: (_g(counts[x], negative[x], n_pos, n_neg), len(x), x))
         if counts[best] < MIN_NEW_DOCS:
@@ -284,7 +283,11 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Lexicon:
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted for every row of `docs`."""
+    """doc_id, held_out, score and predicted for every row of `docs`.
+
+    Null and empty texts get the lowest score, and repeated rows a row each. Without usable
+    labels the score rests on SEED_TERMS alone.
+    """
     scored = docs.select("doc_id", is_held_out("doc_id").alias("held_out"), toxicity_score(F.col("text"), fit_on_labels(docs, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

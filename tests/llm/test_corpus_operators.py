@@ -7,13 +7,17 @@ extra column whose name the operators use themselves.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoplens.llm import (
@@ -125,6 +129,19 @@ def test_packing_keeps_all_tokens_in_gapless_sequences(docs, vocabulary):
         assert own["length"].sum() <= packing.SEQUENCE_TOKENS
 
 
+def test_token_ids_equal_the_tokenizers(spark, vocabulary):
+    # Made-up texts with special marks, letters that change their length in lower case, and one of several sequences.
+    texts = ["a<|endoftext|>b <|startoftext|>", "İstanbul ISTANBUL ǅ ΣΑΣ straße", "don't 12,5% \u00a0x\u2003y e\u0301t\u00e9", "tab\there\r\n  two", "", "word list " * 3000]
+    tokenizer = Tokenizer.from_file(vocabulary)
+    expected = {}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        for k in range(0, len(ids), 4096):
+            expected[i, k // 4096] = (k, len(ids[k : k + 4096]), zlib.crc32(ids[k : k + 4096].tobytes()))
+    rows = packing.tokenized_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), vocabulary).collect()
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows} == expected
+
+
 def test_mix_keeps_near_its_targets(docs):
     rows = mixing.mix_sources(docs).toPandas()
     assert len(rows) == len(made_up_rows()) and (rows["taken"] <= 2 * rows["size"]).all()
@@ -138,12 +155,26 @@ def test_seats_follow_the_highest_quotients():
     assert sum(mixing.sainte_lague(1000, [5, 2, 1, 0])) == 1000
 
 
-def test_shards_are_even_and_numbered_without_gaps(docs):
+def test_shards_are_numbered_without_gaps(docs):
     rows = sharding.shard_documents(docs, 4).toPandas()
     assert len(rows) == len(made_up_rows())
     assert all(sorted(g) == list(range(len(g))) for _, g in rows.groupby("shard")["slot"])
 
 
+def test_shards_have_even_bytes_and_whole_groups_of_copies(spark):
+    # Made-up texts: 2,000 alone, one with copies that fill most of a shard, one with more than a shard holds, and many empty ones.
+    rng = random.Random(8)
+    texts = ["x" * rng.randint(1, 400) + str(i) for i in range(2000)]
+    texts += ["most of a shard " * 10] * 500 + ["more than a shard " * 20] * 700 + [None, ""] * 400
+    rows = [(i, t, rng.choice(["en", "de", None]), rng.choice("aaaab")) for i, t in enumerate(texts)]
+    found = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 8).toPandas()
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(found) == len(texts) and len(sizes) == 8 and sizes.max() < 1.05 * sizes.mean() and sizes.min() > 0.95 * sizes.mean()
+    shards = {i: s for i, s in zip(found["doc_id"], found["shard"], strict=True)}
+    for text in ("most of a shard " * 10, ""):
+        assert len({shards[i] for i, t in enumerate(texts) if (t or "") == text}) == 1
+
+
 def test_quality_measures_and_fixed_rules(docs):
     assert quality_rules.measure_text("a b c a b c\nx #\nx #") == (10, 10, 2, 3, 1, 6)
     rows = quality_rules.quality_verdicts(docs).collect()
@@ -162,10 +193,38 @@ def test_top_vectors_match_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
-def test_language_model_scores_every_row(docs, vocabulary):
+def test_language_model_matches_plain_python(docs, vocabulary):
+    tokenizer = Tokenizer.from_file(vocabulary)
+    texts = [t or "" for _, t, *_ in made_up_rows()]
+    ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    pairs = [Counter(zip([lm_scoring.START_ID, *x], x, strict=False)) for x in ids]
+    all_pairs = sum(pairs, Counter())
+    expected = []
+    for x, own in zip(ids, pairs, strict=True):
+        others = all_pairs - own
+        begun, ended = Counter(), Counter()
+        for (a, b), n in others.items():
+            begun[a] += n
+            ended[b] += n
+        score = 0.0
+        for (a, b), n in own.items():
+            backed_off = lm_scoring.BACKOFF * max(ended[b], 1) / others.total()
+            score += n * math.log(others[a, b] / begun[a] if others[a, b] else backed_off)
+        expected.append((len(x), score))
     rows = lm_scoring.score_documents(docs, vocabulary).collect()
-    assert len(rows) == len(made_up_rows())
     assert all((r.mean_log_score is None) == (r.n_tokens == 0) for r in rows)
+    found = sorted((r.n_tokens, r.log_score) for r in rows)
+    np.testing.assert_allclose(found, sorted(expected), rtol=1e-5)
+
+
+def test_plans_do_not_show_the_pseudonym_key(spark):
+    docs = spark.createDataFrame([(1, "from 10.0.0.1"), (2, None)], "doc_id long, text string")
+    hidden = pseudonyms.pseudonymize_documents(docs, "a made-up key")
+    texts = {r.doc_id: r.text for r in hidden.collect()}
+    assert texts[1] != "from 10.0.0.1" and texts[2] is None and hidden.columns == docs.columns
+    assert texts[1] == docs.select(pseudonyms.pseudonymize_text("a made-up key", F.col("text"))).first()[0]
+    assert "a made-up key" not in hidden._jdf.queryExecution().toString()
+    assert pseudonyms.session_key(spark) == pseudonyms.session_key(spark)
 
 
 def test_pseudonyms_keep_formats_and_links(spark):
