@@ -27,7 +27,7 @@ from shoplens.plans.common import (
     clean_events,
     event_validity,
 )
-from shoplens.session import job_dir
+from shoplens.session import job_dir, materialize
 from shoplens.sources.tables import load
 
 EVENT_COLUMNS = [
@@ -35,6 +35,8 @@ EVENT_COLUMNS = [
     "event_date", "ingest_time", "device", "dwell_seconds", "referrer",
 ]
 SESSION_GAP_SECONDS = 30 * 60
+# Groups whose values are sent to all rows, at most.
+BROADCAST_GROUPS = 100_000
 SESSION_GAP = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 
 
@@ -612,8 +614,13 @@ def describe_dwell_by_behavior(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def winsorize(df: DataFrame, col: str, out: str, by: Sequence[str], lower: float = 0.01, upper: float = 0.99) -> DataFrame:
-    """Clip `col` to its exact lower and upper quantiles within each group; NULL stays NULL."""
-    bounds = exact_quantiles(df, col, {"_lo": lower, "_hi": upper}, by).drop("n")
+    """Clip `col` to its exact lower and upper quantiles within each group; NULL stays NULL.
+
+    The bounds of up to BROADCAST_GROUPS groups go to the rows; with more groups, rows are shuffled.
+    """
+    bounds = materialize(exact_quantiles(df, col, {"_lo": lower, "_hi": upper}, by).drop("n"))
+    if bounds.count() <= BROADCAST_GROUPS:
+        bounds = F.broadcast(bounds)
     x = F.col(col)
     clipped = F.when(x.isNotNull(), F.least(F.greatest(x, F.col("_lo")), F.col("_hi")))
     return join_on(df, bounds, by, "left").withColumn(out, clipped).drop("_lo", "_hi")

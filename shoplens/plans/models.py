@@ -2,7 +2,8 @@
 
 Models are fitted with MLlib, which distributes each iteration (gradients,
 centre sums, the Gram matrix) over the executors and returns only small
-coefficient vectors to the driver. Evaluation metrics are computed as Spark
+coefficient vectors to the driver. Jobs on shopper features read the written feature
+table: the one at `features_path`, or one that they write themselves. Evaluation metrics are computed as Spark
 aggregates; the ROC area is exact, from midranks of the scores.
 """
 
@@ -26,8 +27,8 @@ from shoplens.functions.hashing import unit_hash
 from shoplens.operators.ranks import cumulative_by_value
 from shoplens.plans.common import clean_income
 from shoplens.plans.receipts import rfm_values
-from shoplens.plans.shoppers import shopper_features, spend_per_user
-from shoplens.session import job_dir
+from shoplens.plans.shoppers import shopper_feature_table, spend_per_user
+from shoplens.session import job_dir, materialize
 from shoplens.sources.tables import load
 
 CHURN_FEATURES = ["age", "income_z", "level_index", "events", "buys", "receipts", "spend", "tenure_days"]
@@ -44,9 +45,13 @@ def _scaled_pipeline(features: list[str], *stages) -> Pipeline:
     )
 
 
-def churn_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, tables_dir: str, features_path: str | None) -> DataFrame:
+    return spark.read.parquet(features_path) if features_path else shopper_feature_table(spark, tables_dir)
+
+
+def churn_rows(spark: SparkSession, tables_dir: str, features_path: str | None = None) -> DataFrame:
     """Shopper features with the label and the 80/20 hash split."""
-    f = shopper_features(spark, tables_dir)
+    f = feature_rows(spark, tables_dir, features_path)
     split = F.when(unit_hash("user_id", 42) < 0.2, "test").otherwise("train")
     return f.select("user_id", *[F.col(c).cast("double").alias(c) for c in CHURN_FEATURES],
                     F.col("churned").cast("double").alias("label"), split.alias("split"))
@@ -70,19 +75,17 @@ def _probability(df: DataFrame) -> DataFrame:
 
 
 def churn_model_training(
-    spark: SparkSession, tables_dir: str, model_path: str | None = None, reg: float = 0.01
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, reg: float = 0.01, features_path: str | None = None
 ) -> DataFrame:
     """Fit a churn logistic regression on train rows; score every shopper. Saves the model."""
-    rows = churn_rows(spark, tables_dir).persist()
+    rows = churn_rows(spark, tables_dir, features_path)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=200, tol=1e-10)
     model = _scaled_pipeline(CHURN_FEATURES, lr).fit(rows.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path or os.path.join(job_dir(spark, "churn_model_training"), "model"))
     scored = _probability(model.transform(rows))
-    out = scored.select(
+    return scored.select(
         "user_id", "split", "probability", (F.col("probability") >= 0.5).cast("int").alias("predicted")
     )
-    rows.unpersist()
-    return out
 
 
 def classification_report(scored: DataFrame, label: str, predicted: str, probability: str) -> DataFrame:
@@ -114,35 +117,31 @@ def classification_report(scored: DataFrame, label: str, predicted: str, probabi
     )
 
 
-def churn_model_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def churn_model_evaluation(spark: SparkSession, tables_dir: str, features_path: str | None = None) -> DataFrame:
     """Held-out quality of the churn model: confusion counts, precision, recall, F1, accuracy, AUC."""
-    scored = churn_model_training(spark, tables_dir).where(F.col("split") == "test")
+    scored = churn_model_training(spark, tables_dir, features_path=features_path).where(F.col("split") == "test")
     labels = load(spark, tables_dir, "shoppers").select("user_id", "churned")
     return classification_report(scored.join(labels, "user_id"), "churned", "predicted", "probability")
 
 
-def churn_forest_importance(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+def churn_forest_importance(spark: SparkSession, tables_dir: str, seed: int = 7, features_path: str | None = None) -> DataFrame:
     """Random forest (50 trees, depth 6) feature importances and its test ROC area."""
-    rows = churn_rows(spark, tables_dir).persist()
+    rows = churn_rows(spark, tables_dir, features_path)
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=50, maxDepth=6, seed=seed)
     model = _scaled_pipeline(CHURN_FEATURES, rf).fit(rows.where(F.col("split") == "train"))
     imp = model.stages[-1].featureImportances.toArray().tolist()
     test = _probability(model.transform(rows.where(F.col("split") == "test")))
     auc = binary_auc(test, "probability", "label")
     table = spark.createDataFrame(list(zip(CHURN_FEATURES, [float(v) for v in imp])), "feature string, importance double")
-    out = attach_scalars(table, auc).select(
-        "feature", "importance", F.col("auc").alias("test_auc")
-    )
-    rows.unpersist()
-    return out
+    return attach_scalars(table, auc).select("feature", "importance", F.col("auc").alias("test_auc"))
 
 
 def churn_cross_validation(
-    spark: SparkSession, tables_dir: str, regs=(0.0, 0.01, 0.1, 1.0), model_path: str | None = None
+    spark: SparkSession, tables_dir: str, regs=(0.0, 0.01, 0.1, 1.0), model_path: str | None = None, features_path: str | None = None
 ) -> DataFrame:
     """Five-fold cross-validated ROC area per L2 penalty on train rows; refits and saves the best."""
-    rows = churn_rows(spark, tables_dir).where(F.col("split") == "train")
-    rows = rows.withColumn("fold", F.floor(5 * unit_hash("user_id", 7)).cast("int")).persist()
+    rows = churn_rows(spark, tables_dir, features_path).where(F.col("split") == "train")
+    rows = rows.withColumn("fold", F.floor(5 * unit_hash("user_id", 7)).cast("int"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=200)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(regs)).build()
     cv = CrossValidator(
@@ -158,7 +157,6 @@ def churn_cross_validation(
     reg_values = [pm[lr.regParam] for pm in grid]
     best = max(range(len(metrics)), key=lambda i: (metrics[i], -reg_values[i]))
     model.bestModel.write().overwrite().save(model_path or os.path.join(job_dir(spark, "churn_cross_validation"), "best_model"))
-    rows.unpersist()
     data = [(float(reg_values[i]), metrics[i], i == best) for i in range(len(metrics))]
     return spark.createDataFrame(data, "reg_param double, mean_auc double, best boolean")
 
@@ -209,14 +207,14 @@ def spend_regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select("n", "mae", "rmse", F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"))
 
 
-def shopper_activity_pca(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+def shopper_activity_pca(spark: SparkSession, tables_dir: str, k: int = 3, features_path: str | None = None) -> DataFrame:
     """Leading principal components of the standardized activity features.
 
     MLlib computes the covariance of the standardized features (the correlation
     matrix) with one distributed pass; only the 7 x 7 matrix and its eigenvectors
     reach the driver.
     """
-    f = shopper_features(spark, tables_dir).select(*[F.col(c).cast("double") for c in PCA_FEATURES])
+    f = feature_rows(spark, tables_dir, features_path).select(*[F.col(c).cast("double") for c in PCA_FEATURES])
     model = _scaled_pipeline(PCA_FEATURES, PCA(k=k, inputCol="features", outputCol="pcs")).fit(f)
     pca = model.stages[-1]
     pc = pca.pc.toArray()
@@ -230,41 +228,21 @@ def shopper_activity_pca(spark: SparkSession, tables_dir: str, k: int = 3) -> Da
     return spark.createDataFrame(data, "component int, feature string, loading double, explained double")
 
 
-def lloyd_refine(points: DataFrame, features: list[str], centres: list[list[float]], max_iter: int = 1000) -> DataFrame:
-    """Run Lloyd steps from the given centres until no point changes segment.
+def kmeans_segments(points: DataFrame, features: list[str], k: int, seed: int) -> DataFrame:
+    """Add `segment` and `distance` (to the segment's mean) by k-means, run until its centres rest.
 
-    Each step is one distributed aggregation of centre sums; only the k centres go
-    back to the driver. The result is a k-means fixed point: every point is
-    nearest to the mean of its own segment.
+    One aggregation checks that all k segments have members and that no point is nearer to
+    another segment's mean; anything else is an error.
     """
-    k = len(centres)
-
-    def assign(df: DataFrame, cs: list[list[float]]) -> DataFrame:
-        d2 = [sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(features)) for c in cs]
-        best = F.lit(0)
-        best_d = d2[0]
-        for j in range(1, k):
-            best = F.when(d2[j] < best_d, F.lit(j)).otherwise(best)
-            best_d = F.least(best_d, d2[j])
-        return df.withColumn("segment", best.cast("int")).withColumn("_d2", best_d)
-
-    current = assign(points, centres)
-    for _ in range(max_iter):
-        rows = current.groupBy("segment").agg(*[F.avg(f).alias(f) for f in features]).collect()
-        means = {r["segment"]: [float(r[f]) for f in features] for r in rows}
-        new_centres = [means.get(j, centres[j]) for j in range(k)]
-        nxt = assign(points, new_centres)
-        changed = (
-            current.select("user_id", F.col("segment").alias("_old"))
-            .join(nxt.select("user_id", "segment"), "user_id")
-            .where(F.col("_old") != F.col("segment"))
-            .limit(1)
-            .count()
-        )
-        centres, current = new_centres, nxt
-        if changed == 0:
-            return current
-    raise RuntimeError(f"k-means did not settle within {max_iter} steps")
+    assembled = VectorAssembler(inputCols=features, outputCol="_features").transform(points)
+    kmeans = KMeans(k=k, seed=seed, maxIter=1000, tol=1e-12, featuresCol="_features", predictionCol="segment")
+    found = materialize(kmeans.fit(assembled).transform(assembled).drop("_features"))
+    means = found.groupBy("segment").agg(*[F.avg(f).alias(f) for f in features]).collect()
+    to_mean = {m["segment"]: sum((F.col(f) - F.lit(m[f])) ** 2 for f in features) for m in means}
+    own = F.coalesce(*[F.when(F.col("segment") == s, d) for s, d in to_mean.items()])
+    if len(means) < k or not found.where(own > F.array_min(F.array(*to_mean.values())) + 1e-9).isEmpty():
+        raise RuntimeError(f"k-means found no {k} segments at rest")
+    return found.withColumn("distance", F.sqrt(own))
 
 
 def rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 11) -> DataFrame:
@@ -278,11 +256,5 @@ def rfm_kmeans_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed:
     stats = v.agg(*[x for c in "rfm" for x in (F.avg(c).alias(f"mu_{c}"), F.stddev_samp(c).alias(f"sd_{c}"))])
     z = attach_scalars(v, stats).select(
         "user_id", *[F.when(F.col(f"sd_{c}") > 0, (F.col(c) - F.col(f"mu_{c}")) / F.col(f"sd_{c}")).otherwise(0.0).alias(c) for c in "rfm"]
-    ).persist()
-    assembled = VectorAssembler(inputCols=list("rfm"), outputCol="features").transform(z)
-    km = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(assembled)
-    centres = [[float(x) for x in c] for c in km.clusterCenters()]
-    final = lloyd_refine(z, list("rfm"), centres)
-    out = final.select("user_id", "segment", F.sqrt("_d2").alias("distance")).checkpoint(eager=True)
-    z.unpersist()
-    return out
+    )
+    return kmeans_segments(materialize(z), list("rfm"), k, seed).select("user_id", "segment", "distance")

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from shoplens.sources.tables import RAW_TABLES
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -40,3 +43,16 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def shop_sql():
+    """Runs SQL in DuckDB over the raw tables of a folder and returns the rows."""
+
+    def run(tables_dir, sql):
+        con = duckdb.connect()
+        for t in RAW_TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
+        return con.execute(sql).fetchall()
+
+    return run
