@@ -31,10 +31,13 @@ BLOCK_DOCS = 4096
 # Blocks for which a task holds sums before it passes them on.
 HELD_BLOCKS = 1024
 NO_ID = -(1 << 63)
-# What a block's rows hold of its documents: those with a pair, all of them, and sums of their scores.
-OWN = np.dtype([("doc", "<u2"), ("n", "<u4"), ("gain", "<f4")])
+# A document with a pair: how often it holds the pair, and any pair with the same first or second token.
+# Nearly all of these counts fit a byte.
+NARROW = np.dtype([("doc", "<u2"), ("n", "u1"), ("begun", "u1"), ("ended", "u1")])
+WIDE = np.dtype([("doc", "<u2"), ("n", "<u4"), ("begun", "<u4"), ("ended", "<u4")])
+# All documents of a block, and sums over their pairs that others hold.
 DOC = np.dtype([("id", "<i8"), ("n", "<i8"), ("score", "<f8")])
-SUM = np.dtype([("doc", "<u2"), ("score", "<f8")])
+SUM = np.dtype([("doc", "<u2"), ("n", "<i8"), ("score", "<f8")])
 
 
 def document_pairs(ids: np.ndarray) -> np.ndarray:
@@ -43,6 +46,23 @@ def document_pairs(ids: np.ndarray) -> np.ndarray:
     return np.concatenate([[START_ID], ids])[:-1] * VOCABULARY + ids
 
 
+def _counts_of(tokens: np.ndarray, among: np.ndarray) -> np.ndarray:
+    known, n = np.unique(among, return_counts=True)
+    return n[np.searchsorted(known, tokens)]
+
+
+def distinct_pairs(ids: np.ndarray, doc: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a document, and its counts for each as WIDE."""
+    every = document_pairs(ids)
+    pairs, n = np.unique(every, return_counts=True)
+    own = np.zeros(len(pairs), WIDE)
+    if len(pairs):
+        own["doc"], own["n"] = doc, n
+        own["begun"] = _counts_of(pairs // VOCABULARY, every // VOCABULARY)
+        own["ended"] = _counts_of(pairs % VOCABULARY, ids)
+    return pairs, own
+
+
 def _token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """row (a number), doc_id and the text's token ids as unsigned 16-bit integers."""
 
@@ -56,135 +76,133 @@ def _token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.mapInArrow(run, "row long, doc_id long, ids binary")
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Parts of at most BLOCK_DOCS rows, with the token pairs of each."""
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, BLOCK_DOCS):
-            part = batch.slice(at, BLOCK_DOCS)
-            yield part, [document_pairs(np.frombuffer(ids.as_py(), "<u2")) for ids in part["ids"]]
-
-
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, found in _blocks(batches):
-        pairs, n = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.record_batch([pa.array(pairs), pa.array(n)], names=["pair", "count"])
+            found = [document_pairs(np.frombuffer(ids.as_py(), "<u2")) for ids in batch["ids"].slice(at, BLOCK_DOCS)]
+            pairs, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.record_batch([pa.array(pairs), pa.array(n)], names=["pair", "count"])
 
 
-def _sums_by(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """For each place, the sum of `n` over all places with the same key."""
-    _, at = np.unique(keys, return_inverse=True)
-    return np.bincount(at, n)[at]
+def _log_backed_off(pair: np.ndarray, own: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The log score of a pair that no other document holds, but for the number of tokens in the other documents.
 
-
-def backed_off_and_gain(
-    doc: np.ndarray, pair: np.ndarray, n: np.ndarray, firsts: np.ndarray, seconds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The log score of one occurrence of a pair if no other document holds it, and what to add if one does.
-
-    Rows are the distinct pairs of each document, which occur `n` times in it; `firsts` and
-    `seconds` count the corpus's pairs that begin or end with each token. The logarithm of the
-    pair's number in other documents comes on top of the gain. A token that occurs nowhere else
-    scores as if it did once.
+    A token that occurs nowhere else scores as if it did once.
     """
-    a, b = pair // VOCABULARY, pair % VOCABULARY
-    begun = firsts[a] - _sums_by(doc * VOCABULARY + a, n)
-    ended = seconds[b] - _sums_by(doc * VOCABULARY + b, n)
-    others = seconds.sum() - np.bincount(doc, n)[doc]
-    backed_off = np.log(BACKOFF * np.maximum(ended, 1) / np.maximum(others, 1))
-    return backed_off, -np.log(np.maximum(begun, 1)) - backed_off
+    return np.log(BACKOFF * np.maximum(seconds[pair % VOCABULARY] - own["ended"], 1))
 
 
-def _pair_blocks(tokens: DataFrame, firsts: np.ndarray, seconds: np.ndarray) -> DataFrame:
-    """Rows (pair, block, own): the documents of a block that hold the pair, as OWN.
+def _pair_blocks(tokens: DataFrame, seconds: np.ndarray) -> DataFrame:
+    """Rows (pair, block, wide, own): the documents of a block that hold the pair, as WIDE or NARROW.
 
     Each block also has a row whose pair is negative and whose `own` lists its documents, as
-    DOC, with their scores if all pairs backed off.
+    DOC, with their scores if all pairs backed off. `seconds` counts the pairs that end with each token.
     """
-    names = ["pair", "block", "own"]
+    names = ["pair", "block", "wide", "own"]
+
+    def rows(block: int, pairs: np.ndarray, own: np.ndarray, wide: bool) -> Iterator[pa.RecordBatch]:
+        own = own if wide else own.astype(NARROW)
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        for i in range(0, len(first), 20_000):
+            starts = first[i : i + 20_000]
+            end = first[i + 20_000] if i + 20_000 < len(first) else len(pairs)
+            offsets = (np.append(starts, end) - starts[0]).astype(np.int32) * own.itemsize
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(own[starts[0] : end].tobytes())]
+            lists = pa.BinaryArray.from_buffers(pa.binary(), len(starts), buffers)
+            same = [pa.array(np.full(len(starts), v)) for v in (block, wide)]
+            yield pa.record_batch([pa.array(pairs[starts]), *same, lists], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, found in _blocks(batches):
-            block = part["row"][0].as_py()
-            distinct = [np.unique(f, return_counts=True) for f in found]
-            pairs, n = (np.concatenate([d[i] for d in distinct]) for i in (0, 1))
-            doc = np.repeat(np.arange(len(found)), [len(d[0]) for d in distinct])
-            backed_off, gain = backed_off_and_gain(doc, pairs, n, firsts, seconds)
-            docs = np.zeros(len(found), DOC)
-            docs["id"] = [NO_ID if i is None else i for i in part["doc_id"].to_pylist()]
-            docs["n"] = [len(f) for f in found]
-            docs["score"] = np.bincount(doc, n * backed_off, len(found))
-            yield pa.record_batch([pa.array([-1 - block]), pa.array([block]), pa.array([docs.tobytes()])], names=names)
-            order = np.argsort(pairs, kind="stable")
-            own = np.zeros(len(pairs), OWN)
-            own["doc"], own["n"], own["gain"] = doc[order], n[order], gain[order]
-            pairs = pairs[order]
-            first = np.flatnonzero(np.diff(pairs, prepend=-1))
-            for i in range(0, len(first), 20_000):
-                starts = first[i : i + 20_000]
-                end = first[i + 20_000] if i + 20_000 < len(first) else len(pairs)
-                offsets = (np.append(starts, end) - starts[0]).astype(np.int32) * OWN.itemsize
-                buffers = [None, pa.py_buffer(offsets), pa.py_buffer(own[starts[0] : end].tobytes())]
-                lists = pa.BinaryArray.from_buffers(pa.binary(), len(starts), buffers)
-                yield pa.record_batch([pa.array(pairs[starts]), pa.array(np.full(len(starts), block)), lists], names=names)
-
-    return tokens.mapInArrow(run, "pair long, block long, own binary")
-
-
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum the gains of the pairs that other documents hold, for each document; pass on the blocks' lists."""
-    held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at in range(0, batch.num_rows, BLOCK_DOCS):
+                part = batch.slice(at, BLOCK_DOCS)
+                block = part["row"][0].as_py()
+                found = [distinct_pairs(np.frombuffer(ids.as_py(), "<u2"), i) for i, ids in enumerate(part["ids"])]
+                pairs, own = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+                del found
+                docs = np.zeros(part.num_rows, DOC)
+                docs["id"] = [NO_ID if i is None else i for i in part["doc_id"].to_pylist()]
+                docs["n"] = np.bincount(own["doc"], own["n"], len(docs))
+                docs["score"] = np.bincount(own["doc"], own["n"] * _log_backed_off(pairs, own, seconds), len(docs))
+                docs["score"] -= docs["n"] * np.log(np.maximum(seconds.sum() - docs["n"], 1))
+                yield pa.record_batch([pa.array([-1 - block]), pa.array([block]), pa.array([True]), pa.array([docs.tobytes()])], names=names)
+                order = np.argsort(pairs, kind="stable")
+                pairs, own = pairs[order], own[order]
+                wide = np.maximum(own["begun"], own["ended"]) > 255
+                yield from rows(block, pairs[~wide], own[~wide], False)
+                yield from rows(block, pairs[wide], own[wide], True)
+
+    return tokens.mapInArrow(run, "pair long, block long, wide boolean, own binary")
+
+
+def _gains(joined: DataFrame, firsts: np.ndarray, seconds: np.ndarray) -> DataFrame:
+    """Rows (block, docs, sums): the blocks' lists of documents, and sums of what pairs that others hold add to the scores."""
     names = ["block", "docs", "sums"]
 
-    def passed_on() -> Iterator[pa.RecordBatch]:
-        for block, score in held.items():
-            doc = np.flatnonzero(score)
-            sums = np.zeros(len(doc), SUM)
-            sums["doc"], sums["score"] = doc, score[doc]
-            yield pa.record_batch([pa.array([block]), pa.array([None], pa.binary()), pa.array([sums.tobytes()])], names=names)
-        held.clear()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for block, (n, score) in held.items():
+                doc = np.flatnonzero(n)
+                sums = np.zeros(len(doc), SUM)
+                sums["doc"], sums["n"], sums["score"] = doc, n[doc], score[doc]
+                yield pa.record_batch([pa.array([block]), pa.array([None], pa.binary()), pa.array([sums.tobytes()])], names=names)
+            held.clear()
 
-    for batch in batches:
-        pair, block, count = (batch[c].to_numpy(zero_copy_only=False) for c in ("pair", "block", "count"))
-        for i in np.flatnonzero(pair < 0):
-            yield pa.record_batch([pa.array(block[i : i + 1]), pa.array([batch["own"][i].as_py()]), pa.array([None], pa.binary())], names=names)
-        keep = np.flatnonzero(pair >= 0)
-        if not len(keep):
-            continue
-        lists = batch["own"].take(pa.array(keep)).to_pylist()
-        own = np.frombuffer(b"".join(lists), OWN)
-        row = np.repeat(keep, [len(x) // OWN.itemsize for x in lists])
-        n = own["n"].astype(np.int64)
-        others = count[row] - n
-        score = np.where(others > 0, n * (np.log(np.maximum(others, 1)) + own["gain"]), 0)
-        blocks, place = np.unique(block[row], return_inverse=True)
-        score = np.bincount(place * BLOCK_DOCS + own["doc"], score, len(blocks) * BLOCK_DOCS).reshape(-1, BLOCK_DOCS)
-        for i, b in enumerate(blocks.tolist()):
-            if b not in held:
-                if len(held) == HELD_BLOCKS:
-                    yield from passed_on()
-                held[b] = np.zeros(BLOCK_DOCS)
-            held[b] += score[i]
-    yield from passed_on()
-
-
-def _block_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the sums of each block, whose rows follow each other, and give a row for each document."""
-
-    def rows() -> Iterator[tuple[int, bytes | None, bytes | None]]:
+        for batch in batches:
+            pair, block, wide, count = (batch[c].to_numpy(zero_copy_only=False) for c in ("pair", "block", "wide", "count"))
+            for i in np.flatnonzero(pair < 0):
+                yield pa.record_batch([pa.array(block[i : i + 1]), pa.array([batch["own"][i].as_py()]), pa.array([None], pa.binary())], names=names)
+            for kind, keep in ((NARROW, np.flatnonzero((pair >= 0) & ~wide)), (WIDE, np.flatnonzero((pair >= 0) & wide))):
+                if not len(keep):
+                    continue
+                lists = batch["own"].take(pa.array(keep)).to_pylist()
+                own = np.frombuffer(b"".join(lists), kind)
+                row = np.repeat(keep, [len(x) // kind.itemsize for x in lists])
+                others = count[row] - own["n"]
+                own, row, others = own[others > 0], row[others > 0], others[others > 0]
+                n = own["n"].astype(np.int64)
+                begun = firsts[pair[row] // VOCABULARY] - own["begun"]
+                score = n * (np.log(others / begun) - _log_backed_off(pair[row], own, seconds))
+                blocks, place = np.unique(block[row], return_inverse=True)
+                at = place * BLOCK_DOCS + own["doc"]
+                n, score = (np.bincount(at, w, len(blocks) * BLOCK_DOCS).reshape(-1, BLOCK_DOCS) for w in (n, score))
+                for i, b in enumerate(blocks.tolist()):
+                    if b not in held:
+                        if len(held) == HELD_BLOCKS:
+                            yield from passed_on()
+                        held[b] = np.zeros((2, BLOCK_DOCS))
+                    held[b] += [n[i], score[i]]
+        yield from passed_on()
+
+    return joined.mapInArrow(run, "block long, docs binary, sums binary")
+
+
+def _totals(parts: DataFrame, n_tokens: int) -> DataFrame:
+    """A row for each document, from its block's rows; `n_tokens` is the size of the corpus."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes | None, bytes | None]]:
         for batch in batches:
             yield from zip(*(batch[c].to_pylist() for c in ("block", "docs", "sums")), strict=True)
 
-    for _, parts in itertools.groupby(rows(), lambda r: r[0]):
-        docs, total = np.zeros(0, DOC), np.zeros(BLOCK_DOCS)
-        for _, found, sums in parts:
-            if found is not None:
-                docs = np.frombuffer(found, DOC)
-            else:
-                sums = np.frombuffer(sums, SUM)
-                total[sums["doc"]] += sums["score"]
-        ids = np.ascontiguousarray(docs["id"])
-        columns = [pa.array(ids, mask=ids == NO_ID), pa.array(docs["n"].copy()), pa.array(docs["score"] + total[: len(docs)])]
-        yield pa.record_batch(columns, names=["doc_id", "n_tokens", "log_score"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in itertools.groupby(rows(batches), lambda r: r[0]):
+            docs, total = np.zeros(0, DOC), np.zeros((2, BLOCK_DOCS))
+            for _, found, sums in parts:
+                if found is not None:
+                    docs = np.frombuffer(found, DOC)
+                else:
+                    sums = np.frombuffer(sums, SUM)
+                    total[:, sums["doc"]] += [sums["n"], sums["score"]]
+            ids, n = docs["id"].copy(), docs["n"].copy()
+            shared, gain = total[:, : len(docs)]
+            score = docs["score"] + gain + shared * np.log(np.maximum(n_tokens - n, 1))
+            columns = [pa.array(ids, mask=ids == NO_ID), pa.array(n), pa.array(score)]
+            yield pa.record_batch(columns, names=["doc_id", "n_tokens", "log_score"])
+
+    by_block = parts.repartition("block").sortWithinPartitions("block")
+    return by_block.mapInArrow(run, "doc_id long, n_tokens long, log_score double")
 
 
 def score_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -203,11 +221,10 @@ def score_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             n[r.token] = r.n
         sums.append(n)
 
-    joined = _pair_blocks(tokens, *sums).join(counts, "pair", "left")
-    parts = joined.select("pair", "block", "own", F.coalesce("count", F.lit(0)).alias("count"))
-    parts = parts.mapInArrow(_add_up, "block long, docs binary, sums binary")
-    parts = parts.repartition("block").sortWithinPartitions("block")
-    scored = parts.mapInArrow(_block_totals, "doc_id long, n_tokens long, log_score double")
+    firsts, seconds = sums
+    joined = _pair_blocks(tokens, seconds).join(counts, "pair", "left")
+    joined = joined.select("pair", "block", "wide", "own", F.coalesce("count", F.lit(0)).alias("count"))
+    scored = _totals(_gains(joined, firsts, seconds), int(seconds.sum()))
     return scored.withColumn("mean_log_score", F.when(F.col("n_tokens") > 0, F.col("log_score") / F.col("n_tokens")))
 
 

@@ -193,9 +193,11 @@ def test_top_vectors_match_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
-def test_language_model_matches_plain_python(docs, vocabulary):
+def test_language_model_matches_plain_python(spark, vocabulary):
+    # With a made-up long text that repeats its words hundreds of times.
     tokenizer = Tokenizer.from_file(vocabulary)
-    texts = [t or "" for _, t, *_ in made_up_rows()]
+    docs = spark.createDataFrame([*made_up_rows(), (1000, "w1 w2 and more " * 300, "en", "a", 0, "x")], SCHEMA)
+    texts = [r.text or "" for r in docs.collect()]
     ids = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     pairs = [Counter(zip([lm_scoring.START_ID, *x], x, strict=False)) for x in ids]
     all_pairs = sum(pairs, Counter())
