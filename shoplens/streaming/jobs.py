@@ -30,7 +30,7 @@ from shoplens.plans.clickstream import (
 )
 from shoplens.plans.common import CLEAN_EVENTS_CTE, exposure_arms, is_clean_event, normalize_events, ts
 from shoplens.plans.receipts import RECEIPT_COLUMNS, merge_receipt_feed
-from shoplens.session import job_dir, materialize
+from shoplens.session import job_dir
 from shoplens.sources.state_table import read_current, read_state, upsert
 from shoplens.sources.tables import SCHEMAS, table_path
 
@@ -72,6 +72,11 @@ def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
 
 
+def read_batch(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """One batch written by write_batch under `out`."""
+    return spark.read.parquet(os.path.join(out, f"batch_id={batch_id}"))
+
+
 def read_batches(spark: SparkSession, out: str) -> DataFrame:
     """All batches written by write_batch under `out`."""
     return spark.read.parquet(out).drop("batch_id")
@@ -214,13 +219,12 @@ SESSION_COLUMNS = ["user_id", "session_no", "session_start", "session_end", "eve
 def close_sessions(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Add one batch of on-time clean events to the sessions under `out_dir`; see session_stream()."""
     spark = batch.sparkSession
-    batch = batch.select(*SESSION_EVENT_COLUMNS).persist()
-    write_batch(batch, f"{out_dir}/events", batch_id)
-    tail = batch
+    write_batch(batch.select(*SESSION_EVENT_COLUMNS), f"{out_dir}/events", batch_id)
+    # What is written once is read again where it is needed, instead of being kept a second time.
+    tail = read_batch(spark, f"{out_dir}/events", batch_id)
     if batch_id > 0:
-        previous = spark.read.parquet(os.path.join(f"{out_dir}/open", f"batch_id={batch_id - 1}"))
-        tail = batch.unionByName(previous.select(*SESSION_EVENT_COLUMNS)).dropDuplicates(["log_id"])
-    tail = materialize(tail)
+        previous = read_batch(spark, f"{out_dir}/open", batch_id - 1)
+        tail = tail.unionByName(previous.select(*SESSION_EVENT_COLUMNS)).dropDuplicates(["log_id"])
     newest = tail.agg(F.max("ingest_time")).first()[0]
     still_open = tail
     if newest is not None:
@@ -233,14 +237,12 @@ def close_sessions(batch: DataFrame, batch_id: int, out_dir: str) -> None:
             last = done.groupBy("user_id").agg(F.max("session_no").alias("_last_no"))
             number = F.col("session_no") + F.coalesce("_last_no", F.lit(0))
             closed = closed.join(last, "user_id", "left").withColumn("session_no", number.cast("int"))
-        closed = materialize(closed.select(*SESSION_COLUMNS))
-        write_batch(closed, f"{out_dir}/closed", batch_id)
-        ends = closed.groupBy("user_id").agg(F.max("session_end").alias("_closed_end"))
+        write_batch(closed.select(*SESSION_COLUMNS), f"{out_dir}/closed", batch_id)
+        ends = read_batch(spark, f"{out_dir}/closed", batch_id).groupBy("user_id").agg(F.max("session_end").alias("_closed_end"))
         still_open = tail.join(ends, "user_id", "left").where(
             F.col("_closed_end").isNull() | (F.col("event_time") > F.col("_closed_end"))
         ).select(*SESSION_EVENT_COLUMNS)
     write_batch(still_open, f"{out_dir}/open", batch_id)
-    batch.unpersist()
 
 
 def session_stream(log: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -257,9 +259,8 @@ def session_stream(log: DataFrame, out_dir: str, checkpoint: str) -> None:
     batch itself. Batch N reads only what earlier batches wrote and replaces its own
     output, so a replayed batch leaves the same sessions and the same tail.
     """
-    run_available(
-        clean_event_stream(log.where(on_time())), lambda batch, batch_id: close_sessions(batch, batch_id, out_dir), checkpoint
-    )
+    events = normalize_events(log.where(on_time() & is_clean_event())).select(*SESSION_EVENT_COLUMNS)
+    run_available(unique_log_rows(events), lambda batch, batch_id: close_sessions(batch, batch_id, out_dir), checkpoint)
 
 
 def stream_user_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

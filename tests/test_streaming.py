@@ -151,3 +151,27 @@ def test_receipt_merge_stream_equals_batch(spark):
     _same(spark.read.parquet(f"{out}/current").select(*cols), current_receipts(raw).select(*cols))
     statuses = {r.receipt_id: r.status for r in spark.read.parquet(f"{out}/current").collect()}
     assert statuses == {1: "shipped", 2: "cancelled", 3: "cancelled"}
+
+
+def test_sessions_take_two_shuffles_and_count_copies_once(spark):
+    rows = [(1, i, f"2026-01-0{d} {t}", "buy" if i == 2 else "pv", p) for i, d, t, p in [
+        (1, 1, "23:40:00", 7), (2, 1, "23:59:00", 8), (2, 1, "23:59:00", 8), (3, 2, "00:29:00", 7), (4, 2, "00:59:01", 7), (5, 2, "12:00:00", 9),
+    ]]
+    events = spark.createDataFrame(rows, "user_id long, log_id long, event_time string, behavior string, product_id long")
+    found = sessionize(events.withColumn("event_time", F.col("event_time").cast("timestamp_ntz")))
+    assert sorted((r.session_no, r.events, r.buys, r.products) for r in found.collect()) == [(1, 3, 1, 2), (2, 1, 0, 1), (3, 1, 0, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_session_stream_remembers_only_what_sessions_need(spark, sf001, tmp_path, monkeypatch):
+    seen = []
+
+    def noted(batch, batch_id, out):
+        seen.append(batch.columns)
+        jobs.write_batch(batch, out, batch_id)
+
+    monkeypatch.setattr(jobs, "close_sessions", noted)
+    jobs.session_stream(jobs.table_stream(spark, sf001, "behavior_log"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert seen
+    assert all(columns == jobs.SESSION_EVENT_COLUMNS for columns in seen)
