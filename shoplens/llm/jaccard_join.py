@@ -12,6 +12,9 @@ Then come the pairs of a common key that are not connected yet. Where many sets
 these are found by how they differ from its centre: linked sets differ from it in much the
 same shingles. So neither thousands of copies nor thousands of texts that are just not similar
 enough cost a comparison for each pair.
+
+Texts are hashed twice: once to find equal sets, then once for each different set, which is kept
+for all later steps.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +33,7 @@ from shoplens.llm.common import lookup_join, read_table, row_key
 from shoplens.llm.components import connected_components
 from shoplens.llm.shingles import mix, shingle_sets
 from shoplens.llm.slots import in_slots, slot_table, slots_for
-from shoplens.session import materialize
+from shoplens.session import materialize, rows_per_batch
 
 SHINGLE_WORDS = 4
 PERCENT = 85
@@ -43,6 +47,8 @@ CLASS_RATIO = 1.3
 BUCKET_VALUES = 1 << 17
 # Documents of a batch that a task copies at a time.
 COPIED_ROWS = 500
+# Rows sent to a worker at once. Whole sets are wide, and several batches are in memory at a time.
+BATCH_ROWS = 1000
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -86,6 +92,10 @@ def _map_sets(
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key().alias("row")).mapInArrow(run, ddl)
 
 
+def _sets(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
+    return (np.frombuffer(v.as_buffer(), np.uint64) for v in batch[column])
+
+
 def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The keys under which a set is a candidate, and how many rare ones a full prefix of these has (else 0).
 
@@ -158,25 +168,29 @@ def _table(values: DataFrame, column: str) -> Broadcast:
     return slot_table(values, column, slots_for(values.count()))
 
 
-def _with_sets(docs: DataFrame, words: int, holders: DataFrame, pairs: DataFrame) -> tuple[DataFrame, list[Broadcast]]:
-    """The pairs (a, b) with the sets x of a and y of b, and the tables that tell which documents to read for these.
+def _is_in(table: Broadcast, column: str) -> Column:
+    """Whether a slot table may hold the values of a column."""
+
+    def found(values: pd.Series) -> pd.Series:
+        return pd.Series(in_slots(table.value, values.to_numpy()))
+
+    return F.pandas_udf(found, "boolean")(column)
+
+
+def _with_sets(sets: DataFrame, pairs: DataFrame) -> tuple[DataFrame, list[Broadcast]]:
+    """The pairs (a, b) with the sets x of a and y of b, and the tables that tell which sets these are.
 
     Sets are large, so each is sent only to where its pairs are compared.
     """
     tables, sides = [], []
     for name, shingles in (("a", "x"), ("b", "y")):
-        needed = materialize(holders.join(pairs.select(F.col(name).alias("node")).distinct(), "node", "left_semi").select("row"))
-        tables.append(_table(needed, "row"))
-        fields = {name: pa.int64(), shingles: pa.binary()}
-
-        def fetch(_: int, __: int, found: np.ndarray) -> list[tuple]:
-            return [(_set_id(found), found.tobytes())] if len(found) else []
-
-        sides.append(_map_sets(docs, words, f"{name} long, {shingles} binary", fields, fetch, tables[-1]))
+        tables.append(_table(materialize(pairs.select(name).distinct()), name))
+        side = sets.where(_is_in(tables[-1], "node"))
+        sides.append(side.select(F.col("node").alias(name), F.col("shingles").alias(shingles)))
     return lookup_join(sides[0], pairs, ["a"]).join(sides[1], "b").select("a", "b", "x", "y"), tables
 
 
-def _verified(docs: DataFrame, words: int, percent: int, holders: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verified(sets: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
     pairs = materialize(pairs.select("a", "b"))
     if pairs.isEmpty():
@@ -185,21 +199,18 @@ def _verified(docs: DataFrame, words: int, percent: int, holders: DataFrame, pai
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for x, y in zip(_sets(batch, "x"), _sets(batch, "y"), strict=True):
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    compared, tables = _with_sets(docs, words, holders, pairs)
+    compared, tables = _with_sets(sets, pairs)
     found = materialize(compared.mapInArrow(similar, "a long, b long"))
     _release(tables)
     return found
 
 
-def _differences(
-    docs: DataFrame, words: int, percent: int, holders: DataFrame, pairs: DataFrame, frequent: list[Broadcast]
-) -> DataFrame:
+def _differences(sets: DataFrame, percent: int, pairs: DataFrame, frequent: list[Broadcast]) -> DataFrame:
     """For sets a with centres b: (a, b, linked, d, keys, places), the last four from difference_keys()."""
 
     def is_frequent(shingles: np.ndarray) -> np.ndarray:
@@ -208,8 +219,7 @@ def _differences(
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for x, y in zip(_sets(batch, "x"), _sets(batch, "y"), strict=True):
                 found.append(difference_keys(x, y, is_frequent, percent))
             linked = pa.array([f[0] for f in found], pa.bool_())
             d = pa.array([f[1] for f in found], pa.int64())
@@ -217,7 +227,7 @@ def _differences(
             names = ["a", "b", "linked", "d", "keys", "places"]
             yield pa.record_batch([batch["a"], batch["b"], linked, d, keys, places], names=names)
 
-    compared, tables = _with_sets(docs, words, holders, pairs)
+    compared, tables = _with_sets(sets, pairs)
     found = materialize(compared.mapInArrow(differ, "a long, b long, linked boolean, d long, keys array<long>, places array<long>"))
     _release(tables)
     return found
@@ -228,7 +238,7 @@ def _release(tables: list[Broadcast]) -> None:
         table.destroy()
 
 
-def _held(docs: DataFrame, words: int, total: int, least: int, only: Broadcast, values_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _held(sets: DataFrame, total: int, least: int, values_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """(value, held) for the 64-bit values that values_of(set) gives for `least` sets or more, of about `total` values.
 
     Most values belong to one set. They travel packed, and counted per batch, so that very
@@ -248,8 +258,8 @@ def _held(docs: DataFrame, words: int, total: int, least: int, only: Broadcast,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
-        for batch in _read(batches, only):
-            for shingles in shingle_sets((t.as_py() for t in batch["text"]), words):
+        for batch in batches:
+            for shingles in _sets(batch, "shingles"):
                 parts.append(values_of(shingles))
                 size += len(parts[-1])
                 if size >= 2 * BUCKET_VALUES:
@@ -267,15 +277,15 @@ def _held(docs: DataFrame, words: int, total: int, least: int, only: Broadcast,
         often = sums >= least
         return pa.table({"value": values[starts][often].view(np.int64), "held": sums[often]})
 
-    packed = docs.select(F.col("text").cast("string"), row_key().alias("row")).mapInArrow(run, "bucket long, values binary, counts binary")
+    packed = sets.select("shingles").mapInArrow(run, "bucket long, values binary, counts binary")
     return materialize(packed.groupBy("bucket").applyInArrow(count, "value long, held long"))
 
 
 def _index(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, list[Broadcast]]:
-    """Documents, holders, keys and frequent shingles.
+    """Documents, sets, keys and frequent shingles.
 
-    A row (doc_id, row, node, n) for each document; one (node, row) for each set, with a document
-    that holds it; one (node, n, rare, key, held, weight) for each key that sets share, with the
+    A row (doc_id, row, node, n) for each document; one (node, shingles) for each set that can link
+    with others, seldom two; one (node, n, rare, key, held, weight) for each key that sets share, with the
     number of sets that hold it and the sum of these numbers over the set's keys; slot tables of
     the frequent shingles.
     """
@@ -289,42 +299,52 @@ def _index(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFr
     large = F.col("n") * (100 - percent) >= percent
     holders = materialize(rows.where(large).groupBy("node").agg(F.min("row").alias("row"), F.min("n").alias("n")))
     one_each = _table(holders, "row")
+    fields = {"node": pa.int64(), "shingles": pa.binary()}
+
+    def keep(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
+        return [(_set_id(shingles), shingles.tobytes())] if len(shingles) * (100 - percent) >= percent else []
+
+    sets = materialize(_map_sets(docs, words, "node long, shingles binary", fields, keep, one_each))
+    _release([one_each])
     total = (holders.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
 
     def first_prefix(shingles: np.ndarray) -> int:
         return len(shingles) - least_overlap(len(shingles), percent) + 1
 
-    first = _held(docs, words, total, FREQUENT, one_each, lambda shingles: shingles[: first_prefix(shingles)])
+    first = _held(sets, total, FREQUENT, lambda shingles: shingles[: first_prefix(shingles)])
     seen = _table(first, "value")
 
     def rest(shingles: np.ndarray) -> np.ndarray:
         # Sets with many frequent shingles in their first prefix have more of them further on.
         end = first_prefix(shingles)
-        return shingles[end:] if len(shingles) and in_slots(seen.value, shingles[:end]).mean() >= 0.25 else shingles[:0]
+        return shingles[end:] if in_slots(seen.value, shingles[:end]).mean() >= 0.25 else shingles[:0]
 
-    more = _table(_held(docs, words, total, FREQUENT, one_each, rest), "value")
+    more = _table(_held(sets, total, FREQUENT, rest), "value")
 
     def keys_of(shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        if len(shingles) * (100 - percent) < percent:
-            return shingles[:0], 0
         keys, rare = prefix_keys(shingles, in_slots(seen.value, shingles) | in_slots(more.value, shingles), percent)
         return np.unique(keys), rare
 
-    keys = _held(docs, words, total, 2, one_each, lambda shingles: keys_of(shingles)[0]).withColumnRenamed("value", "key")
+    keys = _held(sets, total, 2, lambda shingles: keys_of(shingles)[0]).withColumnRenamed("value", "key")
     shared = _table(keys, "key")
-    fields = {"node": pa.int64(), "n": pa.int32(), "rare": pa.int32(), "key": pa.int64()}
 
-    def entries(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
-        own, rare = keys_of(shingles)
-        own = own[in_slots(shared.value, own)].view(np.int64).tolist()
-        node = _set_id(shingles) if own else None
-        return [(node, len(shingles), rare, key) for key in own]
-
-    members = _map_sets(docs, words, "node long, n int, rare int, key long", fields, entries, one_each).join(keys, "key")
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, rares, own = [], [], []
+            for shingles in _sets(batch, "shingles"):
+                found, rare = keys_of(shingles)
+                n.append(len(shingles))
+                rares.append(rare)
+                own.append(found[in_slots(shared.value, found)].view(np.int64))
+            columns = [batch["node"], pa.array(n, pa.int32()), pa.array(rares, pa.int32()), pa.array(own, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["node", "n", "rare", "keys"])
+
+    members = sets.mapInArrow(entries, "node long, n int, rare int, keys array<long>")
+    members = members.select("node", "n", "rare", F.explode("keys").alias("key")).join(keys, "key")
     members = members.dropDuplicates(["key", "node"]).withColumn("weight", F.sum("held").over(Window.partitionBy("node")))
     members = materialize(members)
-    _release([one_each, shared])
-    return rows, holders.select("node", "row"), members, [seen, more]
+    _release([shared])
+    return rows, sets, members, [seen, more]
 
 
 def _sides(name: str) -> list[Column]:
@@ -337,7 +357,7 @@ def _near_sizes(percent: int) -> Column:
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, row key, number n of shingles and component of every row; the component is null where n is 0."""
-    rows, holders, members, frequent = _index(docs, words, percent)
+    rows, sets, members, frequent = _index(docs, words, percent)
 
     # First each set with that one, of the centres of its keys, with which it shares most.
     centres = members.groupBy("key").agg(F.max_by(F.struct(*_sides("b")), F.struct("weight", "node")).alias("centre"))
@@ -345,7 +365,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     near = members.select("key", *_sides("a")).join(centres, "key").where((F.col("a") != F.col("b")) & _near_sizes(percent))
     near = near.groupBy("a", "a_n", "a_rare", "b", "b_n", "b_rare").agg(F.count("*").alias("common"))
     near = near.where(F.col("common") >= _needed_keys(percent)).groupBy("a").agg(F.max_by("b", F.struct("common", "b")).alias("b"))
-    links = _verified(docs, words, percent, holders, near)
+    links = _verified(sets, percent, near)
 
     # Then the pairs under a common key that these links do not connect.
     groups = connected_components(links)
@@ -366,16 +386,16 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     crowded = open_.where(F.col("held") >= MANY).join(centres.select("key", "b"), "key")
     crowded = materialize(crowded.select(F.col("node").alias("a"), "b").distinct())
-    differences = _differences(docs, words, percent, holders, crowded, frequent)
+    differences = _differences(sets, percent, crowded, frequent)
     _release(frequent)
-    sets = placed.select("node", "n", "rare", "component").distinct()
+    nodes = placed.select("node", "n", "rare", "component").distinct()
     keys = differences.select(F.col("a").alias("node"), "b", "d", F.explode(F.arrays_zip("keys", "places")).alias("at"))
-    keys = keys.select("node", "d", F.xxhash64("at.keys", "b").alias("key"), F.col("at.places").alias("place")).join(sets, "node")
+    keys = keys.select("node", "d", F.xxhash64("at.keys", "b").alias("key"), F.col("at.places").alias("place")).join(nodes, "node")
     # Before the first common difference all differ, and after it at least as many as one set has more.
     rest = F.abs((F.col("a_d") - F.col("a_place")) - (F.col("b_d") - F.col("b_place")))
     least = F.col("a_place") + F.col("b_place") + rest
     close = apart(keys, "d", "place").where((100 + percent) * least <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
-    more = _verified(docs, words, percent, holders, pairs.union(close.select("a", "b")).distinct())
+    more = _verified(sets, percent, pairs.union(close.select("a", "b")).distinct())
     more = more.union(differences.where("linked").select("a", "b"))
     groups = connected_components(links.union(more))
 
@@ -390,7 +410,8 @@ def link_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     Null, empty and blank texts have no shingles and are linked with nothing. Repeated rows and
     rows with equal sets belong together; a null doc_id does not count as the smallest.
     """
-    placed = _grouped(docs, words, percent)
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        placed = _grouped(docs, words, percent)
     least = placed.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(least, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -403,7 +424,8 @@ def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     A row without an id stands for its group only if no row there has one. Documents without
     words are linked with nothing and all stay.
     """
-    placed = _grouped(docs, words, percent).where("n > 0")
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        placed = _grouped(docs, words, percent).where("n > 0")
     # Rows are told apart by id and text, so an id that holds two texts can lose one and keep the other.
     first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row")
     chosen = placed.groupBy("component").agg(first).select("row", F.lit(True).alias("chosen"))

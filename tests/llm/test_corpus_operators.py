@@ -32,6 +32,7 @@ from shoplens.llm import (
     topk_search,
     toxicity,
 )
+from shoplens.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string"
 
@@ -90,6 +91,21 @@ def test_many_edits_of_one_text_match_brute_force(spark, width, percent):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_whole_sets_reach_workers_in_small_batches(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, seen = spark.conf.get(setting), []
+
+    def noted(df):
+        seen.append(int(spark.conf.get(setting)))
+        return materialize(df)
+
+    monkeypatch.setattr(jaccard_join, "materialize", noted)
+    rows = [(i, f"one two three four five six seven eight {i % 2}") for i in range(4)]
+    assert len(jaccard_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == 4
+    assert max(seen) <= 1000
+    assert spark.conf.get(setting) == before
+
+
 def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     # Made-up texts: with two of 100 words replaced, 81% of the five-word shingles are common; with three, 73%.
     words = [f"w{k}" for k in range(100)]
