@@ -6,6 +6,9 @@ prefixes of the sets under one common order, rare shingles first. Rare shingles
 their own; frequent ones only in combinations of two, for which the prefix is extended so far
 that no similar pair can miss a common key. Candidates are verified on the whole sets.
 
+Most sets are ruled out before that. A set that links with another shares nearly all its
+shingles, so one that has too few shingles in common with all others together links with none.
+
 Only what still decides something is compared. Each key has a centre, the one of its sets that
 shares most with others, and each set is compared with the centre it shares most keys with.
 Then come the pairs of a common key that are not connected yet. Where many sets hold the key,
@@ -31,6 +34,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.common import lookup_join, read_table, row_key
 from shoplens.llm.components import connected_components
+from shoplens.llm.held_values import held_values
 from shoplens.llm.shingles import mix, shingle_sets
 from shoplens.llm.slots import in_slots, slot_table, slots_for
 from shoplens.session import materialize, rows_per_batch
@@ -43,8 +47,6 @@ FREQUENT = 8
 MANY = 16
 # Ratio of neighbouring classes of the number of differences.
 CLASS_RATIO = 1.3
-# Values that are counted together, on average.
-BUCKET_VALUES = 1 << 17
 # Documents of a batch that a task copies at a time.
 COPIED_ROWS = 500
 # Rows sent to a worker at once. Whole sets are wide, and several batches are in memory at a time.
@@ -130,7 +132,11 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> tup
 
 
 def difference_keys(
-    shingles: np.ndarray, centre: np.ndarray, is_frequent: Callable[[np.ndarray], np.ndarray], percent: int
+    shingles: np.ndarray,
+    centre: np.ndarray,
+    is_frequent: Callable[[np.ndarray], np.ndarray],
+    is_shared: Callable[[np.ndarray], np.ndarray],
+    percent: int,
 ) -> tuple[bool, int, np.ndarray, np.ndarray]:
     """Whether a set links with a centre, the number of its differences from it, their keys and the place of each key's difference.
 
@@ -138,12 +144,16 @@ def difference_keys(
     (100 + percent). They differ from each other where their differences from the centre do.
     If they have none of these in common, both link with the centre. Else take the first common
     one, in an order with rare shingles first: a set with d differences, whose partner has e,
-    has at most (h + d - e) / 2 others before it. Keys hold the classes of d and e.
+    has at most (h + d - e) / 2 others before it. Keys hold the classes of d and e. Shingles that
+    no other set holds come first in the order and need no keys.
     """
     n, d = len(shingles), np.setxor1d(shingles, centre, assume_unique=True)
     linked = (100 + percent) * len(d) <= (100 - percent) * (n + len(centre))
     # Most other sets lack what only the centre has, so its shingles are frequent differences.
-    d = d[np.argsort(is_frequent(d) | np.isin(d, centre), kind="stable")]
+    lacking = np.isin(d, centre, assume_unique=True)
+    alone = ~lacking & ~is_shared(d)
+    d = d[np.argsort(np.where(alone, 0, 1 + (lacking | is_frequent(d))), kind="stable")]
+    first = int(alone.sum())
     most = (100 - percent) * (n + 100 * n // percent) // (100 + percent)
     own, low, high = (int(np.log(max(1, x)) / np.log(CLASS_RATIO)) for x in (len(d), len(d) - most, len(d) + most))
     keys, places = [d[:0]], [np.zeros(0, np.int64)]
@@ -151,8 +161,8 @@ def difference_keys(
         # One less than the class starts with, against rounding.
         least = max(1, int(CLASS_RATIO**other) - 1, len(d) - most)
         pair = np.uint64(min(own, other) * 1000 + max(own, other))
-        keys.append(mix(d[: (most + len(d) - least) // 2 + 1] + mix(np.array([pair]))))
-        places.append(np.arange(len(keys[-1])))
+        keys.append(mix(d[first : max(0, (most + len(d) - least) // 2 + 1)] + mix(np.array([pair]))))
+        places.append(first + np.arange(len(keys[-1])))
     return linked, len(d), np.concatenate(keys), np.concatenate(places)
 
 
@@ -212,6 +222,15 @@ def _verified(sets: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:
 
 def _differences(sets: DataFrame, percent: int, pairs: DataFrame, frequent: list[Broadcast]) -> DataFrame:
     """For sets a with centres b: (a, b, linked, d, keys, places), the last four from difference_keys()."""
+    ddl = "a long, b long, linked boolean, d long, keys array<long>, places array<long>"
+    if pairs.isEmpty():
+        return pairs.sparkSession.createDataFrame([], ddl)
+    compared_sets = _table(materialize(pairs.select("a").distinct()), "a")
+    own = materialize(sets.where(_is_in(compared_sets, "node")))
+    shared = _table(_held(own, _size(own), 2, lambda shingles: shingles), "value")
+
+    def is_shared(shingles: np.ndarray) -> np.ndarray:
+        return in_slots(shared.value, shingles)
 
     def is_frequent(shingles: np.ndarray) -> np.ndarray:
         return np.any([in_slots(table.value, shingles) for table in frequent], axis=0)
@@ -220,7 +239,7 @@ def _differences(sets: DataFrame, percent: int, pairs: DataFrame, frequent: list
         for batch in batches:
             found = []
             for x, y in zip(_sets(batch, "x"), _sets(batch, "y"), strict=True):
-                found.append(difference_keys(x, y, is_frequent, percent))
+                found.append(difference_keys(x, y, is_frequent, is_shared, percent))
             linked = pa.array([f[0] for f in found], pa.bool_())
             d = pa.array([f[1] for f in found], pa.int64())
             keys, places = (pa.array([f[i].view(np.int64) for f in found], pa.list_(pa.int64())) for i in (2, 3))
@@ -228,8 +247,8 @@ def _differences(sets: DataFrame, percent: int, pairs: DataFrame, frequent: list
             yield pa.record_batch([batch["a"], batch["b"], linked, d, keys, places], names=names)
 
     compared, tables = _with_sets(sets, pairs)
-    found = materialize(compared.mapInArrow(differ, "a long, b long, linked boolean, d long, keys array<long>, places array<long>"))
-    _release(tables)
+    found = materialize(compared.mapInArrow(differ, ddl))
+    _release([*tables, compared_sets, shared])
     return found
 
 
@@ -239,53 +258,82 @@ def _release(tables: list[Broadcast]) -> None:
 
 
 def _held(sets: DataFrame, total: int, least: int, values_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(value, held) for the 64-bit values that values_of(set) gives for `least` sets or more, of about `total` values.
+    """(value, held) for the 64-bit values that values_of(set) gives for `least` sets or more, of about `total` values."""
+
+    def values_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return map(values_of, _sets(batch, "shingles"))
+
+    return held_values(sets.select("shingles"), total, least, values_in)
+
+
+def _size(sets: DataFrame) -> int:
+    """Shingles in all sets."""
+    return (sets.agg(F.sum(F.octet_length("shingles"))).first()[0] or 0) // 8
+
+
+def first_test(size: int, percent: int) -> int:
+    """How many shingles of a set, lowest hashes first, are looked up to tell whether it may link; a third of them must be shared."""
+    return min(size, 3 * (size - least_overlap(size, percent)) // 2 + 1)
+
 
-    Most values belong to one set. They travel packed, and counted per batch, so that very
-    frequent ones are no burden.
+def first_sent(size: int, percent: int) -> int:
+    """How many shingles of a set, lowest hashes first, hold all that a linked set tests and shares with it.
+
+    What a linked set tests, and the shingles that it lacks, come before. Their sum is highest
+    for the smallest or the largest set that can link; two more make up for rounding.
     """
-    bits = max(0, (total // BUCKET_VALUES).bit_length())
-    names = ["bucket", "values", "counts"]
-
-    def pack(parts: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        bucket = (values >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        ends = np.append(starts[1:], len(values)).tolist()
-        slices = list(zip(starts.tolist(), ends, strict=True)) if len(values) else []
-        columns = [pa.array(bucket[starts]), *(pa.array([a[i:j].tobytes() for i, j in slices], pa.binary()) for a in (values, counts.astype(np.uint32)))]
-        return pa.record_batch(columns, names=names)
+    smallest, largest = least_overlap(size, percent), 100 * size // percent
+    return min(size, max(first_test(smallest, percent) + size - smallest, first_test(largest, percent)) + 2)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+
+def _linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets (node, shingles) without most of those that cannot link with any other."""
+
+    sent = _held(sets, _size(sets) * 2 // 5, 2, lambda shingles: shingles[: first_sent(len(shingles), percent)])
+    shared = _table(sent, "value")
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            keep = []
             for shingles in _sets(batch, "shingles"):
-                parts.append(values_of(shingles))
-                size += len(parts[-1])
-                if size >= 2 * BUCKET_VALUES:
-                    yield pack(parts)
-                    parts, size = [], 0
-        if size:
-            yield pack(parts)
-
-    def count(rows: pa.Table) -> pa.Table:
-        values, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("values", np.uint64), ("counts", np.uint32)))
-        order = np.argsort(values)
-        values, counts = values[order], counts[order]
-        starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-        sums = np.add.reduceat(counts, starts, dtype=np.int64)
-        often = sums >= least
-        return pa.table({"value": values[starts][often].view(np.int64), "held": sums[often]})
-
-    packed = sets.select("shingles").mapInArrow(run, "bucket long, values binary, counts binary")
-    return materialize(packed.groupBy("bucket").applyInArrow(count, "value long, held long"))
+                n, tested = len(shingles), first_test(len(shingles), percent)
+                keep.append(int(in_slots(shared.value, shingles[:tested]).sum()) >= tested - (n - least_overlap(n, percent)))
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    sets = materialize(sets.mapInArrow(test, "node long, shingles binary"))
+    _release([shared])
+    # A text with many copies may be there several times, and each pair with it would count as often.
+    repeated = materialize(sets.groupBy("node").count().where("count > 1").select("node"))
+    copies = _table(repeated, "node")
+    sets = materialize(sets.where(~_is_in(copies, "node")).union(sets.where(_is_in(copies, "node")).dropDuplicates(["node"])))
+    _release([copies])
+
+    def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles.view(np.int64) for shingles in _sets(batch, "shingles")]
+            columns = [batch["node"], pa.array(map(len, found), pa.int32()), pa.array(found, pa.list_(pa.int64()))]
+            yield pa.record_batch(columns, names=["node", "n", "values"])
+
+    # A set that links with one of m shingles shares enough shingles with sets of at most m.
+    held = sets.mapInArrow(values, "node long, n int, values array<long>").select("node", "n", F.explode("values").alias("value"))
+    by_size = Window.partitionBy("value").orderBy("n", "node")
+    other = F.when(F.row_number().over(by_size) == 1, F.lead("n").over(by_size)).otherwise(F.first("n").over(by_size))
+    held = held.select("node", "n", other.alias("m")).where(percent * F.col("m") <= 100 * F.col("n"))
+    held = held.groupBy("node", "n", "m").agg(F.count("*").alias("common"))
+    common = F.sum("common").over(Window.partitionBy("node").orderBy("m"))
+    enough = (100 + percent) * F.col("common") >= percent * (F.col("n") + F.greatest("m", F.ceil(percent * F.col("n") / 100)))
+    nodes = materialize(held.select("node", "n", "m", common.alias("common")).where(enough).select("node").distinct())
+    linkable = _table(nodes, "node")
+    sets = materialize(sets.where(_is_in(linkable, "node")))
+    _release([linkable])
+    return sets
 
 
 def _index(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame, list[Broadcast]]:
     """Documents, sets, keys and frequent shingles.
 
-    A row (doc_id, row, node, n) for each document; one (node, shingles) for each set that can link
-    with others, seldom two; one (node, n, rare, key, held, weight) for each key that sets share, with the
+    A row (doc_id, row, node, n) for each document; one (node, shingles) for each set that may link
+    with others; one (node, n, rare, key, held, weight) for each key that sets share, with the
     number of sets that hold it and the sum of these numbers over the set's keys; slot tables of
     the frequent shingles.
     """
@@ -304,9 +352,9 @@ def _index(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFr
     def keep(_: int, __: int, shingles: np.ndarray) -> list[tuple]:
         return [(_set_id(shingles), shingles.tobytes())] if len(shingles) * (100 - percent) >= percent else []
 
-    sets = materialize(_map_sets(docs, words, "node long, shingles binary", fields, keep, one_each))
+    sets = _linkable(materialize(_map_sets(docs, words, "node long, shingles binary", fields, keep, one_each)), percent)
     _release([one_each])
-    total = (holders.agg(F.sum("n")).first()[0] or 0) * (100 - percent) // 100
+    total = _size(sets) * (100 - percent) // 100
 
     def first_prefix(shingles: np.ndarray) -> int:
         return len(shingles) - least_overlap(len(shingles), percent) + 1

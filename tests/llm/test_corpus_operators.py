@@ -91,6 +91,30 @@ def test_many_edits_of_one_text_match_brute_force(spark, width, percent):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_texts_without_a_partner_are_not_compared(spark):
+    # Made-up texts: one base with words of their own in six places, so all share much and none links; and one pair.
+    rows = []
+    for i in range(40):
+        words = [f"w{k}" for k in range(150)]
+        for e in range(6):
+            words[(i * 7 + e * 23) % 150] = f"new{i}x{e}"
+        rows.append((i, " ".join(words)))
+    rows.append((40, rows[0][1] + " end"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    _, sets, keys, _ = jaccard_join._index(docs, 4, 85)
+    assert sets.count() == keys.select("node").distinct().count() == 2
+    assert {r.doc_id for r in jaccard_join.link_documents(docs).collect() if r.component_id != r.doc_id} == {40}
+
+
+@pytest.mark.parametrize("percent", [30, 60, 80, 85, 99, 100])
+def test_first_shingles_sent_hold_all_that_a_linked_set_tests(percent):
+    for m in range(1, 250):
+        for n in range(jaccard_join.least_overlap(m, percent), 100 * m // percent + 1):
+            common = -(-percent * (n + m) // (100 + percent))
+            if common <= min(n, m):
+                assert jaccard_join.first_sent(m, percent) >= min(m, jaccard_join.first_test(n, percent) + m - common)
+
+
 def test_whole_sets_reach_workers_in_small_batches(spark, monkeypatch):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before, seen = spark.conf.get(setting), []
