@@ -15,13 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import read_table, row_key
+from shoplens.llm.held_values import held_values
 from shoplens.llm.shingles import mix, substring_hashes
-from shoplens.llm.slots import in_slots, slot_table
-from shoplens.session import materialize
+from shoplens.llm.slots import in_slots, slot_table, slots_for
+from shoplens.session import materialize, rows_per_batch
 
 LENGTH = 50
 ANCHOR = 16
@@ -32,6 +34,8 @@ ROWS_AT_ONCE = 20_000
 # Bytes of a long text, and documents of a batch, that are worked on at once.
 SEGMENT = 1 << 18
 DOCS_AT_ONCE = 500
+# Rows sent to a worker at once.
+BATCH_ROWS = 1000
 
 
 def anchor_runs(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -129,29 +133,20 @@ def _cut(raw: bytes, starts: np.ndarray, masks: np.ndarray) -> tuple[bytes, int,
     return np.frombuffer(raw, np.uint8)[~gone].tobytes(), int(gone.sum()), int((np.diff(gone, prepend=False) & gone).sum())
 
 
-def remove_earlier_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans and kept (the bytes left) for every row of `docs`.
-
-    Texts are taken as UTF-8, null as empty; a cut may fall within a character. Rows with the
-    same id leave each other alone. Rows without an id come after all others.
-    """
-    docs = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "text", F.col("doc_id").alias("given_id"))
-    docs = docs.withColumn("row", row_key())
-    texts = docs.select("doc_id", "row", "text")
+def _found_strings(texts: DataFrame) -> tuple[Broadcast, DataFrame]:
+    """A slot table of the rows to search, one of each text, and (row, starts, masks) of the strings that earlier documents hold."""
     # Copies of a whole earlier text need no search.
     originals = texts.groupBy(F.xxhash64("text").alias("copies"), F.octet_length("text").alias("size"))
-    originals = slot_table(originals.agg(F.min_by("row", "doc_id").alias("row")), "row")
+    originals = materialize(originals.agg(F.min_by("row", "doc_id").alias("row")))
+    size = originals.agg(F.sum("size")).first()[0] or 0
+    originals = slot_table(originals, "row")
 
-    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _each(batch, originals.value)
-            while part := [(doc_id, _anchors(data).view(np.int64)) for doc_id, _, data in itertools.islice(found, DOCS_AT_ONCE)]:
-                ids, anchors = zip(*part, strict=True)
-                yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(anchors, pa.list_(pa.int64()))], names=["doc_id", "anchors"])
+    def anchors_in(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (_anchors(data) for _, _, data in _each(batch, originals.value))
 
-    anchors = texts.mapInArrow(list_anchors, "doc_id long, anchors array<long>").select("doc_id", F.explode("anchors").alias("anchor"))
-    anchors = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = slot_table(anchors.where("low != high"), "anchor")
+    # On average an anchor serves half of the strings that can share one.
+    anchors = held_values(texts, 2 * size // STRINGS, 2, anchors_in)
+    shared = slot_table(anchors, "value", slots_for(anchors.count()))
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, key, text in itertools.chain.from_iterable(_each(b, originals.value) for b in batches):
@@ -173,6 +168,21 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     found = found.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     masks = found.mapInArrow(_earlier_strings, "row long, start long, mask long").distinct()
     masks = materialize(masks.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks")))
+    shared.destroy()
+    return originals, masks
+
+
+def remove_earlier_passages(docs: DataFrame) -> DataFrame:
+    """doc_id, n_bytes, n_removed, n_spans and kept (the bytes left) for every row of `docs`.
+
+    Texts are taken as UTF-8, null as empty; a cut may fall within a character. Rows with the
+    same id leave each other alone. Rows without an id come after all others.
+    """
+    docs = docs.select(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), "text", F.col("doc_id").alias("given_id"))
+    docs = docs.withColumn("row", row_key())
+    texts = docs.select("doc_id", "row", "text")
+    with rows_per_batch(docs.sparkSession, BATCH_ROWS):
+        originals, masks = _found_strings(texts)
     affected = slot_table(masks, "row")
 
     def state(keys: pd.Series) -> pd.Series:
