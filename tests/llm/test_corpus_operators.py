@@ -161,6 +161,19 @@ def test_passages_match_brute_force(docs):
     assert hashlib.sha256(found[60]).digest() == hashlib.sha256(expected[60]).digest()
 
 
+def test_texts_reach_the_passage_search_in_small_batches(spark, monkeypatch):
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+
+    def noted(df):
+        seen.append(int(spark.conf.get(setting)))
+        return materialize(df)
+
+    monkeypatch.setattr(repeated_passages, "materialize", noted)
+    docs = spark.createDataFrame([(1, "ab" * 40), (2, "ab" * 40 + "c")], "doc_id long, text string")
+    assert repeated_passages.remove_earlier_passages(docs).count() == 2
+    assert max(seen) <= 1000
+
+
 def test_packing_keeps_all_tokens_in_gapless_sequences(docs, vocabulary):
     rows = packing.pack_pieces(packing.tokenized_pieces(docs, vocabulary)).toPandas()
     assert len(rows) == len(made_up_rows())
