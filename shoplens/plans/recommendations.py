@@ -12,7 +12,10 @@ from shoplens.sources.tables import load
 TOP = 10
 SCORE_DIGITS = 9
 # Shoppers with more products get all their scores summed. More work, the same result.
-FEW_PRODUCTS = 32
+FEW_PRODUCTS = 128
+# The part of a needed score that similarities too low to be looked at may add. With a larger
+# part fewer similarities are read, but more products have to be summed over everything bought.
+UNREAD_SHARE = 0.5
 
 # Recommendations in DuckDB SQL, for checking the Spark job.
 RECOMMEND_PRODUCTS_SQL = "WITH " + CURRENT_RECEIPTS_CTE + """
@@ -61,38 +64,46 @@ def recommend(bought: DataFrame, similar: DataFrame) -> DataFrame:
     """The TOP products by summed similarity to what each user bought, without what they bought.
 
     `bought` holds distinct (user_id, product_id). A popular product has a similarity to nearly
-    all others, but few of them can matter: a recommended product has at least one similarity of
-    a user's lowest recommended score divided by the number of their products. A bound on that
-    score comes from the most similar products alone.
+    all others, but few of them can matter. The most similar products alone give a score that a
+    user's recommendations reach at least. Each product that the user bought gets a share of it,
+    larger for products with many similar ones, and similarities below UNREAD_SHARE of that are
+    not read. What the others add up to shows which products can still reach the score.
     """
     bought, similar = materialize(bought), materialize(similar.withColumn("level", _level(F.col("s"))))
-    owned = bought.withColumn("owned", F.lit(True))
 
-    def new_scores(parts: DataFrame) -> DataFrame:
-        scores = parts.groupBy("user_id", "product_id").agg(F.sum("s").alias("score"))
-        return scores.join(owned, ["user_id", "product_id"], "left").where("owned IS NULL").drop("owned")
+    def new(scores: DataFrame) -> DataFrame:
+        return scores.join(bought, ["user_id", "product_id"], "left_anti")
 
+    def summed(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("user_id", F.col("q").alias("product_id")).agg(F.sum("s").alias("score"))
+
+    # What is similar to nothing adds to no score.
+    weights = similar.groupBy("p").agg(F.sqrt(F.count("*")).alias("weight"))
+    of = materialize(bought.withColumnRenamed("product_id", "p").join(weights, "p"))
     nearest = similar.withColumn("place", F.row_number().over(Window.partitionBy("p").orderBy(F.desc("s"), "q"))).where(F.col("place") <= TOP)
-    of = bought.withColumnRenamed("product_id", "p")
-    sure = new_scores(of.join(nearest, "p").select("user_id", F.col("q").alias("product_id"), "s"))
+    sure = new(summed(of.join(nearest, "p")))
     sure = sure.withColumn("place", _best(sure)).where(F.col("place") == TOP).select("user_id", F.col("score").alias("sure"))
-    users = bought.groupBy("user_id").agg(F.count("*").alias("products")).join(sure, "user_id", "left")
+    users = of.groupBy("user_id").agg(F.count("*").alias("products"), F.sum("weight").alias("weights")).join(sure, "user_id", "left")
     # Scores that are equal when rounded must not fall below the bound.
-    least = (F.col("sure") - 2 * 10.0**-SCORE_DIGITS) / F.col("products")
-    users = users.select("user_id", F.when((F.col("products") <= FEW_PRODUCTS) & (least > 0), least).alias("least"))
-    users = materialize(users)
+    bound = F.col("sure") - 2 * 10.0**-SCORE_DIGITS
+    users = users.select("user_id", "weights", F.when((F.col("products") <= FEW_PRODUCTS) & (bound > 0), bound).alias("bound"))
 
     lowest = similar.agg(F.max("level")).first()[0] or 0
-    levels = F.sequence(F.lit(0), F.coalesce(_level(F.col("least")), F.lit(lowest)))
-    reach = of.join(users, "user_id").withColumn("level", F.explode(levels))
+    reach = of.join(users, "user_id").withColumn("share", F.col("weight") / F.col("weights"))
+    reach = reach.withColumn("least", UNREAD_SHARE * F.col("bound") * F.col("share"))
+    levels = F.sequence(F.lit(0), F.least(F.coalesce(_level(F.col("least")), F.lit(lowest)), F.lit(lowest)))
+    reach = reach.select("user_id", "p", "bound", "share", "least", F.explode(levels).alias("level"))
     parts = reach.join(similar, ["p", "level"]).where("least IS NULL OR s >= least")
-    parts = parts.select("user_id", F.col("q").alias("product_id"), "s", F.col("least").isNotNull().alias("partly"))
-    parts = materialize(parts)
-    whole = new_scores(parts.where("NOT partly"))
-    # What passed the bound is summed over everything that its user bought.
-    candidates = parts.where("partly").select("user_id", F.col("product_id").alias("q")).distinct()
-    rest = candidates.join(of, "user_id").join(similar, ["p", "q"]).select("user_id", F.col("q").alias("product_id"), "s")
-    scores = whole.union(new_scores(rest)).withColumn("score", F.round("score", SCORE_DIGITS)).where("score > 0")
+    read = parts.groupBy("user_id", F.col("q").alias("product_id")).agg(
+        F.sum("s").alias("score"), F.sum("share").alias("share"), F.max("bound").alias("bound")
+    )
+    most = F.col("score") + UNREAD_SHARE * F.col("bound") * (1 - F.col("share"))
+    read = materialize(new(read.where(F.col("bound").isNull() | (most >= F.col("bound")))))
+    # What can reach the bound is summed over everything that its user bought.
+    candidates = read.where("bound IS NOT NULL").select("user_id", F.col("product_id").alias("q"))
+    whole = summed(candidates.join(of, "user_id").join(similar, ["p", "q"]))
+    scores = read.where("bound IS NULL").select("user_id", "product_id", "score").union(whole)
+    scores = scores.withColumn("score", F.round("score", SCORE_DIGITS)).where("score > 0")
     ranked = scores.withColumn("rank", _best(scores)).where(F.col("rank") <= TOP)
     return ranked.select("user_id", "rank", "product_id", "score")
 

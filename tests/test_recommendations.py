@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from shoplens.plans import recommendations
+from shoplens.session import materialize
 
 
 @pytest.mark.parametrize("few", [3, 32])
@@ -31,3 +32,19 @@ def test_bound_on_similarities_loses_no_recommendation(spark, monkeypatch, few):
     owned = spark.createDataFrame([(u, p) for u, items in bought.items() for p in items], "user_id long, product_id long")
     found = recommendations.recommend(owned, recommendations.product_similarity(items)).collect()
     assert sorted(map(tuple, found)) == [(*r[:3], pytest.approx(r[3], abs=1e-9)) for r in sorted(expected)]
+
+
+def test_a_popular_product_brings_few_candidates(spark, monkeypatch):
+    rng, rows = random.Random(7), []
+
+    def counted(df):
+        kept = materialize(df)
+        rows.append(kept.count())
+        return kept
+
+    baskets = {i: {0, *rng.sample(range(1, 400), 3)} for i in range(500)}
+    items = spark.createDataFrame([(i, p) for i, own in baskets.items() for p in own], "receipt_id long, product_id long")
+    similar = recommendations.product_similarity(items)
+    monkeypatch.setattr(recommendations, "materialize", counted)
+    assert recommendations.recommend(items.withColumnRenamed("receipt_id", "user_id"), similar).count() == 5000
+    assert max(rows) < 30 * len(baskets)
