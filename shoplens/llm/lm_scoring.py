@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import read_table
-from shoplens.llm.packing import TOKENIZER_FILE, word_ids
-from shoplens.session import materialize
+from shoplens.llm.packing import TEXTS_AT_ONCE, TOKENIZER_FILE, word_ids
+from shoplens.session import materialize, rows_per_batch
 
 BACKOFF = 0.4
 # Begins every document, as the token before its first.
 START_ID = 49_406
 VOCABULARY = 1 << 16
 BLOCK_DOCS = 4096
+# Documents of a block whose pairs are worked on at once, in wide columns; then they are kept narrow.
+DOCS_AT_ONCE = 256
 # Blocks for which a task holds sums before it passes them on.
 HELD_BLOCKS = 1024
 NO_ID = -(1 << 63)
@@ -76,12 +78,20 @@ def _token_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.mapInArrow(run, "row long, doc_id long, ids binary")
 
 
+def _first_places(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.append(np.zeros(min(1, len(values)), np.int64), np.flatnonzero(values[1:] != values[:-1]) + 1)
+
+
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # All texts are tokenized by now, and the workers need the room.
+    word_ids.cache_clear()
     for batch in batches:
         for at in range(0, batch.num_rows, BLOCK_DOCS):
-            found = [document_pairs(np.frombuffer(ids.as_py(), "<u2")) for ids in batch["ids"].slice(at, BLOCK_DOCS)]
-            pairs, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.record_batch([pa.array(pairs), pa.array(n)], names=["pair", "count"])
+            pairs = np.concatenate([document_pairs(np.frombuffer(ids.as_py(), "<u2")) for ids in batch["ids"].slice(at, BLOCK_DOCS)])
+            pairs.sort()
+            first = _first_places(pairs)
+            yield pa.record_batch([pa.array(pairs[first]), pa.array(np.diff(first, append=len(pairs)))], names=["pair", "count"])
 
 
 def _log_backed_off(pair: np.ndarray, own: np.ndarray, seconds: np.ndarray) -> np.ndarray:
@@ -101,8 +111,7 @@ def _pair_blocks(tokens: DataFrame, seconds: np.ndarray) -> DataFrame:
     names = ["pair", "block", "wide", "own"]
 
     def rows(block: int, pairs: np.ndarray, own: np.ndarray, wide: bool) -> Iterator[pa.RecordBatch]:
-        own = own if wide else own.astype(NARROW)
-        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        first = _first_places(pairs)
         for i in range(0, len(first), 20_000):
             starts = first[i : i + 20_000]
             end = first[i + 20_000] if i + 20_000 < len(first) else len(pairs)
@@ -113,24 +122,29 @@ def _pair_blocks(tokens: DataFrame, seconds: np.ndarray) -> DataFrame:
             yield pa.record_batch([pa.array(pairs[starts]), *same, lists], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_ids.cache_clear()
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK_DOCS):
                 part = batch.slice(at, BLOCK_DOCS)
                 block = part["row"][0].as_py()
-                found = [distinct_pairs(np.frombuffer(ids.as_py(), "<u2"), i) for i, ids in enumerate(part["ids"])]
-                pairs, own = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-                del found
                 docs = np.zeros(part.num_rows, DOC)
                 docs["id"] = [NO_ID if i is None else i for i in part["doc_id"].to_pylist()]
-                docs["n"] = np.bincount(own["doc"], own["n"], len(docs))
-                docs["score"] = np.bincount(own["doc"], own["n"] * _log_backed_off(pairs, own, seconds), len(docs))
+                kept: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
+                for i in range(0, len(docs), DOCS_AT_ONCE):
+                    found = [distinct_pairs(np.frombuffer(ids.as_py(), "<u2"), doc) for doc, ids in enumerate(part["ids"].slice(i, DOCS_AT_ONCE), i)]
+                    pairs, own = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+                    docs["n"] += np.bincount(own["doc"], own["n"], len(docs)).astype(np.int64)
+                    docs["score"] += np.bincount(own["doc"], own["n"] * _log_backed_off(pairs, own, seconds), len(docs))
+                    wide = np.maximum(own["begun"], own["ended"]) > 255
+                    kept[False].append((pairs[~wide], own[~wide].astype(NARROW)))
+                    kept[True].append((pairs[wide], own[wide]))
                 docs["score"] -= docs["n"] * np.log(np.maximum(seconds.sum() - docs["n"], 1))
                 yield pa.record_batch([pa.array([-1 - block]), pa.array([block]), pa.array([True]), pa.array([docs.tobytes()])], names=names)
-                order = np.argsort(pairs, kind="stable")
-                pairs, own = pairs[order], own[order]
-                wide = np.maximum(own["begun"], own["ended"]) > 255
-                yield from rows(block, pairs[~wide], own[~wide], False)
-                yield from rows(block, pairs[wide], own[wide], True)
+                for wide in (False, True):
+                    pairs, own = (np.concatenate([k[i] for k in kept[wide]]) for i in (0, 1))
+                    del kept[wide]
+                    order = np.argsort(pairs, kind="stable")
+                    yield from rows(block, pairs[order], own[order], wide)
 
     return tokens.mapInArrow(run, "pair long, block long, wide boolean, own binary")
 
@@ -211,7 +225,8 @@ def score_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and blank texts have no tokens, a log_score of 0 and no mean. Repeated rows are
     documents of their own, which predict each other. An empty table gives no rows.
     """
-    tokens = materialize(_token_table(docs, tokenizer_path))
+    with rows_per_batch(docs.sparkSession, TEXTS_AT_ONCE):
+        tokens = materialize(_token_table(docs, tokenizer_path))
     counts = materialize(tokens.mapInArrow(_count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")))
     # One number for each token of the vocabulary.
     sums = []

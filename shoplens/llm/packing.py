@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from shoplens.llm.common import read_table
-from shoplens.session import materialize
+from shoplens.session import materialize, rows_per_batch
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -33,6 +33,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Words whose ids a task keeps at hand; the table starts anew when it is full.
 CACHED_WORDS = 1_000_000
+# Texts that a task gets at once; thousands of whole texts with their ids fill a worker's memory.
+TEXTS_AT_ONCE = 1000
 # Punctuation that never forms a token with letters; an apostrophe may.
 EDGE_MARKS = ".,;:!?#$%&*|()\""
 BYTE_SYMBOLS = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -148,6 +150,8 @@ def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
 
 
 def _pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    # All texts are tokenized by now, and the workers need the room.
+    word_ids.cache_clear()
     # Long pieces first: short ones fill the gaps at the end.
     group = group.sort_values(["length", "item"], ascending=[False, True], ignore_index=True)
     bins, offset = sum_of_squares_packing(group["length"].to_numpy(), SEQUENCE_TOKENS)
@@ -166,7 +170,8 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
 
     Offsets within a sequence are gapless from 0. Repeated rows are packed one by one.
     """
-    pieces = materialize(pieces.withColumn("item", F.monotonically_increasing_id()))
+    with rows_per_batch(pieces.sparkSession, TEXTS_AT_ONCE):
+        pieces = materialize(pieces.withColumn("item", F.monotonically_increasing_id()))
     first = materialize(_packed(pieces, pieces.count()))
     loose = first.where(F.col("fill") < FULL_SHARE * SEQUENCE_TOKENS).where("at = 0")
     loose = materialize(loose.select(F.col("bin").alias("item"), F.col("fill").alias("length")))

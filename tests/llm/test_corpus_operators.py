@@ -174,6 +174,23 @@ def test_texts_reach_the_passage_search_in_small_batches(spark, monkeypatch):
     assert max(seen) <= 1000
 
 
+@pytest.mark.parametrize("module", [packing, lm_scoring])
+def test_texts_reach_the_tokenizer_in_small_batches(spark, monkeypatch, vocabulary, module):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, seen = spark.conf.get(setting), []
+
+    def noted(df):
+        seen.append(int(spark.conf.get(setting)))
+        return materialize(df)
+
+    monkeypatch.setattr(module, "materialize", noted)
+    docs = spark.createDataFrame([(1, "one text"), (2, "another text")], "doc_id long, text string")
+    found = packing.pack_pieces(packing.tokenized_pieces(docs, vocabulary)) if module is packing else lm_scoring.score_documents(docs, vocabulary)
+    assert found.count() == 2
+    assert seen[0] <= 1000
+    assert spark.conf.get(setting) == before
+
+
 def test_packing_keeps_all_tokens_in_gapless_sequences(docs, vocabulary):
     rows = packing.pack_pieces(packing.tokenized_pieces(docs, vocabulary)).toPandas()
     assert len(rows) == len(made_up_rows())
