@@ -14,10 +14,10 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -241,8 +241,9 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum(b, [-20, 0, 0])
 
 
-@cache
+@lru_cache(maxsize=1)
 def _matcher(words: tuple, stems: tuple, ordinary: frozenset) -> Matcher:
+    """The matcher that a Python worker keeps from task to task, with the words it has seen; only the latest lexicon's."""
     return Matcher(Lexicon(dict(words), dict(stems), ordinary))
 
 
@@ -251,14 +252,15 @@ def toxicity_score(text: Column, lexicon: Lexicon) -> Column:
     terms = tuple(lexicon.words.items()), tuple(lexicon.stems.items()), lexicon.ordinary
     curve = np.array(lexicon.curve)
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matcher = _matcher(*terms)
         for texts in batches:
-            x = np.array([_features(*evidence(t, matcher)) for t in texts]).reshape(-1, 3)
-            yield pd.Series(1 / (1 + np.exp(-(x @ curve))))
+            # One text at a time: a whole batch of them as Python strings would take its memory once more.
+            x = np.array([_features(*evidence(t.as_py(), matcher)) for t in texts]).reshape(-1, 3)
+            yield pa.array(1 / (1 + np.exp(-(x @ curve))))
 
-    score.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(score, "double")(text)
+    score.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(score, "double")(text)
 
 
 def is_held_out(doc_id: str | Column) -> Column:

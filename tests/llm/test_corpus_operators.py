@@ -289,6 +289,12 @@ def test_language_model_matches_plain_python(spark, vocabulary):
     np.testing.assert_allclose(found, sorted(expected), rtol=1e-5)
 
 
+def test_workers_keep_one_lexicon_only():
+    for term in ("first", "second", "third"):
+        assert toxicity._matcher(((term, 1.0),), (), frozenset()).find(term) == (term, 1.0, False)
+    assert toxicity._matcher.cache_info().currsize == 1
+
+
 def test_plans_do_not_show_the_pseudonym_key(spark):
     docs = spark.createDataFrame([(1, "from 10.0.0.1"), (2, None)], "doc_id long, text string")
     hidden = pseudonyms.pseudonymize_documents(docs, "a made-up key")
