@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shoplens.llm.worker_memory import free_unused
 from shoplens.session import materialize
 
 # Values that are counted together, on average.
@@ -43,6 +44,8 @@ def held_values(rows: DataFrame, total: int, least: int, values_in: Callable[[pa
                     parts, size = [], 0
         if size:
             yield pack(parts)
+        parts.clear()
+        free_unused()
 
     def count(packed: pa.Table) -> pa.Table:
         values, counts = (np.frombuffer(b"".join(packed[c].to_pylist()), t) for c, t in (("values", np.uint64), ("counts", np.uint32)))

@@ -37,6 +37,7 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.held_values import held_values
 from shoplens.llm.shingles import mix, shingle_sets
 from shoplens.llm.slots import in_slots, slot_table, slots_for
+from shoplens.llm.worker_memory import drop_kept, free_unused
 from shoplens.session import materialize, rows_per_batch
 
 SHINGLE_WORDS = 4
@@ -84,12 +85,14 @@ def _map_sets(
     schema = pa.schema(list(fields.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drop_kept()
         for batch in _read(batches, only):
             ids, keys = batch["doc_id"].to_pylist(), batch["row"].to_pylist()
             sets = shingle_sets((t.as_py() for t in batch["text"]), words)
             rows = itertools.chain.from_iterable(map(rows_of, ids, keys, sets))
             while part := list(itertools.islice(rows, 2000)):
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), schema, strict=True)], schema=schema)
+        free_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), row_key().alias("row")).mapInArrow(run, ddl)
 
@@ -190,14 +193,15 @@ def _is_in(table: Broadcast, column: str) -> Column:
 def _with_sets(sets: DataFrame, pairs: DataFrame) -> tuple[DataFrame, list[Broadcast]]:
     """The pairs (a, b) with the sets x of a and y of b, and the tables that tell which sets these are.
 
-    Sets are large, so each is sent only to where its pairs are compared.
+    Sets are large, so each is sent only to where its pairs are compared. They are merged there, since
+    a broadcast would look sets up and compare them in one task, which takes two Python workers.
     """
     tables, sides = [], []
     for name, shingles in (("a", "x"), ("b", "y")):
         tables.append(_table(materialize(pairs.select(name).distinct()), name))
         side = sets.where(_is_in(tables[-1], "node"))
         sides.append(side.select(F.col("node").alias(name), F.col("shingles").alias(shingles)))
-    return lookup_join(sides[0], pairs, ["a"]).join(sides[1], "b").select("a", "b", "x", "y"), tables
+    return lookup_join(sides[0], pairs, ["a"]).join(sides[1].hint("merge"), "b").select("a", "b", "x", "y"), tables
 
 
 def _verified(sets: DataFrame, percent: int, pairs: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -25,6 +24,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from shoplens.llm.common import read_table
+from shoplens.llm.worker_memory import drop_kept, kept_alone
 from shoplens.session import materialize, rows_per_batch
 
 SEQUENCE_TOKENS = 4096
@@ -86,7 +86,7 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@cache
+@kept_alone
 def word_ids(path: str, most: int = CACHED_WORDS) -> WordIds:
     """One table for each Python worker, kept from task to task."""
     return WordIds(path, most)
@@ -151,7 +151,7 @@ def sum_of_squares_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarr
 
 def _pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
     # All texts are tokenized by now, and the workers need the room.
-    word_ids.cache_clear()
+    drop_kept()
     # Long pieces first: short ones fill the gaps at the end.
     group = group.sort_values(["length", "item"], ascending=[False, True], ignore_index=True)
     bins, offset = sum_of_squares_packing(group["length"].to_numpy(), SEQUENCE_TOKENS)

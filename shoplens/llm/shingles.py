@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 
 # Bytes for which powers are kept at hand.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 # Texts hashed together, by bytes. Each byte takes about 40 while it is hashed.
 GROUP_BYTES = 1 << 18
 _SEED = np.random.Generator(np.random.PCG64(20))

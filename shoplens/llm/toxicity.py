@@ -14,7 +14,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.common import read_table
+from shoplens.llm.worker_memory import kept_alone
 
 # Labelled documents read for the fit, at most; they are chosen by a hash of their id.
 MAX_TRAINING_DOCS = 8_000
@@ -241,7 +241,7 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.maximum(b, [-20, 0, 0])
 
 
-@lru_cache(maxsize=1)
+@kept_alone
 def _matcher(words: tuple, stems: tuple, ordinary: frozenset) -> Matcher:
     """The matcher that a Python worker keeps from task to task, with the words it has seen; only the latest lexicon's."""
     return Matcher(Lexicon(dict(words), dict(stems), ordinary))

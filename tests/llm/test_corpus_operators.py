@@ -356,3 +356,23 @@ def test_empty_tables(spark, vocabulary):
     assert quality_rules.quality_verdicts(none).count() == 0
     assert lm_scoring.score_documents(none, vocabulary).count() == 0
     assert toxicity.score_toxicity(none, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
+
+
+def test_workers_keep_one_table_at_a_time(vocabulary):
+    packing.word_ids(vocabulary, 10)
+    assert packing.word_ids.cache_info().currsize == 1
+    toxicity._matcher((("term", 1.0),), (), frozenset())
+    assert (packing.word_ids.cache_info().currsize, toxicity._matcher.cache_info().currsize) == (0, 1)
+    packing.word_ids(vocabulary, 20)
+    assert (packing.word_ids.cache_info().currsize, toxicity._matcher.cache_info().currsize) == (1, 0)
+
+
+def test_comparing_whole_sets_takes_one_python_worker_a_task(spark, capsys):
+    sets = materialize(spark.createDataFrame([(i, bytes(range(i, i + 8))) for i in range(4)], "node long, shingles binary"))
+    pairs = materialize(spark.createDataFrame([(0, 1), (2, 3)], "a long, b long"))
+    compared, tables = jaccard_join._with_sets(sets, pairs)
+    assert sorted((r.a, r.b, r.x[0], r.y[0]) for r in compared.collect()) == [(0, 1, 0, 1), (2, 3, 2, 3)]
+    compared.explain()
+    jaccard_join._release(tables)
+    # The last join merges shuffled sets, so what compares them runs apart from what looks them up.
+    assert "SortMergeJoin" in next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
